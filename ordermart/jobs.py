@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans import marts, reports, star
+from ordermart.plans import analytics, dashboards, marts, quality, reports, star
 from ordermart.plans.build import Build
 
 
@@ -103,3 +103,98 @@ def top_sellers_every_month(spark: SparkSession, raw_dir: str, k: int = 10) -> D
 
 def top_products_every_month(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
     return reports.top_products_every_month(_build(spark, raw_dir), k)
+
+
+# -- dashboard datasets ----------------------------------------------------
+def dash_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dashboards.dash_revenue(_build(spark, raw_dir))
+
+
+def dash_order_trends(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dashboards.dash_order_trends(_build(spark, raw_dir))
+
+
+def dash_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dashboards.dash_customers(_build(spark, raw_dir))
+
+
+def dash_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dashboards.dash_sellers(_build(spark, raw_dir))
+
+
+def dash_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dashboards.dash_products(_build(spark, raw_dir))
+
+
+def dash_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return dashboards.dash_delivery(_build(spark, raw_dir))
+
+
+
+
+# -- analytic datasets -----------------------------------------------------
+def monthly_kpis_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.monthly_kpis_by_state(_build(spark, raw_dir))
+
+
+def category_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.category_monthly_revenue(_build(spark, raw_dir))
+
+
+def revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.revenue_reconciliation(_build(spark, raw_dir))
+
+
+def orders_without_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.orders_without_payments(_build(spark, raw_dir))
+
+
+def review_score_by_lateness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.review_score_by_lateness(_build(spark, raw_dir))
+
+
+def delivery_days_histogram(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.delivery_days_histogram(_build(spark, raw_dir))
+
+
+def approx_monthly_unique_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.approx_monthly_unique_customers(_build(spark, raw_dir))
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.approx_delivery_days_quantiles(_build(spark, raw_dir))
+
+
+def customer_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.customer_summary(_build(spark, raw_dir))
+
+
+def seller_monthly_delivery(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.seller_monthly_delivery(_build(spark, raw_dir))
+
+
+def geolocation_spelling_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.geolocation_spelling_variants(_build(spark, raw_dir))
+
+
+def purchase_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.purchase_cohorts(_build(spark, raw_dir))
+
+
+def orders_by_weekday_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.orders_by_weekday_hour(_build(spark, raw_dir))
+
+
+
+
+# -- checks before publishing ----------------------------------------------
+def check_primary_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_primary_keys(_build(spark, raw_dir))
+
+
+def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_foreign_keys(_build(spark, raw_dir))
+
+
+def check_column_types(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.check_column_types(_build(spark, raw_dir))

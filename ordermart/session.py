@@ -8,6 +8,7 @@ checkpoint folder for the lineage cuts that dense numbering needs.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if conf:
             spark.sparkContext.setCheckpointDir(conf)
             found = spark.sparkContext.getCheckpointDir()
+    if not found and spark.sparkContext.master.startswith("local"):
+        # In local mode the machine's own disk is the shared folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-checkpoints-"))
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared folder (HDFS, S3, ...)"
