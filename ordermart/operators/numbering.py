@@ -8,13 +8,14 @@ The numbered rows are checkpointed to the shared checkpoint folder first, so
 the count pass and the offset pass see the very same partitioning even when
 executors are lost and tasks rerun.
 
-The offsets table has one row per partition and group, a size fixed by the
-partition count, so broadcasting it is safe at any data size.
+The counts table has one row per partition and group, a size fixed by the
+partition count, so it is brought to the driver to compute offsets and then
+broadcast; both are safe at any data size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.session import checkpoint_dir, shuffle_partitions
@@ -23,19 +24,14 @@ _PART = "__part"
 _POS = "__pos"
 
 
-def number_rows(
+def number_rows_with_counts(
     df: DataFrame,
     order_by: list[str],
     out: str = "row_number",
     group: str | None = None,
     partitions: int | None = None,
-) -> DataFrame:
-    """Adds `out`, numbering rows 1..N in `order_by` order (within `group` if given).
-
-    Rows that tie on every `order_by` column get distinct consecutive numbers
-    in an unspecified order. Returns a checkpointed DataFrame; the result is
-    deterministic for a given input.
-    """
+) -> tuple[DataFrame, dict]:
+    """`number_rows`, also returning the row count of each group (key None without groups)."""
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
@@ -50,17 +46,44 @@ def number_rows(
         .withColumn(_POS, within)
     ).checkpoint(eager=True)
 
-    gcols = [group] if group else []
-    counts = placed.groupBy(_PART, *gcols).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__first")
+    gcol = F.col(group) if group else F.lit(None).cast("string")
+    # One row per partition and group: bounded by the partition count, not the data.
+    counts = (
+        placed.groupBy(F.col(_PART), gcol.alias("__group"))
+        .agg(F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__first"))
+        .collect()
     )
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets, sizes = [], {}
+    for row in sorted(counts, key=lambda r: ((r["__group"] or ""), r[_PART])):
+        g = row["__group"]
+        offsets.append((row[_PART], g, sizes.get(g, 0) - row["__first"]))
+        sizes[g] = sizes.get(g, 0) + row["__n"]
+    table = spark.createDataFrame(offsets, f"{_PART} int, __group string, __offset long")
     if group:
-        before = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    numbered = placed.join(F.broadcast(offsets.drop("__n")), [_PART, *gcols])
-    number: Column = F.col("__offset") + (F.col(_POS) - F.col("__first")) + F.lit(1)
-    return numbered.withColumn(out, number.cast("long")).drop(_PART, _POS, "__offset", "__first")
+        joined = placed.join(
+            F.broadcast(table), (placed[_PART] == table[_PART]) & (placed[group] == table["__group"])
+        ).drop(table[_PART])
+    else:
+        joined = placed.join(F.broadcast(table.drop("__group")), _PART)
+    number: Column = F.col("__offset") + F.col(_POS) + F.lit(1)
+    numbered = joined.withColumn(out, number.cast("long")).drop(_PART, _POS, "__offset", "__group")
+    return numbered, sizes
+
+
+def number_rows(
+    df: DataFrame,
+    order_by: list[str],
+    out: str = "row_number",
+    group: str | None = None,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Adds `out`, numbering rows 1..N in `order_by` order (within `group` if given).
+
+    Rows that tie on every `order_by` column get distinct consecutive numbers
+    in an unspecified order. The rows are checkpointed; the result is
+    deterministic for a given input.
+    """
+    return number_rows_with_counts(df, order_by, out, group, partitions)[0]
 
 
 def dense_keys(
@@ -80,3 +103,16 @@ def dense_keys(
     cols = ([group] if group else []) + [key]
     keys = df.where(F.col(key).isNotNull()).select(*cols).distinct()
     return number_rows(keys, [key], out=out, group=group, partitions=partitions)
+
+
+def dense_keys_with_counts(
+    df: DataFrame,
+    key: str,
+    out: str = "number",
+    group: str | None = None,
+    partitions: int | None = None,
+) -> tuple[DataFrame, dict]:
+    """`dense_keys`, also returning the number of distinct keys per group."""
+    cols = ([group] if group else []) + [key]
+    keys = df.where(F.col(key).isNotNull()).select(*cols).distinct()
+    return number_rows_with_counts(keys, [key], out=out, group=group, partitions=partitions)

@@ -100,20 +100,28 @@ def approx_monthly_unique_customers(b: Build) -> DataFrame:
     """Exact orders and an estimate of distinct people per purchase month.
 
     The estimate is a HyperLogLog++ sketch merged across tasks: fixed memory
-    per month however many people buy, and no shuffle of people IDs.
+    per month however many people buy, and no shuffle of people IDs. It is
+    aggregated apart from the exact order count, because a distinct count in
+    the same aggregation would carry one sketch per (month, order) group.
     """
-    people = b.customers().select("original_customer_id", "original_customer_unique_id")
-    rows = (
+    dated = (
         b.orders()
         .where(F.col("purchase_year_month").isNotNull())
         .select("original_order_id", "original_customer_id", "purchase_year_month")
-        .join(people, "original_customer_id", "left")
     )
-    return rows.groupBy("purchase_year_month").agg(
-        F.count_distinct("original_order_id").alias("orders"),
-        F.approx_count_distinct("original_customer_unique_id", PEOPLE_ESTIMATE_RSD)
-        .cast("double")
-        .alias("unique_customers_estimate"),
+    orders = dated.groupBy("purchase_year_month").agg(F.count_distinct("original_order_id").alias("orders"))
+    people = b.customers().select("original_customer_id", "original_customer_unique_id")
+    estimate = (
+        dated.join(people, "original_customer_id", "left")
+        .groupBy("purchase_year_month")
+        .agg(
+            F.approx_count_distinct("original_customer_unique_id", PEOPLE_ESTIMATE_RSD)
+            .cast("double")
+            .alias("unique_customers_estimate")
+        )
+    )
+    return orders.join(estimate, "purchase_year_month").select(
+        "purchase_year_month", "orders", "unique_customers_estimate"
     )
 
 

@@ -35,8 +35,7 @@ class Build:
         wanted = [n for n in (names or list(LOOKUP_DOMAINS)) if n not in self._lookups]
         if not wanted:
             return
-        numbered = number_lookups(self.raw, wanted)
-        sizes = {r["lookup"]: r["n"] for r in numbered.groupBy("lookup").agg(F.count(F.lit(1)).alias("n")).collect()}
+        numbered, sizes = number_lookups(self.raw, wanted)
         for name in wanted:
             self._lookups[name] = numbered.where(F.col("lookup") == name).select("original_id", "display_id")
             self._lookup_rows[name] = int(sizes.get(name, 0))

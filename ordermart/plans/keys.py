@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions.ids import display_id
-from ordermart.operators.numbering import dense_keys
+from ordermart.operators.numbering import dense_keys_with_counts
 
 # Lookup name -> (display prefix, [(raw table, ID column), ...]).
 LOOKUP_DOMAINS: dict[str, tuple[str, list[tuple[str, str]]]] = {
@@ -50,11 +50,11 @@ def lookup_domain(raw, names: list[str]) -> DataFrame:
     return out
 
 
-def number_lookups(raw, names: list[str]) -> DataFrame:
-    """(lookup, original_id, display_id) for the named lookups, checkpointed."""
-    numbered = dense_keys(lookup_domain(raw, names), "original_id", out="__number", group="lookup")
+def number_lookups(raw, names: list[str]) -> tuple[DataFrame, dict]:
+    """(lookup, original_id, display_id) for the named lookups, and each lookup's size."""
+    numbered, sizes = dense_keys_with_counts(lookup_domain(raw, names), "original_id", out="__number", group="lookup")
     ids = None
     for name in names:
         expr = display_id(LOOKUP_DOMAINS[name][0], F.col("__number"))
         ids = F.when(F.col("lookup") == name, expr) if ids is None else ids.when(F.col("lookup") == name, expr)
-    return numbered.select("lookup", "original_id", ids.alias("display_id"))
+    return numbered.select("lookup", "original_id", ids.alias("display_id")), sizes

@@ -36,6 +36,7 @@ def order_report_rows(b: Build) -> DataFrame:
 
 def order_report_base(b: Build) -> DataFrame:
     """fact_orders columns plus total_revenue and the person's display ID."""
+    b.prepare_lookups(["lookup_order_ids", "lookup_customer_ids", "lookup_customer_unique_ids"])
     rows = order_report_rows(b)
     rows = b.with_display_id(rows, "original_order_id", "lookup_order_ids", "order_display_id")
     rows = b.with_display_id(rows, "original_customer_id", "lookup_customer_ids", "customer_display_id")

@@ -38,13 +38,15 @@ def _pk_direct(df: DataFrame, table: str, key: str) -> DataFrame:
 
 def check_primary_keys(b: Build) -> DataFrame:
     """Key values of the built tables that are null or held by more than one row."""
+    b.prepare_lookups(["lookup_customer_ids", "lookup_product_ids", "lookup_seller_ids", "lookup_order_ids"])
     parts = [
         _pk_by_original(b, b.customers(), "original_customer_id", "lookup_customer_ids", "dim_customer", "customer_display_id"),
         _pk_by_original(b, b.products(), "original_product_id", "lookup_product_ids", "dim_product", "product_display_id"),
         _pk_by_original(b, b.sellers(), "original_seller_id", "lookup_seller_ids", "dim_seller", "seller_display_id"),
         _pk_direct(star.dim_date(b), "dim_date", "date"),
         _pk_by_original(b, b.orders(), "original_order_id", "lookup_order_ids", "fact_orders", "order_display_id"),
-        _pk_direct(star.fact_reviews(b), "fact_reviews", "review_row_id"),
+        # Row numbers do not depend on display IDs, so the cleaned rows suffice.
+        _pk_direct(star.numbered_reviews(b), "fact_reviews", "review_row_id"),
         _pk_direct(marts.monthly_kpis(b), "monthly_kpis", "purchase_year_month"),
     ]
     out = parts[0]
@@ -64,6 +66,7 @@ def _fk(b: Build, child: DataFrame, key: str, parent: DataFrame, parent_key: str
 
 def check_foreign_keys(b: Build) -> DataFrame:
     """Non-null references in the built facts that match no parent row."""
+    b.prepare_lookups(["lookup_customer_ids", "lookup_order_ids", "lookup_product_ids", "lookup_seller_ids"])
     orders = b.orders()
     parts = [
         _fk(b, orders, "original_customer_id", b.customers(), "original_customer_id", "lookup_customer_ids", "fact_orders", "customer_display_id"),

@@ -110,6 +110,7 @@ def report_management_pack(b: Build, month: str | None = None) -> DataFrame:
     Three trend sections come from the KPI trend ending at the month (rank 1
     is the oldest month), then the top ten sellers and products of the month.
     """
+    b.prepare_lookups(["lookup_seller_ids", "lookup_product_ids"])
     kpis = marts.monthly_kpis(b)
     # Without a month the report ends at the latest month, so every KPI month qualifies.
     trend_rows = kpis if month is None else kpis.where(F.col("purchase_year_month") <= F.lit(month))

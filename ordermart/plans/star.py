@@ -32,6 +32,7 @@ def id_lookups(b: Build) -> DataFrame:
 
 
 def dim_customer(b: Build) -> DataFrame:
+    b.prepare_lookups(["lookup_customer_ids", "lookup_customer_unique_ids"])
     c = b.with_display_id(b.customers(), "original_customer_id", "lookup_customer_ids", "customer_display_id")
     c = b.with_display_id(
         c, "original_customer_unique_id", "lookup_customer_unique_ids", "customer_unique_display_id"
@@ -149,6 +150,7 @@ def dim_date(b: Build) -> DataFrame:
 
 
 def fact_orders(b: Build) -> DataFrame:
+    b.prepare_lookups(["lookup_order_ids", "lookup_customer_ids"])
     o = b.with_display_id(b.orders(), "original_order_id", "lookup_order_ids", "order_display_id")
     o = b.with_display_id(o, "original_customer_id", "lookup_customer_ids", "customer_display_id")
     return o.select(
@@ -171,6 +173,7 @@ def fact_orders(b: Build) -> DataFrame:
 
 
 def fact_order_items(b: Build) -> DataFrame:
+    b.prepare_lookups(["lookup_order_ids", "lookup_product_ids", "lookup_seller_ids"])
     i = b.with_display_id(b.items(), "original_order_id", "lookup_order_ids", "order_display_id")
     i = b.with_display_id(i, "original_product_id", "lookup_product_ids", "product_display_id")
     i = b.with_display_id(i, "original_seller_id", "lookup_seller_ids", "seller_display_id")
@@ -214,34 +217,47 @@ REVIEW_COLUMNS = [
 ]
 
 
+def _review_names(b: Build, reviews: DataFrame) -> DataFrame:
+    b.prepare_lookups(["lookup_review_ids", "lookup_order_ids"])
+    r = b.with_display_id(reviews, "original_review_id", "lookup_review_ids", "review_display_id")
+    return b.with_display_id(r, "original_order_id", "lookup_order_ids", "order_display_id")
+
+
 def fact_reviews_unnumbered(b: Build) -> DataFrame:
     """The review fact without review_row_id, as the build writes it."""
-    r = b.with_display_id(b.reviews(), "original_review_id", "lookup_review_ids", "review_display_id")
-    r = b.with_display_id(r, "original_order_id", "lookup_order_ids", "order_display_id")
-    return r.select(*REVIEW_COLUMNS)
+    return _review_names(b, b.reviews()).select(*REVIEW_COLUMNS)
 
 
-def with_review_row_id(reviews: DataFrame) -> DataFrame:
-    """Numbers review rows 1..N, ordered by review, order and the remaining columns.
+# Sort of the review rows that review_row_id follows.
+REVIEW_ROW_ORDER = [
+    "original_review_id",
+    "original_order_id",
+    "review_score",
+    "review_creation_date",
+    "review_answer_timestamp",
+    "review_comment_title",
+    "review_comment_message",
+]
+
+
+def numbered_reviews(b: Build) -> DataFrame:
+    """Cleaned review rows numbered 1..N in REVIEW_ROW_ORDER, as review_row_id.
 
     Repeated rows are identical, so which of them gets which number does not
-    matter; the numbering is distributed (`number_rows`).
+    matter; the numbering is distributed (`number_rows`) and checkpointed.
     """
-    order = [
-        "original_review_id",
-        "original_order_id",
-        "review_score",
-        "review_creation_date",
-        "review_answer_timestamp",
-        "review_comment_title",
-        "review_comment_message",
-    ]
-    numbered = number_rows(reviews, order, out="review_row_id")
-    return numbered.select("review_row_id", *REVIEW_COLUMNS)
+    return b._keep("numbered_reviews", lambda: number_rows(b.reviews(), REVIEW_ROW_ORDER, out="review_row_id"))
+
+
+def with_review_row_id(reviews: DataFrame) -> DataFrame:
+    """Numbers any review-fact rows 1..N in the same order as `numbered_reviews`."""
+    return number_rows(reviews, REVIEW_ROW_ORDER, out="review_row_id").select("review_row_id", *REVIEW_COLUMNS)
 
 
 def fact_reviews(b: Build) -> DataFrame:
-    return b._keep("fact_reviews", lambda: with_review_row_id(fact_reviews_unnumbered(b)))
+    return b._keep(
+        "fact_reviews", lambda: _review_names(b, numbered_reviews(b)).select("review_row_id", *REVIEW_COLUMNS)
+    )
 
 
 # ---------------------------------------------------------------------------
