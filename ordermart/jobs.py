@@ -198,3 +198,38 @@ def check_foreign_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def check_column_types(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.check_column_types(_build(spark, raw_dir))
+
+
+# -- nightly build and publishing -------------------------------------------
+def build_processed_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the eighteen processed tables (to a fresh run folder unless out_dir is given)."""
+    from ordermart.plans import pipeline
+    from ordermart.session import new_run_dir
+
+    return pipeline.build_processed_tables(_build(spark, raw_dir), out_dir or new_run_dir(spark, "processed"))
+
+
+def export_processed_csv(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the eighteen processed tables as CSV folders."""
+    from ordermart.plans import pipeline
+    from ordermart.session import new_run_dir
+
+    return pipeline.export_processed_csv(_build(spark, raw_dir), out_dir or new_run_dir(spark, "processed_csv"))
+
+
+def publish_month_layout(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the order, line and payment facts split by purchase month."""
+    from ordermart.plans import pipeline
+    from ordermart.session import new_run_dir
+
+    return pipeline.publish_month_layout(_build(spark, raw_dir), out_dir or new_run_dir(spark, "month_layout"))
+
+
+def publish_warehouse(
+    spark: SparkSession, raw_dir: str, location: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Checks, then publishes the twelve typed tables to the catalog; raises PublishBlocked on violations."""
+    from ordermart.plans import pipeline
+    from ordermart.session import work_dir
+
+    return pipeline.publish_warehouse(_build(spark, raw_dir), location or f"{work_dir(spark)}/warehouse", database)
