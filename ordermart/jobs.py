@@ -233,3 +233,35 @@ def publish_warehouse(
     from ordermart.session import work_dir
 
     return pipeline.publish_warehouse(_build(spark, raw_dir), location or f"{work_dir(spark)}/warehouse", database)
+
+
+# -- streams ---------------------------------------------------------------
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    from ordermart.session import new_run_dir
+
+    run = new_run_dir(spark, job)
+    return f"{run}/state", f"{run}/checkpoint"
+
+
+def stream_clean_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Runs the order-cleaning stream over raw_orders in raw_dir until caught up."""
+    from ordermart.streaming import clean_orders
+
+    state, checkpoint = _stream_dirs(spark, "stream_clean_orders")
+    return clean_orders.stream_clean_orders(spark, raw_dir, state, checkpoint)
+
+
+def stream_monthly_kpis(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Runs the monthly KPI stream over the raw tables in raw_dir until caught up."""
+    from ordermart.streaming import marts as streaming_marts
+
+    state, checkpoint = _stream_dirs(spark, "stream_monthly_kpis")
+    return streaming_marts.stream_monthly_kpis(spark, raw_dir, state, checkpoint)
+
+
+def stream_seller_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Runs the seller mart stream over the raw tables in raw_dir until caught up."""
+    from ordermart.streaming import marts as streaming_marts
+
+    state, checkpoint = _stream_dirs(spark, "stream_seller_monthly_revenue")
+    return streaming_marts.stream_seller_monthly_revenue(spark, raw_dir, state, checkpoint)
