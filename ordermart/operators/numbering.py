@@ -22,6 +22,7 @@ from ordermart.session import checkpoint_dir, shuffle_partitions
 
 _PART = "__part"
 _POS = "__pos"
+_TIE = "__tie"
 
 
 def number_rows_with_counts(
@@ -30,12 +31,23 @@ def number_rows_with_counts(
     out: str = "row_number",
     group: str | None = None,
     partitions: int | None = None,
+    tiebreak: bool = True,
 ) -> tuple[DataFrame, dict]:
-    """`number_rows`, also returning the row count of each group (key None without groups)."""
+    """`number_rows`, also returning the row count of each group (key None without groups).
+
+    `tiebreak=False` is for keys known to be distinct, such as `dense_keys`.
+    """
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
     keys = ([group] if group else []) + list(order_by)
+    if tiebreak:
+        # Rows equal on every key would all fall into one range partition; a
+        # per-row tiebreak lets the range bounds split such a run. It only
+        # orders rows that are otherwise equal, and the checkpoint below fixes
+        # the outcome.
+        df = df.withColumn(_TIE, F.monotonically_increasing_id())
+        keys = keys + [_TIE]
     # Position within the partition: monotonically_increasing_id counts rows of
     # a partition in iteration order, which is sorted order right after the sort.
     within = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
@@ -45,6 +57,8 @@ def number_rows_with_counts(
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, within)
     ).checkpoint(eager=True)
+    if tiebreak:
+        placed = placed.drop(_TIE)
 
     gcol = F.col(group) if group else F.lit(None).cast("string")
     # One row per partition and group: bounded by the partition count, not the data.
@@ -100,9 +114,7 @@ def dense_keys(
     aggregation of `distinct`, so a key held by a third of all rows costs no
     more than any other.
     """
-    cols = ([group] if group else []) + [key]
-    keys = df.where(F.col(key).isNotNull()).select(*cols).distinct()
-    return number_rows(keys, [key], out=out, group=group, partitions=partitions)
+    return dense_keys_with_counts(df, key, out=out, group=group, partitions=partitions)[0]
 
 
 def dense_keys_with_counts(
@@ -115,4 +127,4 @@ def dense_keys_with_counts(
     """`dense_keys`, also returning the number of distinct keys per group."""
     cols = ([group] if group else []) + [key]
     keys = df.where(F.col(key).isNotNull()).select(*cols).distinct()
-    return number_rows_with_counts(keys, [key], out=out, group=group, partitions=partitions)
+    return number_rows_with_counts(keys, [key], out=out, group=group, partitions=partitions, tiebreak=False)

@@ -49,7 +49,13 @@ class RawTables(Mapping):
         self.spark = spark
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> RawTables:
+    def from_parquet(cls, spark: SparkSession, folder: str, infer_schema: bool = False) -> RawTables:
+        """Parquet tables `folder/<raw table>.parquet` (a file or a folder of parts).
+
+        Exports are text, so by default their columns are read under a declared
+        text schema, which spares a footer read per table; `infer_schema=True`
+        reads the files' own types and casts them to text instead.
+        """
         folder = folder.rstrip("/")
 
         def loader(name: str):
@@ -57,7 +63,10 @@ class RawTables(Mapping):
                 path = f"{folder}/{name}.parquet"
                 if not _path_exists(spark, path):
                     raise MissingRawTable(f"raw table {name} not found at {path}")
-                return as_text_table(spark.read.parquet(path), name)
+                if infer_schema:
+                    return as_text_table(spark.read.parquet(path), name)
+                ddl = ", ".join(f"`{c}` string" for c in RAW_COLUMNS[name])
+                return spark.read.schema(ddl).parquet(path)
 
             return load
 

@@ -229,3 +229,15 @@ def test_raw_csv_keyword_takes_first_file_and_keeps_comments(spark, scratch_dir)
     assert len(rows) == 1 and rows[0]["review_id"] == "r1"
     assert rows[0]["review_comment_message"] == 'ok, "fine"\nthanks'
     assert rows[0]["review_answer_timestamp"] is None
+
+
+def test_numbering_splits_a_run_of_identical_rows(spark):
+    # One value repeated across a large share of rows must not land in one partition.
+    rows = spark.range(0, 3000).select(F.when(F.col("id") < 1500, F.lit("same")).otherwise(F.col("id").cast("string")).alias("k"))
+    numbered = number_rows(rows, ["k"], out="n", partitions=6)
+    sizes = numbered.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 1500
+    assert sorted(r[0] for r in numbered.select("n").collect()) == list(range(1, 3001))
+    same = sorted(r[0] for r in numbered.where("k = 'same'").select("n").collect())
+    # Digits sort before letters, so the 1,500 copies come last.
+    assert same == list(range(1501, 3001))
