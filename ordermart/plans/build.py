@@ -103,6 +103,62 @@ class Build:
             ),
         )
 
+    # Columns of the cleaned tables, as the written dimension and fact tables hold them.
+    _CLEAN_FROM_WRITTEN = {
+        "dim_customer": (
+            "customers",
+            ["original_customer_id", "original_customer_unique_id", "zip_code_prefix", "city", "state"],
+        ),
+        "dim_product": (
+            "products",
+            [
+                "original_product_id",
+                "product_category_name",
+                "product_category_name_english",
+                "product_name_length",
+                "product_description_length",
+                "product_photos_qty",
+                "product_weight_g",
+                "product_length_cm",
+                "product_height_cm",
+                "product_width_cm",
+            ],
+        ),
+        "dim_seller": ("sellers", ["original_seller_id", "zip_code_prefix", "city", "state"]),
+        "fact_orders": ("orders", clean.CLEAN_ORDER_COLUMNS),
+        "fact_order_items": (
+            "items",
+            [
+                "original_order_id",
+                "order_item_id",
+                "original_product_id",
+                "original_seller_id",
+                "shipping_limit_date",
+                "price",
+                "freight_value",
+                "item_revenue",
+            ],
+        ),
+        "fact_payments": (
+            "payments",
+            ["original_order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"],
+        ),
+    }
+
+    def reuse_written(self, table: str, written: DataFrame) -> None:
+        """Serves a cleaned table from its written dimension or fact from now on.
+
+        Later plans then read typed, column-pruned Parquet from shared storage
+        instead of parsing the raw text again, and their lineage starts there.
+        Plans built before this call keep their own inputs.
+        """
+        if table not in self._CLEAN_FROM_WRITTEN:
+            return
+        name, columns = self._CLEAN_FROM_WRITTEN[table]
+        self._memo[name] = written.select(*columns)
+        for derived in ("payment_totals", "order_people", "order_report_rows", "dated_lines", "categorised_lines"):
+            self._memo.pop(derived, None)
+
     # -- shared intermediates (original IDs) -----------------------------
     def payment_totals(self) -> DataFrame:
         """original_order_id, total_revenue: payments summed per order, nulls ignored.

@@ -32,30 +32,36 @@ class PublishBlocked(RuntimeError):
         super().__init__(f"{len(violations)} key or reference violations, e.g. {shown}")
 
 
-def processed_tables(b: Build, with_review_row_id: bool = False) -> list[tuple[str, DataFrame]]:
-    """The eighteen processed tables as lazy plans, lookups first.
+def processed_table_plans(b: Build, with_review_row_id: bool = False) -> list[tuple[str, object]]:
+    """The eighteen processed tables in build order, each as a function making its plan.
 
-    The review fact comes without review_row_id unless asked for; publishing
+    Plans are made only when their turn comes, so marts made after the facts
+    were written can read the written facts (`Build.reuse_written`). The
+    review fact comes without review_row_id unless asked for; publishing
     assigns it.
     """
-    b.prepare_lookups()
-    tables = [(name, b.lookup(name)) for name in LOOKUP_TABLES]
-    reviews = star.fact_reviews(b) if with_review_row_id else star.fact_reviews_unnumbered(b)
-    tables += [
-        ("dim_customer", star.dim_customer(b)),
-        ("dim_product", star.dim_product(b)),
-        ("dim_seller", star.dim_seller(b)),
-        ("dim_geolocation", star.dim_geolocation(b)),
-        ("dim_date", star.dim_date(b)),
-        ("fact_orders", star.fact_orders(b)),
-        ("fact_order_items", star.fact_order_items(b)),
-        ("fact_payments", star.fact_payments(b)),
-        ("fact_reviews", reviews),
-        ("monthly_kpis", marts.monthly_kpis(b)),
-        ("top_sellers_monthly", marts.sorted_mart(marts.top_sellers_monthly(b), "seller_display_id")),
-        ("top_products_monthly", marts.sorted_mart(marts.top_products_monthly(b), "product_display_id")),
+    plans = [(name, (lambda n=name: b.lookup(n))) for name in LOOKUP_TABLES]
+    plans += [
+        ("dim_customer", lambda: star.dim_customer(b)),
+        ("dim_product", lambda: star.dim_product(b)),
+        ("dim_seller", lambda: star.dim_seller(b)),
+        ("dim_geolocation", lambda: star.dim_geolocation(b)),
+        ("dim_date", lambda: star.dim_date(b)),
+        ("fact_orders", lambda: star.fact_orders(b)),
+        ("fact_order_items", lambda: star.fact_order_items(b)),
+        ("fact_payments", lambda: star.fact_payments(b)),
+        ("fact_reviews", lambda: star.fact_reviews(b) if with_review_row_id else star.fact_reviews_unnumbered(b)),
+        ("monthly_kpis", lambda: marts.monthly_kpis(b)),
+        ("top_sellers_monthly", lambda: marts.sorted_mart(marts.top_sellers_monthly(b), "seller_display_id")),
+        ("top_products_monthly", lambda: marts.sorted_mart(marts.top_products_monthly(b), "product_display_id")),
     ]
-    return tables
+    return plans
+
+
+def processed_tables(b: Build, with_review_row_id: bool = False) -> list[tuple[str, DataFrame]]:
+    """The eighteen processed tables as lazy plans over the raw exports, lookups first."""
+    b.prepare_lookups()
+    return [(name, make()) for name, make in processed_table_plans(b, with_review_row_id)]
 
 
 def _counts_frame(spark: SparkSession, rows: list[tuple[str, int]], value: str = "row_count") -> DataFrame:
@@ -70,11 +76,13 @@ def build_processed_tables(b: Build, out_dir: str) -> DataFrame:
     exactly the rerun's tables. Returns table_name, row_count.
     """
     b.raw.require_all()
+    b.prepare_lookups()
     out_dir = out_dir.rstrip("/")
     written = []
-    for name, df in processed_tables(b):
+    for name, make in processed_table_plans(b):
         path = f"{out_dir}/{name}"
-        write_parquet_table(df, path)
+        write_parquet_table(make(), path)
+        b.reuse_written(name, b.spark.read.parquet(path))
         written.append((name, row_count(b.spark, path)))
     return _counts_frame(b.spark, written)
 
@@ -169,12 +177,13 @@ def publish_warehouse(b: Build, location: str, database: str | None = None) -> D
         raise PublishBlocked(violations)
     spark = b.spark
     version = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
-    built = dict(processed_tables(b, with_review_row_id=True))
+    plans = dict(processed_table_plans(b, with_review_row_id=True))
     loaded = []
     for name in PUBLISHED_TABLES:
-        typed = _as_declared(spark, built[name], TABLE_DDL[name])
+        typed = _as_declared(spark, plans[name](), TABLE_DDL[name])
         path = f"{version}/{name}"
         write_parquet_table(typed, path)
+        b.reuse_written(name, spark.read.parquet(path))
         loaded.append((name, row_count(spark, path), path))
     for name, _, path in loaded:
         register_table(spark, name, path, database)
