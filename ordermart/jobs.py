@@ -188,6 +188,14 @@ def orders_by_weekday_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # -- checks before publishing ----------------------------------------------
+def delivery_routes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.delivery_routes(_build(spark, raw_dir))
+
+
+def delivery_stage_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.delivery_stage_days(_build(spark, raw_dir))
+
+
 def check_primary_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.check_primary_keys(_build(spark, raw_dir))
 

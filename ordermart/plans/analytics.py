@@ -248,6 +248,77 @@ def orders_by_weekday_hour(b: Build) -> DataFrame:
     )
 
 
+def delivery_routes(b: Build) -> DataFrame:
+    """Delivery performance per route: seller state to customer state.
+
+    Each order line with a known order and seller is paired with every
+    matching customer record of its order; an order counts once per route
+    however many lines it has there. Null states are routes of their own.
+    """
+    seller_states = b.sellers().select("original_seller_id", F.col("state").alias("seller_state"))
+    customer_states = b.customers().select("original_customer_id", F.col("state").alias("customer_state"))
+    outcomes = b.orders().select(
+        "original_order_id",
+        "original_customer_id",
+        "order_delivered_customer_date",
+        "is_late_delivery",
+        "delivery_days",
+    )
+    routes = (
+        b.items()
+        .select("original_order_id", "original_seller_id")
+        .join(seller_states, "original_seller_id")
+        .join(outcomes, "original_order_id")
+        .join(customer_states, "original_customer_id")
+        .select(
+            "seller_state",
+            "customer_state",
+            "original_order_id",
+            "order_delivered_customer_date",
+            "is_late_delivery",
+            "delivery_days",
+        )
+        .distinct()
+    )
+    delivered = F.count("order_delivered_customer_date")
+    late = F.sum("is_late_delivery").cast("long")
+    return routes.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        delivered.alias("delivered_orders"),
+        late.alias("late_deliveries"),
+        round_cents(guarded_percent(late, delivered)).alias("late_delivery_pct"),
+        round_cents(F.avg("delivery_days")).alias("avg_delivery_days"),
+    )
+
+
+def delivery_stage_days(b: Build) -> DataFrame:
+    """Mean whole days of each delivery stage per purchase month.
+
+    Approval runs from purchase to approval, handling from approval to the
+    carrier, transit from the carrier to the customer; each mean covers the
+    orders that have both times of its stage.
+    """
+    from ordermart.functions.calendar import whole_days_between
+
+    o = b.orders().where(F.col("purchase_year_month").isNotNull())
+    stages = o.select(
+        "purchase_year_month",
+        whole_days_between(F.col("order_purchase_timestamp"), F.col("order_approved_at")).alias("approval"),
+        whole_days_between(F.col("order_approved_at"), F.col("order_delivered_carrier_date")).alias("handling"),
+        whole_days_between(F.col("order_delivered_carrier_date"), F.col("order_delivered_customer_date")).alias(
+            "transit"
+        ),
+        F.col("delivery_days"),
+    )
+    return stages.groupBy("purchase_year_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        round_cents(F.avg("approval")).alias("avg_approval_days"),
+        round_cents(F.avg("handling")).alias("avg_handling_days"),
+        round_cents(F.avg("transit")).alias("avg_transit_days"),
+        round_cents(F.avg("delivery_days")).alias("avg_delivery_days"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same datasets, used to test the jobs above.
 
@@ -365,3 +436,32 @@ SELECT strftime(order_purchase_timestamp, '%A') AS day_name, CAST(hour(order_pur
   CAST(count(*) AS BIGINT) AS orders
 FROM fo WHERE order_purchase_timestamp IS NOT NULL GROUP BY ALL
 """
+
+DELIVERY_ROUTES_SQL = CLEAN_TABLES_SQL + """,
+rt AS (
+  SELECT DISTINCT s.state AS seller_state, c.state AS customer_state, o.original_order_id,
+    o.order_delivered_customer_date, o.is_late_delivery, o.delivery_days
+  FROM i JOIN s ON i.original_seller_id = s.original_seller_id
+         JOIN o ON i.original_order_id = o.original_order_id
+         JOIN c ON o.original_customer_id = c.original_customer_id)
+SELECT seller_state, customer_state, CAST(count(*) AS BIGINT) AS orders,
+  CAST(count(order_delivered_customer_date) AS BIGINT) AS delivered_orders,
+  CAST(sum(is_late_delivery) AS BIGINT) AS late_deliveries,
+  round_even(CASE WHEN count(order_delivered_customer_date) = 0 THEN 0.0
+    ELSE sum(is_late_delivery) / count(order_delivered_customer_date) * 100 END * 100, 0) / 100
+    AS late_delivery_pct,
+  round_even(avg(delivery_days) * 100, 0) / 100 AS avg_delivery_days
+FROM rt GROUP BY ALL
+"""
+
+DELIVERY_STAGE_DAYS_SQL = CLEAN_TABLES_SQL + """
+SELECT purchase_year_month, CAST(count(*) AS BIGINT) AS orders,
+  round_even(avg(floor((epoch(order_approved_at) - epoch(order_purchase_timestamp)) / 86400)) * 100, 0) / 100
+    AS avg_approval_days,
+  round_even(avg(floor((epoch(order_delivered_carrier_date) - epoch(order_approved_at)) / 86400)) * 100, 0) / 100
+    AS avg_handling_days,
+  round_even(avg(floor((epoch(order_delivered_customer_date) - epoch(order_delivered_carrier_date)) / 86400))
+    * 100, 0) / 100 AS avg_transit_days,
+  round_even(avg(delivery_days) * 100, 0) / 100 AS avg_delivery_days
+FROM o WHERE purchase_year_month IS NOT NULL GROUP BY ALL
+"""

@@ -25,6 +25,8 @@ CASES = [
     (jobs.geolocation_spelling_variants, analytics.GEOLOCATION_SPELLING_VARIANTS_SQL),
     (jobs.purchase_cohorts, analytics.PURCHASE_COHORTS_SQL),
     (jobs.orders_by_weekday_hour, analytics.ORDERS_BY_WEEKDAY_HOUR_SQL),
+    (jobs.delivery_routes, analytics.DELIVERY_ROUTES_SQL),
+    (jobs.delivery_stage_days, analytics.DELIVERY_STAGE_DAYS_SQL),
     (jobs.check_primary_keys, quality.CHECK_PRIMARY_KEYS_SQL),
     (jobs.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
     (jobs.check_column_types, quality.CHECK_COLUMN_TYPES_SQL),
