@@ -171,6 +171,7 @@ def publish_warehouse(b: Build, location: str, database: str | None = None) -> D
     then fact_orders, the other facts and the marts. Earlier versions are
     left in place. Returns table_name, rows_loaded.
     """
+    b.prepare_lookups()
     violations = [("primary key",) + tuple(r) for r in quality.check_primary_keys(b).limit(100).collect()]
     violations += [("reference",) + tuple(r) for r in quality.check_foreign_keys(b).limit(100).collect()]
     if violations:
