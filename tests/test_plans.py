@@ -80,6 +80,7 @@ def test_hot_key_join_is_split_when_lookup_is_not_broadcast(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "ordermart.broadcast.maxRows": "0",
+        "spark.sql.shuffle.partitions": "16",
     }
     old = {k: spark.conf.get(k, None) for k in settings}
     try:
