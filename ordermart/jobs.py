@@ -209,6 +209,13 @@ def check_column_types(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # -- nightly build and publishing -------------------------------------------
+def table_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Row counts of the eighteen processed tables, computed without writing them."""
+    from ordermart.plans import pipeline
+
+    return pipeline.table_row_counts(_build(spark, raw_dir))
+
+
 def build_processed_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the eighteen processed tables (to a fresh run folder unless out_dir is given)."""
     from ordermart.plans import pipeline

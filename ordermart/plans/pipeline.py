@@ -64,6 +64,19 @@ def processed_tables(b: Build, with_review_row_id: bool = False) -> list[tuple[s
     return [(name, make()) for name, make in processed_table_plans(b, with_review_row_id)]
 
 
+def table_row_counts(b: Build) -> DataFrame:
+    """table_name, row_count of each of the eighteen processed tables, without writing them.
+
+    One global count per table (partial counts per task, one row each to the
+    final count), stacked into one result.
+    """
+    out = None
+    for name, df in processed_tables(b):
+        counted = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        out = counted if out is None else out.unionByName(counted)
+    return out
+
+
 def _counts_frame(spark: SparkSession, rows: list[tuple[str, int]], value: str = "row_count") -> DataFrame:
     return spark.createDataFrame(rows, f"table_name string, {value} bigint")
 

@@ -155,3 +155,28 @@ def test_publish_blocked_by_violations_keeps_previous(spark, scratch_dir):
     kinds = {v[0] for v in err.value.violations}
     assert kinds == {"primary key", "reference"}
     assert spark.table("fact_orders").count() == before
+
+
+def test_row_counts_match_build(spark, sf001):
+    out = tempfile.mkdtemp(prefix="counts-")
+    built = {r["table_name"]: r["row_count"] for r in jobs.build_processed_tables(spark, sf001, out).collect()}
+    lazy = {r["table_name"]: r["row_count"] for r in jobs.table_row_counts(spark, sf001).collect()}
+    assert lazy == built
+
+
+def test_csv_raw_exports_give_the_same_marts(spark, sf001):
+    from ordermart.plans import marts
+    from ordermart.schemas import RAW_COLUMNS, RAW_CSV_KEYWORDS
+
+    folder = tempfile.mkdtemp(prefix="raw-csv-")
+    for name in RAW_COLUMNS:
+        part = tempfile.mkdtemp(prefix=f"{name}-")
+        spark.read.parquet(f"{sf001}/{name}.parquet").coalesce(1).write.mode("overwrite").option("header", True).option(
+            "escape", '"'
+        ).csv(part)
+        produced = next(f for f in os.listdir(part) if f.endswith(".csv"))
+        shutil.copy(os.path.join(part, produced), os.path.join(folder, f"marketplace_{RAW_CSV_KEYWORDS[name]}_export.csv"))
+    from_csv = Build(spark, RawTables.from_csv(spark, folder))
+    from_parquet = Build.from_folder(spark, sf001)
+    assert _rows(marts.monthly_kpis(from_csv)) == _rows(marts.monthly_kpis(from_parquet))
+    assert _rows(marts.top_sellers_monthly(from_csv)) == _rows(marts.top_sellers_monthly(from_parquet))
