@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.sources.raw import MissingRawTable, as_text_table
-from ordermart.schemas import RAW_COLUMNS, RAW_CSV_KEYWORDS
+from ordermart.schemas import RAW_CSV_KEYWORDS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Read-side null marker that never occurs in data, so only empty unquoted
