@@ -12,6 +12,7 @@ catalog.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +82,35 @@ def _counts_frame(spark: SparkSession, rows: list[tuple[str, int]], value: str =
     return spark.createDataFrame(rows, f"table_name string, {value} bigint")
 
 
+# Tables whose plans read tables written before them; they are written last.
+_MARTS = ("monthly_kpis", "top_sellers_monthly", "top_products_monthly")
+# Concurrent writes per phase: Spark runs the jobs side by side on the cluster.
+WRITE_THREADS = 4
+
+
+def _write_in_phases(b: Build, plans: list, write) -> dict:
+    """Writes tables phase by phase: lookups, then dimensions and facts, then marts.
+
+    Within a phase the writes are submitted concurrently as separate Spark
+    jobs; marts are planned only after the facts they read are written. Plans
+    are made on the calling thread, writes run on the pool. `write(name, df)`
+    writes one table and returns its row count.
+    """
+    phases = [
+        [(n, m) for n, m in plans if n.startswith("lookup_")],
+        [(n, m) for n, m in plans if not n.startswith("lookup_") and n not in _MARTS],
+        [(n, m) for n, m in plans if n in _MARTS],
+    ]
+    counts: dict = {}
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        for phase in phases:
+            made = [(name, make()) for name, make in phase]
+            futures = {name: pool.submit(write, name, df) for name, df in made}
+            for name, future in futures.items():
+                counts[name] = future.result()
+    return {name: counts[name] for name, _ in plans}
+
+
 def build_processed_tables(b: Build, out_dir: str) -> DataFrame:
     """Writes the eighteen processed tables as Parquet folders under out_dir.
 
@@ -91,25 +121,30 @@ def build_processed_tables(b: Build, out_dir: str) -> DataFrame:
     b.raw.require_all()
     b.prepare_lookups()
     out_dir = out_dir.rstrip("/")
-    written = []
-    for name, make in processed_table_plans(b):
+
+    def write(name: str, df: DataFrame) -> int:
         path = f"{out_dir}/{name}"
-        write_parquet_table(make(), path)
+        write_parquet_table(df, path)
         b.reuse_written(name, b.spark.read.parquet(path))
-        written.append((name, row_count(b.spark, path)))
-    return _counts_frame(b.spark, written)
+        return row_count(b.spark, path)
+
+    counts = _write_in_phases(b, processed_table_plans(b), write)
+    return _counts_frame(b.spark, list(counts.items()))
 
 
 def export_processed_csv(b: Build, out_dir: str) -> DataFrame:
     """Writes the eighteen processed tables as CSV folders with a header line."""
     b.raw.require_all()
+    b.prepare_lookups()
     out_dir = out_dir.rstrip("/")
-    written = []
-    for name, df in processed_tables(b):
+
+    def write(name: str, df: DataFrame) -> int:
         path = f"{out_dir}/{name}"
         write_csv_table(df, path)
-        written.append((name, _csv_rows(b.spark, path, name)))
-    return _counts_frame(b.spark, written)
+        return _csv_rows(b.spark, path, name)
+
+    counts = _write_in_phases(b, processed_table_plans(b), write)
+    return _counts_frame(b.spark, list(counts.items()))
 
 
 def _csv_rows(spark: SparkSession, path: str, name: str) -> int:
