@@ -20,11 +20,34 @@ from pyspark.sql import functions as F
 
 from ordermart.session import checkpoint_dir, shuffle_partitions
 
+# Target size of one numbering partition; the count follows the data.
+TARGET_PARTITION_BYTES_CONF = "ordermart.numbering.targetPartitionBytes"
+DEFAULT_TARGET_PARTITION_BYTES = 64 * 1024 * 1024
+
 _PART = "__part"
 _POS = "__pos"
 _TIE = "__tie"
 
 
+def partitions_for(df: DataFrame) -> int:
+    """Range partitions for numbering `df`: its estimated size over the target size.
+
+    The estimate is Catalyst's (file sizes scaled by the projected columns), so
+    small inputs get one or a few partitions and large ones as many as they
+    need, independent of the shuffle-partition setting.
+    """
+    spark = df.sparkSession
+    try:
+        target = int(spark.conf.get(TARGET_PARTITION_BYTES_CONF))
+    except Exception:
+        target = DEFAULT_TARGET_PARTITION_BYTES
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return shuffle_partitions(spark)
+    return max(1, -(-size // target))
+
+
 def number_rows_with_counts(
     df: DataFrame,
     order_by: list[str],
@@ -39,7 +62,7 @@ def number_rows_with_counts(
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or shuffle_partitions(spark)
+    n = partitions or partitions_for(df)
     keys = ([group] if group else []) + list(order_by)
     if tiebreak:
         # Rows equal on every key would all fall into one range partition; a
