@@ -23,6 +23,7 @@ from ordermart.session import checkpoint_dir, shuffle_partitions
 # Target size of one numbering partition; the count follows the data.
 TARGET_PARTITION_BYTES_CONF = "ordermart.numbering.targetPartitionBytes"
 DEFAULT_TARGET_PARTITION_BYTES = 64 * 1024 * 1024
+MAX_PARTITIONS = 100_000
 
 _PART = "__part"
 _POS = "__pos"
@@ -44,8 +45,11 @@ def partitions_for(df: DataFrame) -> int:
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
+        size = None
+    # Inputs without statistics report Long.MaxValue; fall back to the shuffle setting.
+    if size is None or size >= 2**62:
         return shuffle_partitions(spark)
-    return max(1, -(-size // target))
+    return int(min(max(1, -(-size // target)), MAX_PARTITIONS))
 
 
 def number_rows_with_counts(
