@@ -59,7 +59,11 @@ def tagged_raw_streams(
 
 
 def _rows_of(batch: DataFrame, table: str) -> DataFrame:
-    return batch.where(F.col("source") == table).select(*RAW_COLUMNS[table])
+    """The batch's rows of one raw table; columns no source carried are null."""
+    cols = [
+        F.col(c) if c in batch.columns else F.lit(None).cast("string").alias(c) for c in RAW_COLUMNS[table]
+    ]
+    return batch.where(F.col("source") == table).select(*cols)
 
 
 def _months(df: DataFrame) -> list[str]:

@@ -93,3 +93,31 @@ def test_seller_stream_matches_batch(spark, source):
         .select("purchase_year_month", F.col("original_id").alias("seller_id"), "revenue", "orders", "units_sold")
     )
     assert _rows(result) == _rows(want)
+
+
+def test_replayed_batch_counts_once(spark):
+    from ordermart.schemas import RAW_COLUMNS
+    from tests.rows import customer, order, payment
+
+    def tagged(table, rows):
+        cols = RAW_COLUMNS[table]
+        df = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], ", ".join(f"{c} string" for c in cols))
+        return df.withColumn("source", F.lit(table))
+
+    batch = (
+        tagged("raw_orders", [order("o1", "c1"), order("o2", "c2", purchase="2020-02-03 10:00:00")])
+        .unionByName(tagged("raw_order_payments", [payment("o1", "10.00"), payment("o2", "4.50")]), allowMissingColumns=True)
+        .unionByName(tagged("raw_customers", [customer("c1", "u1"), customer("c2", "u1")]), allowMissingColumns=True)
+    )
+    late = tagged("raw_order_payments", [payment("o1", "2.25", seq="2")])
+    state = tempfile.mkdtemp(prefix="replay-")
+    handle = streaming_marts.kpi_batch_handler(state)
+    handle(batch, 0)
+    handle(late, 1)
+    first = _rows(streaming_marts.read_monthly_kpis(spark, state))
+    # The same batches again, as after a stop before their offsets were committed.
+    handle(batch, 0)
+    handle(late, 1)
+    assert _rows(streaming_marts.read_monthly_kpis(spark, state)) == first
+    jan = [r for r in streaming_marts.read_monthly_kpis(spark, state).collect() if r["purchase_year_month"] == "2020-01"][0]
+    assert jan["revenue"] == 12.25 and jan["orders"] == 1 and jan["unique_customers"] == 1
