@@ -196,6 +196,14 @@ def delivery_stage_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.delivery_stage_days(_build(spark, raw_dir))
 
 
+def seller_review_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.seller_review_scores(_build(spark, raw_dir))
+
+
+def freight_share_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.freight_share_by_state(_build(spark, raw_dir))
+
+
 def check_primary_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.check_primary_keys(_build(spark, raw_dir))
 

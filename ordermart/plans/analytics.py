@@ -319,6 +319,52 @@ def delivery_stage_days(b: Build) -> DataFrame:
     )
 
 
+def seller_review_scores(b: Build) -> DataFrame:
+    """Per seller: orders with a review score, their mean score and the share scored 1 or 2.
+
+    Each order's score is the mean of its scored review rows; an order counts
+    once for every seller with a line in it.
+    """
+    scores = (
+        b.reviews()
+        .where(F.col("review_score").isNotNull())
+        .groupBy("original_order_id")
+        .agg(F.avg("review_score").alias("__score"))
+    )
+    pairs = b.items().select("original_seller_id", "original_order_id").distinct().join(scores, "original_order_id")
+    low = F.count(F.when(F.col("__score") <= 2, F.lit(1)))
+    agg = pairs.groupBy("original_seller_id").agg(
+        F.count(F.lit(1)).alias("reviewed_orders"),
+        round_cents(F.avg("__score")).alias("avg_review_score"),
+        round_cents(guarded_percent(low, F.count(F.lit(1)))).alias("low_score_pct"),
+    )
+    named = b.with_display_id(agg, "original_seller_id", "lookup_seller_ids", "seller_display_id")
+    return named.select("seller_display_id", "reviewed_orders", "avg_review_score", "low_score_pct")
+
+
+def freight_share_by_state(b: Build) -> DataFrame:
+    """Per customer state: line price, freight, and freight as a percentage of price.
+
+    Lines of orders whose customer record is known; a customer ID with several
+    records counts its lines once per record, as the order report does.
+    """
+    states = b.customers().select("original_customer_id", "state")
+    lines = (
+        b.items()
+        .select("original_order_id", "price", "freight_value")
+        .join(b.orders().select("original_order_id", "original_customer_id"), "original_order_id")
+        .join(states, "original_customer_id")
+    )
+    price = sum_or_zero(F.col("price"))
+    freight = sum_or_zero(F.col("freight_value"))
+    return lines.groupBy("state").agg(
+        F.count(F.lit(1)).alias("lines"),
+        round_cents(price).alias("price"),
+        round_cents(freight).alias("freight"),
+        round_cents(guarded_percent(freight, price)).alias("freight_pct"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same datasets, used to test the jobs above.
 
@@ -465,3 +511,23 @@ SELECT purchase_year_month, CAST(count(*) AS BIGINT) AS orders,
   round_even(avg(delivery_days) * 100, 0) / 100 AS avg_delivery_days
 FROM o WHERE purchase_year_month IS NOT NULL GROUP BY ALL
 """
+
+SELLER_REVIEW_SCORES_SQL = CLEAN_TABLES_SQL + """,
+os AS (SELECT order_display_id, avg(review_score) AS s FROM fr WHERE review_score IS NOT NULL GROUP BY ALL),
+x AS (SELECT DISTINCT seller_display_id, order_display_id FROM fi)
+SELECT x.seller_display_id, CAST(count(*) AS BIGINT) AS reviewed_orders,
+  round_even(avg(os.s) * 100, 0) / 100 AS avg_review_score,
+  round_even(count(*) FILTER (WHERE os.s <= 2) / count(*) * 100 * 100, 0) / 100 AS low_score_pct
+FROM x JOIN os ON x.order_display_id = os.order_display_id GROUP BY x.seller_display_id
+"""
+
+FREIGHT_SHARE_BY_STATE_SQL = CLEAN_TABLES_SQL + """
+SELECT c.state, CAST(count(*) AS BIGINT) AS lines,
+  round_even(coalesce(sum(i.price), 0) * 100, 0) / 100 AS price,
+  round_even(coalesce(sum(i.freight_value), 0) * 100, 0) / 100 AS freight,
+  round_even(CASE WHEN coalesce(sum(i.price), 0) = 0 THEN 0.0
+    ELSE coalesce(sum(i.freight_value), 0) / sum(i.price) * 100 END * 100, 0) / 100 AS freight_pct
+FROM i JOIN o ON i.original_order_id = o.original_order_id
+       JOIN c ON o.original_customer_id = c.original_customer_id
+GROUP BY c.state
+"""

@@ -27,6 +27,8 @@ CASES = [
     (jobs.orders_by_weekday_hour, analytics.ORDERS_BY_WEEKDAY_HOUR_SQL),
     (jobs.delivery_routes, analytics.DELIVERY_ROUTES_SQL),
     (jobs.delivery_stage_days, analytics.DELIVERY_STAGE_DAYS_SQL),
+    (jobs.seller_review_scores, analytics.SELLER_REVIEW_SCORES_SQL),
+    (jobs.freight_share_by_state, analytics.FREIGHT_SHARE_BY_STATE_SQL),
     (jobs.check_primary_keys, quality.CHECK_PRIMARY_KEYS_SQL),
     (jobs.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL),
     (jobs.check_column_types, quality.CHECK_COLUMN_TYPES_SQL),

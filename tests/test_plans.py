@@ -18,7 +18,7 @@ DATASET_JOBS = [
     "review_score_by_lateness", "delivery_days_histogram", "approx_monthly_unique_customers",
     "approx_delivery_days_quantiles", "customer_summary", "seller_monthly_delivery",
     "geolocation_spelling_variants", "purchase_cohorts", "orders_by_weekday_hour",
-    "delivery_routes", "delivery_stage_days", "check_primary_keys", "check_foreign_keys",
+    "delivery_routes", "delivery_stage_days", "seller_review_scores", "freight_share_by_state", "check_primary_keys", "check_foreign_keys",
     "check_column_types",
 ]
 # Windows that only ever see a bounded number of rows (after a top-k limit).
