@@ -180,3 +180,14 @@ def test_csv_raw_exports_give_the_same_marts(spark, sf001):
     from_parquet = Build.from_folder(spark, sf001)
     assert _rows(marts.monthly_kpis(from_csv)) == _rows(marts.monthly_kpis(from_parquet))
     assert _rows(marts.top_sellers_monthly(from_csv)) == _rows(marts.top_sellers_monthly(from_parquet))
+
+
+def test_command_line_report_and_build(spark, sf001, capsys):
+    from ordermart.__main__ import main
+
+    assert main(["report", "--raw", sf001, "--month", "2020-05"]) == 0
+    printed = capsys.readouterr().out
+    assert "2020-05" in printed and "SELL-" in printed and "PROD-" in printed
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["build", "--raw", sf001, "--out", out]) == 0
+    assert os.path.isdir(f"{out}/monthly_kpis")
