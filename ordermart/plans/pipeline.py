@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ordermart.plans import marts, quality, star
 from ordermart.plans.build import Build
+from ordermart.plans.clean import CLEAN_TABLES_SQL, sql_whole_number
 from ordermart.schemas import LOOKUP_TABLES, PUBLISHED_TABLES, TABLE_DDL
 from ordermart.sources.csv_files import write_csv_table
 from ordermart.sources.tables import register_table, row_count, write_parquet_table
@@ -242,3 +243,49 @@ def publish_warehouse(b: Build, location: str, database: str | None = None) -> D
 def _as_declared(spark: SparkSession, df: DataFrame, ddl: str) -> DataFrame:
     schema = spark.createDataFrame([], ddl).schema
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the row counts the build, the CSV export and the month
+# layout report, used to test the jobs above.
+
+TABLE_ROW_COUNTS_SQL = CLEAN_TABLES_SQL + """,
+stamps AS (
+  SELECT order_purchase_timestamp AS t FROM o UNION ALL SELECT order_approved_at FROM o
+  UNION ALL SELECT order_delivered_carrier_date FROM o UNION ALL SELECT order_delivered_customer_date FROM o
+  UNION ALL SELECT order_estimated_delivery_date FROM o UNION ALL SELECT shipping_limit_date FROM i
+  UNION ALL SELECT review_creation_date FROM r UNION ALL SELECT review_answer_timestamp FROM r),
+geo AS (
+  SELECT DISTINCT """ + sql_whole_number("geolocation_zip_code_prefix") + """ AS zip,
+    geolocation_city AS city, geolocation_state AS state
+  FROM raw_geolocation),
+dd AS (SELECT CAST(max(CAST(t AS DATE)) - min(CAST(t AS DATE)) + 1 AS BIGINT) AS n FROM stamps)
+SELECT 'lookup_order_ids' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM lk_order
+UNION ALL SELECT 'lookup_customer_ids', count(*) FROM lk_customer
+UNION ALL SELECT 'lookup_customer_unique_ids', count(*) FROM lk_person
+UNION ALL SELECT 'lookup_product_ids', count(*) FROM lk_product
+UNION ALL SELECT 'lookup_seller_ids', count(*) FROM lk_seller
+UNION ALL SELECT 'lookup_review_ids', count(*) FROM lk_review
+UNION ALL SELECT 'dim_customer', count(*) FROM raw_customers
+UNION ALL SELECT 'dim_product', count(*) FROM raw_products
+UNION ALL SELECT 'dim_seller', count(*) FROM raw_sellers
+UNION ALL SELECT 'dim_geolocation', count(*) FROM geo WHERE zip IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL
+UNION ALL SELECT 'dim_date', coalesce((SELECT n FROM dd), 0)
+UNION ALL SELECT 'fact_orders', count(*) FROM raw_orders
+UNION ALL SELECT 'fact_order_items', count(*) FROM raw_order_items
+UNION ALL SELECT 'fact_payments', count(*) FROM raw_order_payments
+UNION ALL SELECT 'fact_reviews', count(*) FROM raw_order_reviews
+UNION ALL SELECT 'monthly_kpis', count(DISTINCT purchase_year_month) FROM o
+UNION ALL SELECT 'top_sellers_monthly', count(*) FROM (SELECT DISTINCT purchase_year_month, original_seller_id FROM line_month)
+UNION ALL SELECT 'top_products_monthly', count(*) FROM (
+  SELECT DISTINCT lm.purchase_year_month, lm.original_product_id, pr.product_category_name_english
+  FROM line_month lm JOIN pr ON lm.original_product_id = pr.original_product_id)
+"""
+
+PUBLISH_MONTH_LAYOUT_SQL = CLEAN_TABLES_SQL + """
+SELECT 'fact_orders' AS table_name, purchase_year_month, CAST(count(*) AS BIGINT) AS row_count FROM o GROUP BY ALL
+UNION ALL SELECT 'fact_order_items', o.purchase_year_month, count(*)
+  FROM i LEFT JOIN o ON i.original_order_id = o.original_order_id GROUP BY ALL
+UNION ALL SELECT 'fact_payments', o.purchase_year_month, count(*)
+  FROM p LEFT JOIN o ON p.original_order_id = o.original_order_id GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermart.plans.clean import CLEAN_ORDER_COLUMNS, clean_orders
+from ordermart.plans.clean import CLEAN_ORDER_COLUMNS, CLEAN_TABLES_SQL, clean_orders
 from ordermart.streaming.landing import raw_stream
 
 CLEAN_ORDERS_DDL = (
@@ -50,3 +50,9 @@ def stream_clean_orders(
     """Processes everything that has landed, then returns the cleaned orders."""
     start_clean_orders(spark, landing, output, checkpoint, max_files_per_trigger).awaitTermination()
     return read_clean_orders(spark, output)
+
+
+# DuckDB statement of the cleaned orders once every raw order has arrived.
+STREAM_CLEAN_ORDERS_SQL = CLEAN_TABLES_SQL + f"""
+SELECT {", ".join(CLEAN_ORDER_COLUMNS)} FROM o
+"""

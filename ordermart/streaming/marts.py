@@ -18,8 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermart.plans.clean import CLEAN_ORDER_COLUMNS, clean_customers, clean_items, clean_orders, clean_payments
-from ordermart.plans.marts import kpi_measures, line_measures
+from ordermart.plans.clean import (
+    CLEAN_ORDER_COLUMNS,
+    CLEAN_TABLES_SQL,
+    clean_customers,
+    clean_items,
+    clean_orders,
+    clean_payments,
+)
+from ordermart.plans.marts import MONTHLY_KPIS_SQL, kpi_measures, line_measures
 from ordermart.schemas import RAW_COLUMNS
 from ordermart.streaming.clean_orders import CLEAN_ORDERS_DDL
 from ordermart.streaming.landing import append_batch, raw_stream, read_store, replace_months
@@ -210,3 +217,16 @@ def stream_seller_monthly_revenue(
     """Processes everything that has landed, then returns the seller mart by raw seller ID."""
     start_seller_monthly_revenue(spark, landing, state, checkpoint, max_files_per_trigger).awaitTermination()
     return read_seller_monthly_revenue(spark, state)
+
+
+# DuckDB statements of the stream results once every raw row has arrived:
+# the batch marts, the seller mart keyed by the raw seller ID.
+STREAM_MONTHLY_KPIS_SQL = MONTHLY_KPIS_SQL
+
+STREAM_SELLER_MONTHLY_REVENUE_SQL = CLEAN_TABLES_SQL + """
+SELECT purchase_year_month, original_seller_id AS seller_id,
+  round_even(coalesce(sum(item_revenue), 0) * 100, 0) / 100 AS revenue,
+  CAST(count(DISTINCT original_order_id) AS BIGINT) AS orders,
+  CAST(count(order_item_id) AS BIGINT) AS units_sold
+FROM line_month GROUP BY ALL
+"""
