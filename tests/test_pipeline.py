@@ -191,3 +191,40 @@ def test_command_line_report_and_build(spark, sf001, capsys):
     out = tempfile.mkdtemp(prefix="cli-")
     assert main(["build", "--raw", sf001, "--out", out]) == 0
     assert os.path.isdir(f"{out}/monthly_kpis")
+
+
+def test_jdbc_export_appends_in_order_with_batches():
+    from ordermart.sources.tables import export_jdbc
+
+    calls = []
+
+    class Writer:
+        def __init__(self, name):
+            self.name, self.options = name, {}
+
+        def option(self, key, value):
+            self.options[key] = value
+            return self
+
+        def jdbc(self, url, table, mode, properties):
+            calls.append((table, mode, self.options["batchsize"], url, dict(properties)))
+
+    class Table:
+        def __init__(self, name, rows):
+            self.name, self.rows = name, rows
+
+        @property
+        def write(self):
+            return Writer(self.name)
+
+        def count(self):
+            return self.rows
+
+    # Made-up connection details; nothing is contacted.
+    url, props = "jdbc:postgresql://db.example/analytics", {"user": "loader", "password": "not-a-real-secret"}
+    tables = [(n, Table(n, i)) for i, n in enumerate(PUBLISHED_TABLES)]
+    written = export_jdbc(tables, url, props, batch_size=5000)
+    assert [c[0] for c in calls] == PUBLISHED_TABLES
+    assert all(c[1] == "append" and c[2] == "5000" and c[3] == url for c in calls)
+    assert written == [(n, i) for i, n in enumerate(PUBLISHED_TABLES)]
+    assert PUBLISHED_TABLES.index("dim_customer") < PUBLISHED_TABLES.index("fact_orders") < PUBLISHED_TABLES.index("fact_payments")
