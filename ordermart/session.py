@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "ordermart.work.dir"
 BROADCAST_ROWS_CONF = "ordermart.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# About 25-40 MB as a hashed broadcast relation of 32-character IDs and display IDs.
+DEFAULT_BROADCAST_ROWS = 250_000
 
 
 def recommended_conf() -> dict[str, str]:
