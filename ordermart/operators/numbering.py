@@ -4,9 +4,9 @@
 rows are range-partitioned on the sort key (Spark samples the key to pick
 balanced bounds), sorted within each partition, and numbered locally; a
 small table of per-partition counts then gives each partition its offset.
-The numbered rows are checkpointed to the shared checkpoint folder first, so
-the count pass and the offset pass see the very same partitioning even when
-executors are lost and tasks rerun.
+The placed rows are written as a table in the shared checkpoint folder
+first, so the count pass and the offset pass read the very same positions
+even when executors are lost and tasks rerun.
 
 The counts table has one row per partition and group, a size fixed by the
 partition count, so it is brought to the driver to compute offsets and then
@@ -15,6 +15,8 @@ broadcast; both are safe at any data size.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +85,14 @@ def number_rows_with_counts(
         .sortWithinPartitions(*keys)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, within)
-    ).checkpoint(eager=True)
+    )
+    # Cut the lineage with a table in the shared checkpoint folder: written by
+    # one job (an eager checkpoint() would compute the input twice, once to
+    # count and once to save), and read back with partition and position as
+    # plain columns, so no later pass depends on how it is partitioned.
+    path = f"{checkpoint_dir(spark).rstrip('/')}/ordermart-numbering/{uuid.uuid4().hex}"
+    placed.write.parquet(path)
+    placed = spark.read.parquet(path)
     if tiebreak:
         placed = placed.drop(_TIE)
 

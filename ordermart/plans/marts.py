@@ -44,7 +44,7 @@ def order_report_base(b: Build) -> DataFrame:
     rows = b.with_display_id(
         rows, "original_customer_unique_id", "lookup_customer_unique_ids", "customer_unique_display_id"
     )
-    return rows.select(*star.fact_orders(b).columns, "total_revenue", "customer_unique_display_id")
+    return rows.select(*star.FACT_ORDER_COLUMNS, "total_revenue", "customer_unique_display_id")
 
 
 def kpi_measures(person: str = "original_customer_unique_id", order: str = "original_order_id") -> list[Column]:

@@ -149,27 +149,30 @@ def dim_date(b: Build) -> DataFrame:
     return b._keep("dim_date", lambda: calendar(date_bounds(b)))
 
 
+FACT_ORDER_COLUMNS = [
+    "order_display_id",
+    "customer_display_id",
+    "order_status",
+    "order_purchase_timestamp",
+    "order_approved_at",
+    "order_delivered_carrier_date",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+    "original_order_id",
+    "original_customer_id",
+    "purchase_date",
+    "purchase_year_month",
+    "delivery_days",
+    "late_delivery_days",
+    "is_late_delivery",
+]
+
+
 def fact_orders(b: Build) -> DataFrame:
     b.prepare_lookups(["lookup_order_ids", "lookup_customer_ids"])
     o = b.with_display_id(b.orders(), "original_order_id", "lookup_order_ids", "order_display_id")
     o = b.with_display_id(o, "original_customer_id", "lookup_customer_ids", "customer_display_id")
-    return o.select(
-        "order_display_id",
-        "customer_display_id",
-        "order_status",
-        "order_purchase_timestamp",
-        "order_approved_at",
-        "order_delivered_carrier_date",
-        "order_delivered_customer_date",
-        "order_estimated_delivery_date",
-        "original_order_id",
-        "original_customer_id",
-        "purchase_date",
-        "purchase_year_month",
-        "delivery_days",
-        "late_delivery_days",
-        "is_late_delivery",
-    )
+    return o.select(*FACT_ORDER_COLUMNS)
 
 
 def fact_order_items(b: Build) -> DataFrame:
