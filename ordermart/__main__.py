@@ -66,7 +66,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "export-csv":
         pipeline.export_processed_csv(b, args.out).show(50, truncate=False)
     elif args.command == "month-layout":
-        pipeline.publish_month_layout(b, args.out).orderBy("table_name", "purchase_year_month").show(500, truncate=False)
+        counts = pipeline.publish_month_layout(b, args.out)
+        counts.orderBy("table_name", "purchase_year_month").show(500, truncate=False)
     elif args.command == "publish":
         try:
             pipeline.publish_warehouse(b, args.location, args.database).show(50, truncate=False)

@@ -40,7 +40,10 @@ def bad_text_values(df: DataFrame, table: str, checks: list[tuple[str, Column]])
     only failing cells become rows.
     """
     cells = F.array(
-        *[F.struct(F.lit(name).alias("column_name"), F.col(name).alias("bad_value"), bad.alias("bad")) for name, bad in checks]
+        *[
+            F.struct(F.lit(name).alias("column_name"), F.col(name).alias("bad_value"), bad.alias("bad"))
+            for name, bad in checks
+        ]
     )
     failing = F.filter(cells, lambda s: s["bad"])
     return df.select(F.explode(failing).alias("c")).select(

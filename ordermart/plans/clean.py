@@ -249,7 +249,9 @@ pr AS (
     {sql_number('x.product_height_cm')} AS product_height_cm,
     {sql_number('x.product_width_cm')} AS product_width_cm
   FROM raw_products x LEFT JOIN raw_category_translation t ON x.product_category_name = t.product_category_name),
-{sql_lookup('lk_order', 'ORD', [('raw_orders', 'order_id'), ('raw_order_items', 'order_id'), ('raw_order_payments', 'order_id'), ('raw_order_reviews', 'order_id')])},
+{sql_lookup('lk_order', 'ORD', [
+    ('raw_orders', 'order_id'), ('raw_order_items', 'order_id'),
+    ('raw_order_payments', 'order_id'), ('raw_order_reviews', 'order_id')])},
 {sql_lookup('lk_customer', 'CUST', [('raw_customers', 'customer_id')])},
 {sql_lookup('lk_person', 'UCUST', [('raw_customers', 'customer_unique_id')])},
 {sql_lookup('lk_product', 'PROD', [('raw_products', 'product_id'), ('raw_order_items', 'product_id')])},

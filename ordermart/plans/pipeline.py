@@ -276,7 +276,8 @@ UNION ALL SELECT 'fact_order_items', count(*) FROM raw_order_items
 UNION ALL SELECT 'fact_payments', count(*) FROM raw_order_payments
 UNION ALL SELECT 'fact_reviews', count(*) FROM raw_order_reviews
 UNION ALL SELECT 'monthly_kpis', count(DISTINCT purchase_year_month) FROM o
-UNION ALL SELECT 'top_sellers_monthly', count(*) FROM (SELECT DISTINCT purchase_year_month, original_seller_id FROM line_month)
+UNION ALL SELECT 'top_sellers_monthly', count(*) FROM (
+  SELECT DISTINCT purchase_year_month, original_seller_id FROM line_month)
 UNION ALL SELECT 'top_products_monthly', count(*) FROM (
   SELECT DISTINCT lm.purchase_year_month, lm.original_product_id, pr.product_category_name_english
   FROM line_month lm JOIN pr ON lm.original_product_id = pr.original_product_id)

@@ -25,61 +25,76 @@ def _pk_by_original(b: Build, df: DataFrame, original: str, lookup: str, table:
     bad = duplicate_or_null_keys(df.select(original), original)
     named = b.with_display_id(bad, original, lookup, "__display")
     return named.select(
-        F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), key_text(F.col("__display")).alias("key_value"), "row_count"
+        F.lit(table).alias("table_name"),
+        F.lit(key).alias("key_column"),
+        key_text(F.col("__display")).alias("key_value"),
+        "row_count",
     )
 
 
 def _pk_direct(df: DataFrame, table: str, key: str) -> DataFrame:
     bad = duplicate_or_null_keys(df.select(key), key)
     return bad.select(
-        F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), key_text(F.col(key)).alias("key_value"), "row_count"
+        F.lit(table).alias("table_name"),
+        F.lit(key).alias("key_column"),
+        key_text(F.col(key)).alias("key_value"),
+        "row_count",
     )
 
 
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def check_primary_keys(b: Build) -> DataFrame:
     """Key values of the built tables that are null or held by more than one row."""
     b.prepare_lookups(["lookup_customer_ids", "lookup_product_ids", "lookup_seller_ids", "lookup_order_ids"])
-    parts = [
-        _pk_by_original(b, b.customers(), "original_customer_id", "lookup_customer_ids", "dim_customer", "customer_display_id"),
-        _pk_by_original(b, b.products(), "original_product_id", "lookup_product_ids", "dim_product", "product_display_id"),
-        _pk_by_original(b, b.sellers(), "original_seller_id", "lookup_seller_ids", "dim_seller", "seller_display_id"),
+    # (cleaned rows, original ID, lookup, table, key) for keys that rename original IDs.
+    renamed = [
+        (b.customers(), "original_customer_id", "lookup_customer_ids", "dim_customer", "customer_display_id"),
+        (b.products(), "original_product_id", "lookup_product_ids", "dim_product", "product_display_id"),
+        (b.sellers(), "original_seller_id", "lookup_seller_ids", "dim_seller", "seller_display_id"),
+        (b.orders(), "original_order_id", "lookup_order_ids", "fact_orders", "order_display_id"),
+    ]
+    parts = [_pk_by_original(b, *args) for args in renamed]
+    parts += [
         _pk_direct(star.dim_date(b), "dim_date", "date"),
-        _pk_by_original(b, b.orders(), "original_order_id", "lookup_order_ids", "fact_orders", "order_display_id"),
         # Row numbers do not depend on display IDs, so the cleaned rows suffice.
         _pk_direct(star.numbered_reviews(b), "fact_reviews", "review_row_id"),
         _pk_direct(marts.monthly_kpis(b), "monthly_kpis", "purchase_year_month"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union(parts)
 
 
-def _fk(b: Build, child: DataFrame, key: str, parent: DataFrame, parent_key: str, lookup: str, table: str, column: str) -> DataFrame:
-    orphans = orphan_keys(child.select(key), key, parent, parent_key)
+def _fk(b: Build, child: DataFrame, key: str, parent: DataFrame, lookup: str, table: str, column: str) -> DataFrame:
+    orphans = orphan_keys(child.select(key), key, parent, key)
     # A value outside the lookup has a null display ID, and a null reference passes.
     named = b.with_display_id(orphans, key, lookup, "__display", how="inner")
     return named.select(
-        F.lit(table).alias("child_table"), F.lit(column).alias("child_column"), F.col("__display").alias("key_value"), "row_count"
+        F.lit(table).alias("child_table"),
+        F.lit(column).alias("child_column"),
+        F.col("__display").alias("key_value"),
+        "row_count",
     )
 
 
 def check_foreign_keys(b: Build) -> DataFrame:
     """Non-null references in the built facts that match no parent row."""
     b.prepare_lookups(["lookup_customer_ids", "lookup_order_ids", "lookup_product_ids", "lookup_seller_ids"])
-    orders = b.orders()
-    parts = [
-        _fk(b, orders, "original_customer_id", b.customers(), "original_customer_id", "lookup_customer_ids", "fact_orders", "customer_display_id"),
-        _fk(b, b.items(), "original_order_id", orders, "original_order_id", "lookup_order_ids", "fact_order_items", "order_display_id"),
-        _fk(b, b.items(), "original_product_id", b.products(), "original_product_id", "lookup_product_ids", "fact_order_items", "product_display_id"),
-        _fk(b, b.items(), "original_seller_id", b.sellers(), "original_seller_id", "lookup_seller_ids", "fact_order_items", "seller_display_id"),
-        _fk(b, b.payments(), "original_order_id", orders, "original_order_id", "lookup_order_ids", "fact_payments", "order_display_id"),
-        _fk(b, b.reviews(), "original_order_id", orders, "original_order_id", "lookup_order_ids", "fact_reviews", "order_display_id"),
+    orders, items = b.orders(), b.items()
+    # (child rows, original ID, parent rows, lookup, child table, child column).
+    references = [
+        (orders, "original_customer_id", b.customers(), "lookup_customer_ids", "fact_orders", "customer_display_id"),
+        (items, "original_order_id", orders, "lookup_order_ids", "fact_order_items", "order_display_id"),
+        (items, "original_product_id", b.products(), "lookup_product_ids", "fact_order_items", "product_display_id"),
+        (items, "original_seller_id", b.sellers(), "lookup_seller_ids", "fact_order_items", "seller_display_id"),
+        (b.payments(), "original_order_id", orders, "lookup_order_ids", "fact_payments", "order_display_id"),
+        (b.reviews(), "original_order_id", orders, "lookup_order_ids", "fact_reviews", "order_display_id"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union([_fk(b, *args) for args in references])
 
 
 def check_column_types(b: Build) -> DataFrame:
@@ -90,10 +105,7 @@ def check_column_types(b: Build) -> DataFrame:
         checks += [(c, is_bad_timestamp(c)) for c in RAW_TIMESTAMP_COLUMNS.get(table, [])]
         if checks:
             parts.append(bad_text_values(b.raw[table], table, checks))
-    cells = parts[0]
-    for p in parts[1:]:
-        cells = cells.unionByName(p)
-    return cells.groupBy("table_name", "column_name", "bad_value").agg(F.count(F.lit(1)).alias("row_count"))
+    return _union(parts).groupBy("table_name", "column_name", "bad_value").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 # ---------------------------------------------------------------------------
@@ -156,7 +168,10 @@ def _column_types_sql() -> str:
                 f"SELECT '{table}', '{c}', {c} FROM {table} WHERE {c} IS NOT NULL AND {sql_timestamp(c)} IS NULL"
             )
     body = "\nUNION ALL ".join(parts)
-    return f"SELECT table_name, column_name, bad_value, CAST(count(*) AS BIGINT) AS row_count FROM ({body}) GROUP BY ALL"
+    return (
+        "SELECT table_name, column_name, bad_value, CAST(count(*) AS BIGINT) AS row_count "
+        f"FROM ({body}) GROUP BY ALL"
+    )
 
 
 CHECK_COLUMN_TYPES_SQL = _column_types_sql()

@@ -102,14 +102,12 @@ def kpi_batch_handler(state: str):
         orders = read_store(spark, f"{state}/orders", ORDERS_STORE_DDL).drop("batch_id")
         payments = read_store(spark, f"{state}/payments", PAYMENTS_STORE_DDL).drop("batch_id")
         customers = read_store(spark, f"{state}/customers", CUSTOMERS_STORE_DDL).drop("batch_id")
+        paid = orders.join(new_pay.select("original_order_id"), "original_order_id", "left_semi")
+        recorded = orders.join(new_cust.select("original_customer_id"), "original_customer_id", "left_semi")
         touched = _months(
             new_orders.select("purchase_year_month")
-            .unionByName(orders.join(new_pay.select("original_order_id"), "original_order_id", "left_semi").select("purchase_year_month"))
-            .unionByName(
-                orders.join(new_cust.select("original_customer_id"), "original_customer_id", "left_semi").select(
-                    "purchase_year_month"
-                )
-            )
+            .unionByName(paid.select("purchase_year_month"))
+            .unionByName(recorded.select("purchase_year_month"))
         )
         if not touched:
             return

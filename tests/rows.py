@@ -18,7 +18,9 @@ def build_from(spark, rows: dict) -> Build:
     return Build(spark, RawTables.from_frames(spark, raw_frames(spark, rows)))
 
 
-def order(oid, cid="c1", purchase="2020-01-05 10:00:00", delivered=None, estimated="2020-01-20 00:00:00", status="delivered"):
+def order(
+    oid, cid="c1", purchase="2020-01-05 10:00:00", delivered=None, estimated="2020-01-20 00:00:00", status="delivered"
+):
     return {
         "order_id": oid,
         "customer_id": cid,
@@ -44,7 +46,13 @@ def line(oid, pid="p1", sid="s1", price="10.00", freight="1.00", item="1"):
 
 
 def payment(oid, value, seq="1", kind="credit_card"):
-    return {"order_id": oid, "payment_sequential": seq, "payment_type": kind, "payment_installments": "1", "payment_value": value}
+    return {
+        "order_id": oid,
+        "payment_sequential": seq,
+        "payment_type": kind,
+        "payment_installments": "1",
+        "payment_value": value,
+    }
 
 
 def customer(cid, uid, state="SP", zip_code="01046", city="sao paulo"):
