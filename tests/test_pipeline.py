@@ -46,7 +46,8 @@ def test_build_writes_eighteen_tables_matching_queries(spark, sf001):
 def test_rerun_gives_identical_tables(spark, sf001):
     out = tempfile.mkdtemp(prefix="rerun-")
     jobs.build_processed_tables(spark, sf001, out)
-    first = {n: _rows(spark.read.parquet(f"{out}/{n}"), 12) for n in ["lookup_order_ids", "dim_geolocation", "fact_orders"]}
+    names = ["lookup_order_ids", "dim_geolocation", "fact_orders"]
+    first = {n: _rows(spark.read.parquet(f"{out}/{n}"), 12) for n in names}
     # A stopped run leaves staged files behind; the rerun replaces everything.
     os.makedirs(f"{out}/fact_orders/_temporary/0", exist_ok=True)
     jobs.build_processed_tables(spark, sf001, out)
@@ -137,7 +138,8 @@ def test_publish_clean_data_replaces_tables(spark, scratch_dir):
     assert list(loaded) == PUBLISHED_TABLES
     assert loaded["fact_orders"] == 2 and loaded["fact_reviews"] == 1
     assert spark.table("fact_reviews").select("review_row_id").collect()[0][0] == 1
-    assert spark.table("monthly_kpis").schema.simpleString() == spark.createDataFrame([], TABLE_DDL["monthly_kpis"]).schema.simpleString()
+    declared = spark.createDataFrame([], TABLE_DDL["monthly_kpis"]).schema.simpleString()
+    assert spark.table("monthly_kpis").schema.simpleString() == declared
     assert spark.table("fact_reviews").collect()[0]["review_comment_message"] == 'ok, "fine"\nthanks'
 
 
@@ -175,7 +177,8 @@ def test_csv_raw_exports_give_the_same_marts(spark, sf001):
             "escape", '"'
         ).csv(part)
         produced = next(f for f in os.listdir(part) if f.endswith(".csv"))
-        shutil.copy(os.path.join(part, produced), os.path.join(folder, f"marketplace_{RAW_CSV_KEYWORDS[name]}_export.csv"))
+        target = os.path.join(folder, f"marketplace_{RAW_CSV_KEYWORDS[name]}_export.csv")
+        shutil.copy(os.path.join(part, produced), target)
     from_csv = Build(spark, RawTables.from_csv(spark, folder))
     from_parquet = Build.from_folder(spark, sf001)
     assert _rows(marts.monthly_kpis(from_csv)) == _rows(marts.monthly_kpis(from_parquet))
@@ -227,4 +230,5 @@ def test_jdbc_export_appends_in_order_with_batches():
     assert [c[0] for c in calls] == PUBLISHED_TABLES
     assert all(c[1] == "append" and c[2] == "5000" and c[3] == url for c in calls)
     assert written == [(n, i) for i, n in enumerate(PUBLISHED_TABLES)]
-    assert PUBLISHED_TABLES.index("dim_customer") < PUBLISHED_TABLES.index("fact_orders") < PUBLISHED_TABLES.index("fact_payments")
+    order = PUBLISHED_TABLES.index
+    assert order("dim_customer") < order("fact_orders") < order("fact_payments")

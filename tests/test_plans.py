@@ -18,7 +18,8 @@ DATASET_JOBS = [
     "review_score_by_lateness", "delivery_days_histogram", "approx_monthly_unique_customers",
     "approx_delivery_days_quantiles", "customer_summary", "seller_monthly_delivery",
     "geolocation_spelling_variants", "purchase_cohorts", "orders_by_weekday_hour",
-    "delivery_routes", "delivery_stage_days", "seller_review_scores", "freight_share_by_state", "check_primary_keys", "check_foreign_keys",
+    "delivery_routes", "delivery_stage_days", "seller_review_scores", "freight_share_by_state",
+    "check_primary_keys", "check_foreign_keys",
     "check_column_types",
 ]
 # Windows that only ever see a bounded number of rows (after a top-k limit).
@@ -63,7 +64,8 @@ def test_month_filter_reaches_the_month_layout_scan(spark, folder, scratch_dir):
 
     out = tempfile.mkdtemp(prefix="layout-plan-", dir=scratch_dir)
     jobs.publish_month_layout(spark, folder, out)
-    df = spark.read.parquet(f"{out}/fact_orders").where("purchase_year_month = '2020-06' AND purchase_date = '2020-06-03'")
+    df = spark.read.parquet(f"{out}/fact_orders")
+    df = df.where("purchase_year_month = '2020-06' AND purchase_date = '2020-06-03'")
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(purchase_year_month" in plan
     assert "PushedFilters: [IsNotNull(purchase_date), EqualTo(purchase_date" in plan

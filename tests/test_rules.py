@@ -42,14 +42,16 @@ def test_numbering_is_dense_and_independent_of_partitions(spark):
 
 
 def test_number_parsing(spark):
-    df = spark.createDataFrame([("01046",), ("3.0",), ("abc",), ("NaN",), (" 12",), ("7e1",), ("1,5",), ("",), ("1d",), (None,)], "s string")
+    texts = ["01046", "3.0", "abc", "NaN", " 12", "7e1", "1,5", "", "1d", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = df.select(parse_number("s").alias("d"), parse_whole_number("s").alias("i")).collect()
     assert [r["d"] for r in got] == [1046.0, 3.0, None, None, 12.0, 70.0, None, None, None, None]
     assert [r["i"] for r in got] == [1046, 3, None, None, 12, 70, None, None, None, None]
 
 
 def test_timestamp_parsing(spark):
-    df = spark.createDataFrame([("2018-02-30 00:00:00",), ("2018-02-28 23:59:59",), ("17/05/2020 10:00:00",), ("2020",), ("",)], "s string")
+    texts = ["2018-02-30 00:00:00", "2018-02-28 23:59:59", "17/05/2020 10:00:00", "2020", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(parse_timestamp("s")).collect()]
     assert got == [None, dt.datetime(2018, 2, 28, 23, 59, 59), None, None, None]
 
@@ -87,7 +89,10 @@ def test_late_flag_needs_a_whole_day(spark):
         order("o3", delivered="2020-01-21 00:00:00", estimated=est),
         order("o4", delivered=None, estimated=est),
     ]})
-    got = {r["original_order_id"]: (r["late_delivery_days"], r["is_late_delivery"], r["delivery_days"]) for r in star.fact_orders(b).collect()}
+    got = {
+        r["original_order_id"]: (r["late_delivery_days"], r["is_late_delivery"], r["delivery_days"])
+        for r in star.fact_orders(b).collect()
+    }
     assert got["o1"][:2] == (-1.0, 0) and got["o2"][:2] == (0.0, 0) and got["o3"][:2] == (1.0, 1)
     assert got["o4"] == (None, 0, None)
 
@@ -136,7 +141,10 @@ def test_orphans_get_ids_and_are_reported(spark):
         "raw_sellers": [seller("s1")],
         "raw_category_translation": [("cama", "bed")],
     })
-    fk = {(r["child_table"], r["child_column"]): (r["key_value"], r["row_count"]) for r in quality.check_foreign_keys(b).collect()}
+    fk = {
+        (r["child_table"], r["child_column"]): (r["key_value"], r["row_count"])
+        for r in quality.check_foreign_keys(b).collect()
+    }
     ids = {r["original_id"]: r["display_id"] for r in b.lookup("lookup_order_ids").collect()}
     assert fk[("fact_payments", "order_display_id")] == (ids["o3"], 1)
     assert fk[("fact_order_items", "order_display_id")] == (ids["o2"], 1)
