@@ -20,6 +20,7 @@ import os
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -188,7 +189,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, keep_ids: bool = False)
     """Encodes and decodes every row's text.
 
     Gives (doc_id, n_tokens, ids_sha256, decoded_sha256), with keep_ids also
-    token_ids and decoded. ids_sha256 is of the decimal IDs joined by commas.
+    token_ids. ids_sha256 is of the decimal IDs joined by commas.
     Null texts count as empty: no tokens. The vocabulary file has to be a plain
     byte-level BPE; it is read once and sent to the workers.
     """
@@ -202,9 +203,9 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, keep_ids: bool = False)
                 rows = []
                 for ids, decoded in coder.encode(texts):
                     decoded = decoded.decode(errors="replace")
-                    row = [ids.count(","), hashlib.sha256(ids[:-1].encode()), hashlib.sha256(decoded.encode())]
-                    row[1:] = [h.hexdigest() for h in row[1:]]
-                    rows.append(row + ([[int(i) for i in ids.split(",")[:-1]], decoded] if keep_ids else []))
+                    sums = [hashlib.sha256(part.encode()).hexdigest() for part in (ids[:-1], decoded)]
+                    listed = [np.fromstring(ids, dtype=np.int32, sep=",")] if keep_ids else []
+                    rows.append([ids.count(","), *sums, *listed])
                 columns = [pa.array(c, type=t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first), *columns], names)
 
@@ -212,8 +213,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, keep_ids: bool = False)
     types = [pa.int64(), pa.string(), pa.string()]
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     if keep_ids:
-        names, schema = names + ["token_ids", "decoded"], schema + ", token_ids array<int>, decoded string"
-        types = types + [pa.list_(pa.int32()), pa.string()]
+        names, schema, types = names + ["token_ids"], schema + ", token_ids array<int>", types + [pa.list_(pa.int32())]
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(work, schema)
 
 

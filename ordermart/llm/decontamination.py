@@ -139,6 +139,12 @@ def contained_items(
     return found.union(search(block)) if block else found
 
 
+def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of `docs` that contain none of `items`."""
+    found = contained_items(docs, items).select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+
+
 def benchmark_items_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items of the benchmark table that documents contain."""
     return contained_items(

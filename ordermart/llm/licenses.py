@@ -11,10 +11,13 @@ matched are passed over first. Everything is done by built-in functions.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.columns import held
 from ordermart.llm.license_texts import TEMPLATES
 
 LIKENESS = 0.8
@@ -34,20 +37,31 @@ def _bigrams(passage: str) -> Column:
     )
 
 
-def necessary_words(text: str, likeness: float) -> set[str]:
-    """Words of a template of which every passage alike it has at least one.
+def necessary_parts(templates: list[str], likeness: float) -> list[str]:
+    """A few words and bigrams of which every passage that is alike some template holds at least one.
 
     A passage alike can lack at most (2 - 2t) / (2 - t) of the template's
-    bigrams, so words that stand in more of them than that can't all be absent.
-    Long words are taken first, as they are rare elsewhere.
+    bigrams, so parts that together stand in more of them than that can't all be
+    absent. Words that serve many templates are taken first; short words are
+    common everywhere, so whole bigrams take their place.
     """
-    words = re.sub(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ", text.lower()).split()
-    pairs, chosen = list(zip(words, words[1:])), set()
-    for word in sorted(set(words), key=lambda w: (-len(w), w)):
-        if sum(not chosen.isdisjoint(p) for p in pairs) > len(pairs) * (2 - 2 * likeness) / (2 - likeness) + 1e-9:
-            break
-        chosen.add(word)
-    return chosen if pairs else set()
+    serves, cut = Counter(), []
+    for text in sorted(set(templates)):
+        words = re.sub(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ", text.lower()).split()
+        cut.append(list(zip(words, words[1:])))
+        serves.update({w for w in words if len(w) > 5})
+    chosen: list[str] = []
+    for pairs in cut:
+        lacking = len(pairs) * (2 - 2 * likeness) / (2 - likeness) + 1e-9
+        words = sorted({w for p in pairs for w in p if w in serves}, key=lambda w: (w not in chosen, -serves[w], -len(w), w))
+        parts, open_pairs = words + sorted(map(" ".join, pairs), key=lambda p: (-len(p), p)), set(pairs)
+        for part in parts:
+            if len([p for p in pairs if p not in open_pairs]) > lacking:
+                break
+            open_pairs -= {p for p in open_pairs if part in (*p, " ".join(p))}
+            if part not in chosen:
+                chosen.append(part)
+    return chosen
 
 
 def found_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, likeness: float = LIKENESS) -> DataFrame:
@@ -71,13 +85,13 @@ def found_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     least = F.ceil(F.col("template_size") * (likeness / (2 - likeness)) - 1e-9).cast("int")
     most = F.floor(F.col("template_size") * ((2 - likeness) / likeness) + 1e-9).cast("int")
     sizes = known.select("license", "template_bigrams", "template_size", F.explode(F.sequence(least, most)).alias("size"))
-    needed = sorted(set().union(*(necessary_words(text, likeness) for _, text in templates)))
-    any_needed = rf"(?<![^\x00-\x2F\x3A-\x60\x7B-\x7F])(?:{'|'.join(needed) or '(?!)'})(?![^\x00-\x2F\x3A-\x60\x7B-\x7F])"
-
-    texts = docs.select(F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string")).alias("text"))
-    texts = texts.where(F.col("text").rlike(any_needed)).select("doc_id", _normal(F.col("text")).alias("text"))
+    needed = necessary_parts([text for _, text in templates], likeness)
+    texts = held(docs.select(F.col("doc_id").cast("long"), F.col("text").alias("raw")), text=_normal(F.col("raw").cast("string")))
+    flat = held(texts, flat=F.concat(F.lit(" "), F.replace("text", F.lit("\n"), F.lit(" ")), F.lit(" ")))
+    may_match = reduce(Column.__or__, [F.col("flat").contains(f" {part} ") for part in needed], F.lit(False))
+    texts = flat.where(may_match).select("doc_id", "text")
     passages = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n[ \n]*\n"), F.array("text")))
-    cut = texts.select("doc_id", F.explode(passages).alias("passage")).where(F.col("passage").rlike(any_needed))
+    cut = texts.select("doc_id", F.explode(passages).alias("passage"))
     # A passage has one bigram fewer than words; only then are the bigrams made.
     trimmed = cut.select("doc_id", F.trim(F.regexp_replace("passage", r"[ \n]+", " ")).alias("passage"))
     sized = trimmed.distinct().withColumn("size", F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit(""))))

@@ -203,6 +203,17 @@ def quality_scores(docs: DataFrame, model: AdditiveModel, keep_from: float = KEE
     )
 
 
+def good_documents(docs: DataFrame, model: AdditiveModel, keep_from: float = KEEP_FROM) -> DataFrame:
+    """The rows of `docs`, with all their columns, that score at least `keep_from`."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, words in blocks(batch, "text"):
+                yield rows.filter(pa.array(model.scores(text_features(words)) >= keep_from))
+
+    return docs.mapInArrow(work, docs.schema)
+
+
 def quality_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality scores of the documents table, learned from the labels table."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")

@@ -17,6 +17,7 @@ from math import exp, log
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.columns import held
 from ordermart.llm.storage import stored
 
 MIN_WORDS = 50
@@ -26,24 +27,19 @@ KEEP_FROM = 0.5
 _GAP = r"[\x20\x09-\x0D]+"
 
 
-def _held(df: DataFrame, **columns: Column) -> DataFrame:
-    """Adds columns that the lambdas after it look up; a plain select might compute an array again for each element."""
-    return df.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
-
-
 def text_counts(docs: DataFrame) -> DataFrame:
     """Per row of `docs` (doc_id, text): n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, n_capitals, n_letters, n_lines.
 
     Words are what white space (0x20, 0x09 to 0x0D) separates. Null texts count as empty.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    split = _held(
+    split = held(
         texts,
         words=F.filter(F.split("text", _GAP), lambda w: w != ""),
         lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
     )
     triples = F.greatest(F.size("words") - 2, F.lit(0))
-    hashed = _held(
+    hashed = held(
         split,
         windows=F.transform(
             F.arrays_zip(*[F.slice("words", k, triples) for k in (1, 2, 3)]), lambda three: F.xxhash64(three)
@@ -52,7 +48,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         bits=F.ceil(F.log2(F.size("words") + F.lit(2))).cast("int"),
     )
     # Windows in the order of their hashes; the lowest bits make room for the position.
-    ordered = _held(
+    ordered = held(
         hashed.withColumn("n_words", F.size("words").cast("long")).drop("words"),
         ordered=F.sort_array(
             F.transform(

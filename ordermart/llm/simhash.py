@@ -222,6 +222,12 @@ def simhash_groups(docs: DataFrame, words_per_shingle: int = 3, distance: int =
     )
 
 
+def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, distance: int = 3) -> DataFrame:
+    """The rows of `docs` whose doc_id is the smallest of its group; rows with a null doc_id stay."""
+    groups = simhash_groups(docs, words_per_shingle, distance)
+    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table: three-word shingles, three differing bits at most."""
     return simhash_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"), words_per_shingle=3, distance=3)
