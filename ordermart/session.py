@@ -8,7 +8,6 @@ checkpoint folder for the lineage cuts that dense numbering needs.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,7 +29,7 @@ def recommended_conf() -> dict[str, str]:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; fails when none is configured.
+    """The cluster's shared checkpoint folder, or one in the warehouse when none is configured.
 
     Jobs cut lineage with reliable `checkpoint()` only, so a lost executor never
     forces a recount that could renumber keys.
@@ -41,14 +40,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if conf:
             spark.sparkContext.setCheckpointDir(conf)
             found = spark.sparkContext.getCheckpointDir()
-    if not found and spark.sparkContext.master.startswith("local"):
-        # In local mode the machine's own disk is the shared folder.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ordermart-checkpoints-"))
-        found = spark.sparkContext.getCheckpointDir()
     if not found:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir to a shared folder (HDFS, S3, ...)"
-        )
+        # The warehouse is shared by all executors too, whatever the master.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_checkpoints")
+        found = spark.sparkContext.getCheckpointDir()
     return found
 
 
