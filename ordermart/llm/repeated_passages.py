@@ -86,6 +86,17 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield batch.filter(pa.array(rows))
 
 
+def _in_text(text: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Hashes of (text, value) pairs."""
+    return mix(values ^ mix(text.astype(np.uint64) + np.uint64(1)))
+
+
+def _content(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each passage's words; passages lie end to end in `codes`, and none is empty."""
+    places = _ranges(np.zeros(len(sizes), dtype=np.int64), sizes).astype(np.uint64)
+    return np.add.reduceat(mix(codes + (places << np.uint64(32))), np.cumsum(sizes) - sizes)
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each range, end to end."""
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
@@ -124,14 +135,13 @@ def _search_shards(window: int):
     """Passages sorted by (anchor, doc) to the windows (doc, start, count) that an earlier document has."""
 
     def search(batch: pa.RecordBatch) -> pa.RecordBatch:
-        doc, start = batch.column("doc").to_numpy(), batch.column("start").to_numpy().astype(np.int64)
+        doc = batch.column("doc").to_numpy()
         binary = batch.column("codes")
         offsets = np.frombuffer(binary.buffers()[1], dtype=np.int32)[binary.offset : binary.offset + len(binary) + 1].astype(np.int64) // 4
         codes = np.frombuffer(binary.buffers()[2], dtype="<u4")
         sizes = np.diff(offsets)
         # Equal passages are indexed once; the first of them has the smallest document.
-        places = _ranges(np.zeros(len(sizes), dtype=np.int64), sizes).astype(np.uint64)
-        sums = np.add.reduceat(mix(codes[offsets[0] : offsets[-1]] + (places << np.uint64(32))), offsets[:-1] - offsets[0])
+        sums = _content(codes[offsets[0] : offsets[-1]], sizes)
         order = np.lexsort((doc, sums))
         new = np.append(True, sums[order][1:] != sums[order][:-1])
         distinct = order[new]
@@ -141,9 +151,13 @@ def _search_shards(window: int):
 
         windows = sizes - window + 1
         begins = np.concatenate([[0], np.cumsum(windows[distinct])[:-1]])
+        # From here on a row for each place of a passage, then for each of its windows.
+        starts = batch.column("starts").flatten().to_numpy().astype(np.int64)
+        at = np.repeat(np.arange(len(doc)), batch.column("starts").value_lengths().to_numpy())
+        doc, windows = doc[at], windows[at]
         owner = np.repeat(np.arange(len(doc)), windows)
-        earlier = first[_ranges(begins[passage], windows)] < doc[owner]
-        place = start[owner] + _ranges(np.zeros(len(doc), dtype=np.int64), windows)
+        earlier = first[_ranges(begins[passage[at]], windows)] < doc[owner]
+        place = starts[owner] + _ranges(np.zeros(len(doc), dtype=np.int64), windows)
         place, owner = place[earlier], owner[earlier]
         heads = np.flatnonzero(np.append(True, (np.diff(place) != 1) | (np.diff(owner) != 0))) if len(place) else place
         counts = np.diff(np.append(heads, len(place)))
@@ -178,36 +192,48 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int =
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, words in blocks(batch, "text"):
-                text, start, count, hashes = _anchors(words, window, anchor)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(hashes.view(np.int64)),
-                        rows.column("doc").take(pa.array(text)),
-                        pa.array(start.astype(np.int32)),
-                        pa.array(count.astype(np.int32)),
-                    ],
-                    ["anchor", "doc", "start", "count"],
-                )
+                text, _, _, hashes = _anchors(words, window, anchor)
+                once = np.unique(_in_text(text, hashes), return_index=True)[1]
+                anchors = pa.array(hashes[once].view(np.int64))
+                yield pa.RecordBatch.from_arrays([anchors, rows.column("doc").take(pa.array(text[once]))], ["anchor", "doc"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, words in blocks(batch, "text"):
-                spots = rows.column("spots").flatten()
-                text = np.repeat(np.arange(rows.num_rows), rows.column("spots").value_lengths().to_numpy())
-                start, count = (spots.field(name).to_numpy().astype(np.int64) for name in ("start", "count"))
-                sizes = count + window - 1
+                text, start, count, hashes = _anchors(words, window, anchor)
+                shared = rows.column("shared")
+                holders = np.repeat(np.arange(rows.num_rows), shared.value_lengths().to_numpy())
+                wanted = _in_text(holders, shared.flatten().to_numpy().view(np.uint64))
+                met = np.isin(_in_text(text, hashes), wanted)
+                text, start, sizes, hashes = text[met], start[met], count[met] + window - 1, hashes[met]
+                if not len(text):
+                    continue
                 codes = (words.hashes() >> np.uint64(32)).astype("<u4")[_ranges(words.firsts[text] + start, sizes)]
-                ends = np.concatenate([[0], np.cumsum(sizes * 4)]).astype(np.int32)
-                packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(codes)])
-                columns = [spots.field("anchor"), rows.column("doc").take(pa.array(text)), spots.field("start"), packed]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "start", "codes"])
+                # A passage that comes again in its text is sent once, with all its places.
+                same = _in_text(text, _content(codes, sizes))
+                order = np.argsort(same, kind="stable")
+                heads = np.flatnonzero(np.append(True, same[order][1:] != same[order][:-1]))
+                places = pa.ListArray.from_arrays(np.append(heads, len(order)).astype(np.int32), start[order].astype(np.int32))
+                sent = order[heads]
+                begins = np.cumsum(sizes) - sizes
+                packed = pa.Array.from_buffers(
+                    pa.binary(),
+                    len(sent),
+                    [
+                        None,
+                        pa.py_buffer(np.append(0, np.cumsum(sizes[sent] * 4)).astype(np.int32)),
+                        pa.py_buffer(codes[_ranges(begins[sent], sizes[sent])]),
+                    ],
+                )
+                columns = [pa.array(hashes[sent].view(np.int64)), rows.column("doc").take(pa.array(text[sent])), places, packed]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "starts", "codes"])
 
-    anchors = docs.mapInArrow(find, "anchor long, doc long, start int, count int")
+    anchors = docs.mapInArrow(find, "anchor long, doc long")
     shared = (
         anchors.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(_shared_only, anchors.schema)
     )
-    spots = shared.groupBy("doc").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("spots"))
-    passages = docs.join(spots, "doc").mapInArrow(cut, "anchor long, doc long, start int, codes binary")
+    held = shared.groupBy("doc").agg(F.collect_list("anchor").alias("shared"))
+    passages = docs.join(held, "doc").mapInArrow(cut, "anchor long, doc long, starts array<int>, codes binary")
     return (
         passages.repartition("anchor")
         .sortWithinPartitions("anchor", "doc")
