@@ -16,6 +16,7 @@ recommended SQL settings.
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from pyspark.sql import SparkSession
@@ -48,8 +49,7 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--database", default=None)
         if name == "export-jdbc":
             s.add_argument("--url", required=True)
-            s.add_argument("--user", default=None)
-            s.add_argument("--password", default=None)
+            s.add_argument("--user", default=None, help="the password is read from JDBC_PASSWORD")
             s.add_argument("--driver", default=None, help="JDBC driver class")
             s.add_argument("--batch-size", type=int, default=5000)
         if name == "report":
@@ -67,7 +67,8 @@ def main(argv: list[str] | None = None) -> int:
         pipeline.export_processed_csv(b, args.out).show(50, truncate=False)
     elif args.command == "month-layout":
         counts = pipeline.publish_month_layout(b, args.out)
-        counts.orderBy("table_name", "purchase_year_month").show(500, truncate=False)
+        for row in counts.orderBy("table_name", "purchase_year_month").toLocalIterator():
+            print(*row, sep="\t")
     elif args.command == "publish":
         try:
             pipeline.publish_warehouse(b, args.location, args.database).show(50, truncate=False)
@@ -75,7 +76,7 @@ def main(argv: list[str] | None = None) -> int:
             print(blocked, file=sys.stderr)
             return 1
     elif args.command == "export-jdbc":
-        props = {k: v for k, v in {"user": args.user, "password": args.password, "driver": args.driver}.items() if v}
+        props = {k: v for k, v in {"user": args.user, "password": os.environ.get("JDBC_PASSWORD"), "driver": args.driver}.items() if v}
         tables = dict(pipeline.processed_tables(b, with_review_row_id=True))
         written = export_jdbc([(n, tables[n]) for n in PUBLISHED_TABLES], args.url, props, args.batch_size)
         for name, rows in written:
@@ -85,12 +86,18 @@ def main(argv: list[str] | None = None) -> int:
         reports.report_top_sellers(b, args.month).show(truncate=False)
         reports.report_top_products(b, args.month).show(truncate=False)
     elif args.command == "check":
-        keys = quality.check_primary_keys(b)
-        refs = quality.check_foreign_keys(b)
-        types = quality.check_column_types(b)
-        for title, df in (("keys", keys), ("references", refs), ("types", types)):
-            print(f"== {title}")
+        checks = {
+            "keys": quality.check_primary_keys(b),
+            "references": quality.check_foreign_keys(b),
+            "types": quality.check_column_types(b),
+        }
+        found = {}
+        for title, df in checks.items():
+            found[title] = df.count()
+            print(f"== {title}: {found[title]}" + (", the first 50:" if found[title] > 50 else ""))
             df.show(50, truncate=False)
+        # Text that doesn't parse becomes null; only keys and references stand in the way of publishing.
+        return int(found["keys"] + found["references"] > 0)
     return 0
 
 

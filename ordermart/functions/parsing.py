@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A number in plain decimal-point or exponent form, e.g. 12, -3.5, .5, 7e1.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_PATTERN = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # The one timestamp layout the exports use: YYYY-MM-DD HH:MM:SS, no zone.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIMESTAMP_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,18 +21,19 @@ def _col(c: Column | str) -> Column:
 
 def strip_spaces(c: Column | str) -> Column:
     """Removes surrounding white space of any kind (not only blanks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"\A\s+|\s+\z", "")
 
 
 def parse_number(c: Column | str) -> Column:
     """Text to double; null unless the trimmed text is a decimal or exponent number.
 
     The pattern check comes first so that forms Spark's cast would accept but the
-    exports never mean ('1d', 'Infinity', 'NaN') become null, and so that the cast
-    itself can never raise under ANSI mode.
+    exports never mean ('1d', 'Infinity', 'NaN') become null. So do numbers beyond
+    the range of a double, such as '1e400'; one of them would make a sum infinite.
     """
     text = strip_spaces(c)
-    return F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def parse_whole_number(c: Column | str) -> Column:

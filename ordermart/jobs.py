@@ -188,6 +188,18 @@ def orders_by_weekday_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # -- checks before publishing ----------------------------------------------
+def review_response_days(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.review_response_days(_build(spark, raw_dir))
+
+
+def seller_concentration(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.seller_concentration(_build(spark, raw_dir))
+
+
+def review_words(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return analytics.review_words(_build(spark, raw_dir))
+
+
 def delivery_routes(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.delivery_routes(_build(spark, raw_dir))
 

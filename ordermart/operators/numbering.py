@@ -48,8 +48,9 @@ def partitions_for(df: DataFrame) -> int:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         size = None
-    # Inputs without statistics report Long.MaxValue; fall back to the shuffle setting.
-    if size is None or size >= 2**62:
+    # Inputs without statistics report Long.MaxValue, and what is selected from them
+    # a fraction of it; no real table of keys is over a pebibyte.
+    if size is None or size >= 2**50:
         return shuffle_partitions(spark)
     return int(min(max(1, -(-size // target)), MAX_PARTITIONS))
 

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions.calendar import day_name, year_month
+from ordermart.functions.calendar import day_name, whole_days_between, year_month
 from ordermart.functions.measures import guarded_percent, round_cents, sum_or_zero
 from ordermart.functions.parsing import parse_whole_number
+from ordermart.operators.numbering import number_rows
 from ordermart.plans import marts
 from ordermart.plans.build import Build
 from ordermart.plans.clean import CLEAN_TABLES_SQL, sql_whole_number
@@ -248,6 +249,72 @@ def orders_by_weekday_hour(b: Build) -> DataFrame:
     )
 
 
+def review_response_days(b: Build) -> DataFrame:
+    """Per purchase month, reviews answered and the mean and median whole days until the answer.
+
+    Repeated rows and orders that share a review count once per month. A review
+    without a creation time counts as answered, but has no response time.
+    """
+    months = b.orders().select("original_order_id", year_month(F.col("order_purchase_timestamp")).alias("purchase_year_month"))
+    reviews = (
+        b.reviews()
+        .where(F.col("review_answer_timestamp").isNotNull())
+        .join(months.where(F.col("purchase_year_month").isNotNull()), "original_order_id")
+        .select("purchase_year_month", "original_review_id", "review_creation_date", "review_answer_timestamp")
+        .distinct()
+    )
+    days = whole_days_between(F.col("review_creation_date"), F.col("review_answer_timestamp"))
+    return reviews.groupBy("purchase_year_month").agg(
+        F.count(F.lit(1)).alias("reviews_answered"),
+        round_cents(F.avg(days)).alias("avg_response_days"),
+        F.median(days).cast("double").alias("median_response_days"),
+    )
+
+
+def seller_concentration(b: Build) -> DataFrame:
+    """Per purchase month, the share of line revenue that the top 1% and top 10% of sellers hold.
+
+    Sellers are placed by a distributed numbering, so a month with very many of
+    them is not sorted in one task.
+    """
+    mart = marts.top_sellers_monthly(b).select("purchase_year_month", "revenue", (-F.col("revenue")).alias("__order"))
+    placed = number_rows(mart, ["__order"], out="place", group="purchase_year_month")
+    sizes = placed.groupBy("purchase_year_month").agg(F.count(F.lit(1)).alias("sellers"))
+    top = lambda part: F.sum(F.when(F.col("place") <= F.ceil(F.col("sellers") / part), F.col("revenue")).otherwise(0.0))
+    sums = (
+        placed.join(F.broadcast(sizes), "purchase_year_month")  # a row per month
+        .groupBy("purchase_year_month", "sellers")
+        .agg(F.sum("revenue").alias("revenue"), top(100).alias("top_1"), top(10).alias("top_10"))
+    )
+    return sums.select(
+        "purchase_year_month",
+        "sellers",
+        round_cents(F.col("revenue")).alias("revenue"),
+        round_cents(guarded_percent(F.col("top_1"), F.col("revenue"))).alias("top_1_pct_share"),
+        round_cents(guarded_percent(F.col("top_10"), F.col("revenue"))).alias("top_10_pct_share"),
+    )
+
+
+def review_words(b: Build) -> DataFrame:
+    """Every word of the review comments, with the number and the scores of the reviews that hold it.
+
+    Words are runs of letters, in lower case; accents count. Repeated rows and
+    orders that share a review count once.
+    """
+    reviews = (
+        b.reviews()
+        .where(F.col("review_comment_message").isNotNull())
+        .select("original_review_id", "review_score", "review_comment_message")
+        .distinct()
+    )
+    letters = F.regexp_extract_all("review_comment_message", F.lit(r"(\p{L}+)"))
+    words = reviews.select("review_score", F.explode(F.array_distinct(F.transform(letters, F.lower))).alias("word"))
+    low = F.when(F.col("review_score").isNotNull(), F.when(F.col("review_score") <= 2, 100.0).otherwise(0.0))
+    return words.groupBy("word").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("review_score").alias("avg_score"), F.avg(low).alias("low_score_pct")
+    )
+
+
 def delivery_routes(b: Build) -> DataFrame:
     """Delivery performance per route: seller state to customer state.
 

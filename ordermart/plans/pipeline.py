@@ -28,10 +28,10 @@ from ordermart.sources.tables import register_table, row_count, write_parquet_ta
 class PublishBlocked(RuntimeError):
     """Key or reference checks found violations, so nothing was published."""
 
-    def __init__(self, violations: list):
-        self.violations = violations
-        shown = "; ".join(str(v) for v in violations[:5])
-        super().__init__(f"{len(violations)} key or reference violations, e.g. {shown}")
+    def __init__(self, count: int, examples: list):
+        self.count, self.examples = count, examples
+        shown = "; ".join(str(v) for v in examples[:5])
+        super().__init__(f"{count} key or reference violations, e.g. {shown}")
 
 
 def processed_table_plans(b: Build, with_review_row_id: bool = False) -> list[tuple[str, object]]:
@@ -221,10 +221,10 @@ def publish_warehouse(b: Build, location: str, database: str | None = None) -> D
     left in place. Returns table_name, rows_loaded.
     """
     b.prepare_lookups()
-    violations = [("primary key",) + tuple(r) for r in quality.check_primary_keys(b).limit(100).collect()]
-    violations += [("reference",) + tuple(r) for r in quality.check_foreign_keys(b).limit(100).collect()]
-    if violations:
-        raise PublishBlocked(violations)
+    checks = [("primary key", quality.check_primary_keys(b)), ("reference", quality.check_foreign_keys(b))]
+    counts = [found.count() for _, found in checks]
+    if any(counts):
+        raise PublishBlocked(sum(counts), [(kind, *r) for kind, found in checks for r in found.take(5)])
     spark = b.spark
     version = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
     plans = dict(processed_table_plans(b, with_review_row_id=True))

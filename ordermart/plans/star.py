@@ -68,7 +68,8 @@ def dim_geolocation(b: Build) -> DataFrame:
     """Mean coordinates per exact (zip, city, state); rows missing any of the three drop out.
 
     Means are summed as exact decimals so the result does not depend on the
-    order in which partial sums meet; every repeated point counts.
+    order in which partial sums meet; every repeated point counts. A group with
+    a value too large for that gets the mean in double precision.
     """
     g = b.raw["raw_geolocation"].select(
         parse_whole_number("geolocation_zip_code_prefix").alias("zip_code_prefix"),
@@ -77,11 +78,15 @@ def dim_geolocation(b: Build) -> DataFrame:
         parse_number("geolocation_lat").alias("lat"),
         parse_number("geolocation_lng").alias("lng"),
     ).where(F.col("zip_code_prefix").isNotNull() & F.col("city").isNotNull() & F.col("state").isNotNull())
-    exact = "decimal(38,17)"
-    return g.groupBy("zip_code_prefix", "city", "state").agg(
-        F.avg(F.col("lat").cast(exact)).cast("double").alias("avg_lat"),
-        F.avg(F.col("lng").cast(exact)).cast("double").alias("avg_lng"),
-    )
+
+    def mean(name: str):
+        value = F.col(name)
+        # Far beyond any coordinate; sums of smaller values can't leave the decimal's range.
+        exact = F.when(F.abs(value) < 1e6, value).try_cast("decimal(38,17)")
+        fits = F.count(exact) == F.count(value)
+        return F.when(fits, F.avg(exact).cast("double")).otherwise(F.avg(value)).alias(f"avg_{name}")
+
+    return g.groupBy("zip_code_prefix", "city", "state").agg(mean("lat"), mean("lng"))
 
 
 # Raw timestamp columns that span the calendar: (table, column).
@@ -235,12 +240,13 @@ def fact_reviews_unnumbered(b: Build) -> DataFrame:
 REVIEW_ROW_ORDER = [
     "original_review_id",
     "original_order_id",
-    "review_score",
-    "review_creation_date",
-    "review_answer_timestamp",
-    "review_comment_title",
-    "review_comment_message",
+    "__rest",  # a hash, so that no free text takes part in the sort
 ]
+_REVIEW_REST = ["review_score", "review_creation_date", "review_answer_timestamp", "review_comment_title", "review_comment_message"]
+
+
+def _number_reviews(reviews: DataFrame) -> DataFrame:
+    return number_rows(reviews.withColumn("__rest", F.xxhash64(F.struct(*_REVIEW_REST))), REVIEW_ROW_ORDER, out="review_row_id").drop("__rest")
 
 
 def numbered_reviews(b: Build) -> DataFrame:
@@ -249,12 +255,12 @@ def numbered_reviews(b: Build) -> DataFrame:
     Repeated rows are identical, so which of them gets which number does not
     matter; the numbering is distributed (`number_rows`) and checkpointed.
     """
-    return b._keep("numbered_reviews", lambda: number_rows(b.reviews(), REVIEW_ROW_ORDER, out="review_row_id"))
+    return b._keep("numbered_reviews", lambda: _number_reviews(b.reviews()))
 
 
 def with_review_row_id(reviews: DataFrame) -> DataFrame:
     """Numbers any review-fact rows 1..N in the same order as `numbered_reviews`."""
-    return number_rows(reviews, REVIEW_ROW_ORDER, out="review_row_id").select("review_row_id", *REVIEW_COLUMNS)
+    return _number_reviews(reviews).select("review_row_id", *REVIEW_COLUMNS)
 
 
 def fact_reviews(b: Build) -> DataFrame:

@@ -210,24 +210,3 @@ PUBLISHED_TABLES = [
     "top_sellers_monthly",
     "top_products_monthly",
 ]
-
-# Primary keys that publishing enforces: (table, key column).
-PRIMARY_KEYS = [
-    ("dim_customer", "customer_display_id"),
-    ("dim_product", "product_display_id"),
-    ("dim_seller", "seller_display_id"),
-    ("dim_date", "date"),
-    ("fact_orders", "order_display_id"),
-    ("fact_reviews", "review_row_id"),
-    ("monthly_kpis", "purchase_year_month"),
-]
-
-# References that publishing enforces: (child, column, parent, parent column).
-FOREIGN_KEYS = [
-    ("fact_orders", "customer_display_id", "dim_customer", "customer_display_id"),
-    ("fact_order_items", "order_display_id", "fact_orders", "order_display_id"),
-    ("fact_order_items", "product_display_id", "dim_product", "product_display_id"),
-    ("fact_order_items", "seller_display_id", "dim_seller", "seller_display_id"),
-    ("fact_payments", "order_display_id", "fact_orders", "order_display_id"),
-    ("fact_reviews", "order_display_id", "fact_orders", "order_display_id"),
-]

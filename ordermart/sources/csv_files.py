@@ -9,10 +9,16 @@ both survive a round trip.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.sources.raw import MissingRawTable, as_text_table
 from ordermart.schemas import RAW_CSV_KEYWORDS
 
+# Whole fields that mean "missing" in a CSV export.
+MISSING_VALUES = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+    "NaN", "None", "n/a", "nan", "null",
+]
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Read-side null marker that never occurs in data, so only empty unquoted
 # fields are null and a quoted empty text stays an empty text.
@@ -50,6 +56,8 @@ def find_raw_csv(spark: SparkSession, folder: str, keyword: str) -> str:
 def read_raw_csv(spark: SparkSession, folder: str, name: str, multi_line: bool = True) -> DataFrame:
     """One raw export from CSV, every column as text, selected by header name.
 
+    Fields that are one of MISSING_VALUES, quoted or not, are null.
+
     `multi_line` keeps quoted line breaks inside one record (review comments);
     a multi-line file is read by one task, so turn it off for exports
     without free text, or convert to Parquet early.
@@ -58,7 +66,8 @@ def read_raw_csv(spark: SparkSession, folder: str, name: str, multi_line: bool =
     df = spark.read.options(**_csv_options(multi_line)).option("nullValue", _NO_NULL_TOKEN).csv(path)
     # Columns are matched by header name, not position.
     renamed = df.toDF(*[c.strip().lstrip("﻿") for c in df.columns])
-    return as_text_table(renamed, name)
+    table = as_text_table(renamed, name)
+    return table.select(*[F.when(~F.col(c).isin(MISSING_VALUES), F.col(c)).alias(c) for c in table.columns])
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:

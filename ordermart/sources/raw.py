@@ -53,7 +53,7 @@ class RawTables(Mapping):
         """Parquet tables `folder/<raw table>.parquet` (a file or a folder of parts).
 
         Exports are text, so by default their columns are read under a declared
-        text schema, which spares a footer read per table; `infer_schema=True`
+        text schema, after checking that the files have them; `infer_schema=True`
         reads the files' own types and casts them to text instead.
         """
         folder = folder.rstrip("/")
@@ -65,6 +65,10 @@ class RawTables(Mapping):
                     raise MissingRawTable(f"raw table {name} not found at {path}")
                 if infer_schema:
                     return as_text_table(spark.read.parquet(path), name)
+                # Under a declared schema an absent column would read as nulls.
+                absent = [c for c in RAW_COLUMNS[name] if c not in spark.read.parquet(path).columns]
+                if absent:
+                    raise MissingRawTable(f"{name} lacks columns {absent}")
                 ddl = ", ".join(f"`{c}` string" for c in RAW_COLUMNS[name])
                 return spark.read.schema(ddl).parquet(path)
 

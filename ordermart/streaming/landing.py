@@ -26,7 +26,8 @@ def raw_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigg
     when that folder exists, else the single file `folder/table.parquet`.
     """
     folder = folder.rstrip("/")
-    reader = spark.readStream.schema(raw_text_ddl(table))
+    # By default Spark skips files over a week older than the newest one, such as backfills that keep their file times.
+    reader = spark.readStream.schema(raw_text_ddl(table)).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for candidate in (f"{folder}/{table}", f"{folder}/{table}.parquet"):

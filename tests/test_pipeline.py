@@ -154,7 +154,7 @@ def test_publish_blocked_by_violations_keeps_previous(spark, scratch_dir):
     bad = Build(spark, RawTables.from_frames(spark, _frames(spark, dirty)))
     with pytest.raises(pipeline.PublishBlocked) as err:
         pipeline.publish_warehouse(bad, loc)
-    kinds = {v[0] for v in err.value.violations}
+    kinds = {v[0] for v in err.value.examples}
     assert kinds == {"primary key", "reference"}
     assert spark.table("fact_orders").count() == before
 
