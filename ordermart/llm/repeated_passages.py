@@ -304,9 +304,9 @@ def cut_documents(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         return pd.Series([_without(text, gone) for text, gone in zip(texts, removed)], dtype=object)
 
     keys = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    removed = _removed_words(_keyed(docs), window)
-    joined = docs.join(removed, keys == removed["doc"], "left")
-    text = F.when(removed["removed"].isNull(), docs["text"]).otherwise(cut(docs["text"], removed["removed"]))
+    removed = _removed_words(_keyed(docs), window).toDF("__passage_doc", "__passage_words")
+    joined = docs.join(removed, keys == F.col("__passage_doc"), "left")
+    text = F.when(F.col("__passage_words").isNull(), F.col("text")).otherwise(cut("text", "__passage_words"))
     changed = joined.withColumn("text", text).select(docs.columns)
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
 
