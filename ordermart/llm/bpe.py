@@ -33,7 +33,7 @@ from ordermart.llm.pieces import cut_text, text_blocks
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Pieces and words that a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -72,6 +72,10 @@ class BytePairCoder:
         self.splitter = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.decimal = {i: f"{i}," for i in self.tokens}
         self.edges: tuple[dict, dict] = ({}, {})
+        self.forget()
+
+    def forget(self) -> None:
+        """Drops what was learned from texts."""
         self.neighbours: dict[int, bool] = {}  # by left << 32 | right
         self.words: dict[str, tuple[str, bytes]] = {}
         self.pieces: dict[str, tuple[str, bytes]] = {}
@@ -131,7 +135,7 @@ class BytePairCoder:
     def learn(self, pieces: set[str]) -> None:
         """Encodes the pieces that aren't known yet, all of their words in one trie."""
         if len(self.pieces) > REMEMBERED or len(self.neighbours) > 2 * REMEMBERED:
-            self.pieces, self.words, self.neighbours = {}, {}, {}
+            self.forget()
         new = [p for p in pieces if p not in self.pieces]
         # Most pieces are one word: a space and letters.
         cut = [[p] if p[:1] == " " and p[1:].isalpha() else self.pattern.findall(p) for p in new]
@@ -177,7 +181,7 @@ _coders: dict[str, BytePairCoder] = {}
 
 
 def _coder(vocabulary: str) -> BytePairCoder:
-    """The worker's coder; it stays for later tasks, with the words it knows."""
+    """The worker's coder; it stays for later tasks."""
     key = hashlib.sha256(vocabulary.encode()).hexdigest()
     if key not in _coders:
         _coders.clear()
@@ -208,6 +212,7 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, keep_ids: bool = False)
                     rows.append([ids.count(","), *sums, *listed])
                 columns = [pa.array(c, type=t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first), *columns], names)
+        coder.forget()  # the worker's next task may be another job's and need the memory
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
     types = [pa.int64(), pa.string(), pa.string()]
