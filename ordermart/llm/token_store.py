@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 500
 SAMPLE_TEXT_CHARS = 20_000
 BLOCK_IDS = 1 << 20
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 BLOCKS = "part int, first_doc long, last_doc long, before long, doc_ids array<long>, n_tokens array<int>, offsets array<long>, dictionary_hash long, payload binary"
 
@@ -59,9 +60,12 @@ class PieceEncoder:
 
     def learn(self, pieces: set[str]) -> None:
         new = sorted(p for p in pieces if p not in self.known)
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        found = []
+        for first in range(0, len(new), 4096):  # the library's results are much larger than the IDs in them
+            batch = self.tokenizer.encode_batch_fast(new[first : first + 4096], add_special_tokens=False)
+            found += [e.ids for e in batch]
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        flat = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(sizes.sum()))
+        flat = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum()))
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, flat])
