@@ -16,9 +16,9 @@ blocks whole, on any file system, also when executors are lost.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ordermart.llm.bpe import byte_letters
 from ordermart.llm.pieces import cut_text, text_blocks
 from ordermart.llm.storage import new_folder
 
@@ -37,52 +38,57 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 500
 SAMPLE_TEXT_CHARS = 20_000
 BLOCK_IDS = 1 << 20
-REMEMBERED = 200_000
+# Pieces that a Python worker remembers; beyond it, it starts afresh.
+REMEMBERED = 500_000
+# Latin letters, a mark, a line break and letters again: byte-level tokenizers always cut between these.
+_PLAIN_PIECE = re.compile("({0})([.,;:!?]?)(?:\n({0}))?".format("[A-Za-zÀ-ÖØ-öø-ɏ]+"))
 
 BLOCKS = "part int, first_doc long, last_doc long, before long, doc_ids array<long>, n_tokens array<int>, offsets array<long>, dictionary_hash long, payload binary"
 
 
-class PieceEncoder:
+class PieceEncoder(dict):
     """Encodes texts with the tokenizers library, each distinct piece between cuts once.
 
-    The IDs of all pieces lie in one array; a text's IDs are gathered from it.
+    Maps a piece that a space comes before to its serialized IDs.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.bounds = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
-
-    def learn(self, pieces: set[str]) -> None:
-        new = sorted(p for p in pieces if p not in self.known)
-        found = []
-        for first in range(0, len(new), 4096):  # the library's results are much larger than the IDs in them
-            batch = self.tokenizer.encode_batch_fast(new[first : first + 4096], add_special_tokens=False)
-            found += [e.ids for e in batch]
-        sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        flat = np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=int(sizes.sum()))
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, flat])
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        cut = [cut_text(t) for t in texts]
-        spaced = set().union(*(rest for _, rest in cut))
-        self.learn({first for first, _ in cut} | {f" {p}" for p in spaced})
-        at = {p: self.known[f" {p}"] for p in spaced}
-        for first, rest in cut:
-            pieces = np.fromiter(map(at.__getitem__, rest), dtype=np.int64, count=len(rest))
-            pieces = np.concatenate([[self.known[first]], pieces])
-            starts, sizes = self.bounds[pieces], self.bounds[pieces + 1] - self.bounds[pieces]
-            places = np.repeat(starts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
-            yield self.ids[places + np.arange(len(places))]
+        self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.serialized = [np.array(i, dtype=self.id_type).tobytes() for i in range(self.tokenizer.get_vocab_size())]
+        self.tokens_of = self.tokenizer.model.tokenize
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def encode_piece(self, piece: str) -> bytes:
+        return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, dtype=self.id_type).tobytes()
+
+    def encode_word(self, word: str) -> bytes:
+        """For what the tokenizer doesn't cut up any further: asks only its model, in the letters of the vocabulary."""
+        spelled = word.encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.serialized[token.id] for token in self.tokens_of(spelled)])
+
+    def __missing__(self, piece: str) -> bytes:
+        plain = _PLAIN_PIECE.fullmatch(piece)
+        if plain:
+            word, mark, after = plain.groups()
+            found = self.encode_word(f" {word}")
+            if mark:
+                found += self.encode_word(mark)
+            if after:
+                found += self.encode_word("\n") + self.encode_word(after)
+        else:
+            found = self.encode_piece(f" {piece}")
+        self[piece] = found
+        return found
+
+    def encode(self, text: str) -> bytes:
+        """The text's IDs, serialized."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        first, rest = cut_text(text)
+        return self.encode_piece(first) + b"".join(map(self.__getitem__, rest))
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
@@ -112,8 +118,9 @@ def write_token_store(docs: DataFrame, vocabulary_path: str, path: str, end_id:
     with open(vocabulary_path, encoding="utf-8") as file:
         content = file.read()
     encoder = PieceEncoder(content)
-    width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
-    samples = [np.append(ids, end_id).astype(f"<u{width}").tobytes() for ids in encoder.encode(_dictionary_samples(docs))]
+    end = encoder.serialized[end_id]
+    width = len(end)
+    samples = [encoder.encode(text) + end for text in _dictionary_samples(docs)]
     dictionary = train_dictionary(samples)
     digest = xxhash.xxh64_intdigest(dictionary) >> 1
     spark.createDataFrame([(digest, width, bytearray(dictionary))], "hash long, id_bytes int, content binary").coalesce(
@@ -135,10 +142,11 @@ def write_token_store(docs: DataFrame, vocabulary_path: str, path: str, end_id:
         for batch in batches:
             for first, last, texts in text_blocks(batch.column("text").to_pylist()):
                 doc_ids = batch.column("doc_id").slice(first, last - first).to_pylist()
-                for doc_id, found in zip(doc_ids, encoder.encode(texts)):
+                for doc_id, text in zip(doc_ids, texts):
+                    found = encoder.encode(text) + end
                     ids.append(doc_id)
-                    sizes.append(len(found) + 1)
-                    frames.append(packer.compress(np.append(found, end_id).astype(f"<u{width}").tobytes()))
+                    sizes.append(len(found) // width)
+                    frames.append(packer.compress(found))
                 if sum(sizes) >= BLOCK_IDS:
                     yield block()
                     before, ids, sizes, frames = before + sum(sizes), [], [], []
