@@ -10,7 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.plans import analytics, dashboards, marts, quality, reports, star
+from ordermart.plans import (
+    analytics,
+    baskets,
+    dashboards,
+    distances,
+    forecast,
+    marts,
+    person_history,
+    quality,
+    reports,
+    star,
+)
 from ordermart.plans.build import Build
 
 
@@ -188,6 +199,22 @@ def orders_by_weekday_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # -- checks before publishing ----------------------------------------------
+def products_bought_together(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_build(spark, raw_dir))
+
+
+def freight_by_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return distances.freight_by_distance(_build(spark, raw_dir))
+
+
+def dim_person_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return person_history.dim_person_history(_build(spark, raw_dir))
+
+
+def forecast_category_revenue(spark: SparkSession, raw_dir: str, end_month: str = "2021-05") -> DataFrame:
+    return forecast.forecast_category_revenue(_build(spark, raw_dir), end_month)
+
+
 def review_response_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.review_response_days(_build(spark, raw_dir))
 

@@ -209,33 +209,44 @@ def geolocation_spelling_variants(b: Build) -> DataFrame:
 
 
 def purchase_cohorts(b: Build) -> DataFrame:
-    """People grouped by the month of their first purchase, with repeat buyers."""
-    matches = (
+    """People grouped by the month of their first purchase, with repeat buyers.
+
+    An order counts once per cohort. Orders of one person are counted with that
+    person; only those whose customer records name several people are matched
+    to cohorts one by one.
+    """
+    key, person = "original_customer_id", "original_customer_unique_id"
+    records = b.customers().where(F.col(person).isNotNull()).select(key, person).distinct()
+    shared = records.groupBy(key).agg(F.count(F.lit(1)).alias("__people")).where(F.col("__people") > 1)
+    records = records.join(shared, key, "left").withColumn("__shared", F.col("__people").isNotNull())
+    person_orders = (
         b.orders()
         .where(F.col("order_purchase_timestamp").isNotNull())
-        .select("original_order_id", "original_customer_id", "order_purchase_timestamp")
-        .join(b.customers().select("original_customer_id", "original_customer_unique_id"), "original_customer_id")
-        .where(F.col("original_customer_unique_id").isNotNull())
+        .select("original_order_id", key, "order_purchase_timestamp")
+        .join(records, key)
     )
-    person_orders = matches.select(
-        "original_customer_unique_id", "original_order_id", "order_purchase_timestamp"
-    ).distinct()
-    people = person_orders.groupBy("original_customer_unique_id").agg(
+    people = person_orders.groupBy(person).agg(
         year_month(F.min("order_purchase_timestamp")).alias("cohort_month"),
         F.count(F.lit(1)).alias("__orders"),
+        F.count(F.when(~F.col("__shared"), F.lit(1))).alias("__own"),
     )
     sizes = people.groupBy("cohort_month").agg(
         F.count(F.lit(1)).alias("people"),
         F.count(F.when(F.col("__orders") >= 2, F.lit(1))).alias("repeat_people"),
+        F.sum("__own").alias("__own"),
     )
-    cohort_orders = (
-        person_orders.join(people.select("original_customer_unique_id", "cohort_month"), "original_customer_unique_id")
+    shared_orders = (
+        person_orders.where("__shared")
+        .join(people.where("__orders > __own").select(person, "cohort_month"), person)
         .select("cohort_month", "original_order_id")
         .distinct()
         .groupBy("cohort_month")
-        .agg(F.count(F.lit(1)).alias("orders"))
+        .agg(F.count(F.lit(1)).alias("__more"))
+    )
+    orders = F.col("__own") + F.coalesce(F.col("__more"), F.lit(0))
+    return sizes.join(shared_orders, "cohort_month", "left").select(
+        "cohort_month", "people", "repeat_people", orders.alias("orders")
     )
-    return sizes.join(cohort_orders, "cohort_month").select("cohort_month", "people", "repeat_people", "orders")
 
 
 def orders_by_weekday_hour(b: Build) -> DataFrame:

@@ -117,20 +117,11 @@ def report_management_pack(b: Build, month: str | None = None) -> DataFrame:
     last = trend_rows.orderBy(F.desc("purchase_year_month")).limit(6)
     # At most six rows remain, so an unpartitioned window is bounded here.
     trend = last.withColumn("rank", F.row_number().over(Window.orderBy("purchase_year_month")).cast("int"))
-    sections = []
-    for name, measure in [
-        ("revenue_trend", "revenue"),
-        ("orders_trend", "orders"),
-        ("late_pct_trend", "late_delivery_pct"),
-    ]:
-        sections.append(
-            trend.select(
-                F.lit(name).alias("section"),
-                F.col("rank"),
-                F.col("purchase_year_month").alias("label"),
-                F.col(measure).cast("double").alias("value"),
-            )
-        )
+    measures = {"revenue_trend": "revenue", "orders_trend": "orders", "late_pct_trend": "late_delivery_pct"}
+    points = [F.struct(F.lit(name).alias("section"), F.col(m).cast("double").alias("value")) for name, m in measures.items()]
+    # One row per measure, so that the KPIs are computed once for all three.
+    trend = trend.select("rank", "purchase_year_month", F.explode(F.array(*points)).alias("point"))
+    sections = [trend.select("point.section", "rank", F.col("purchase_year_month").alias("label"), "point.value")]
     sellers = top_sellers(marts.top_sellers_monthly(b), kpis, month, 10)
     sections.append(
         sellers.select(
