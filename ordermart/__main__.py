@@ -4,8 +4,8 @@
     python -m ordermart export-csv   --raw RAW --out OUT
     python -m ordermart month-layout --raw RAW --out OUT
     python -m ordermart publish      --raw RAW --location LOC [--database DB]
-    python -m ordermart export-jdbc  --raw RAW --url URL [--user U --password P] [--batch-size N]
-    python -m ordermart report       --raw RAW [--month YYYY-MM]
+    python -m ordermart export-jdbc  --raw RAW --url URL [--user U] [--batch-size N]
+    python -m ordermart report       --raw RAW | --built OUT  [--month YYYY-MM]
     python -m ordermart check        --raw RAW
 
 Run it with spark-submit on a cluster; it uses the session settings given
@@ -40,7 +40,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
     for name in ("build", "export-csv", "month-layout", "publish", "export-jdbc", "report", "check"):
         s = sub.add_parser(name)
-        s.add_argument("--raw", required=True, help="folder of the raw exports")
+        # A report can also come from the marts of a finished build.
+        source = s.add_mutually_exclusive_group(required=True) if name == "report" else s
+        source.add_argument("--raw", required=name != "report", help="folder of the raw exports")
         s.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="raw export format")
         if name in ("build", "export-csv", "month-layout"):
             s.add_argument("--out", required=True, help="output folder")
@@ -53,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
             s.add_argument("--driver", default=None, help="JDBC driver class")
             s.add_argument("--batch-size", type=int, default=5000)
         if name == "report":
+            source.add_argument("--built", help="output folder of a finished build")
             s.add_argument("--month", default=None, help="report month YYYY-MM; default the latest")
     return p
 
@@ -60,6 +63,10 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = _session()
+    if args.command == "report" and args.built:
+        for df in reports.stored_reports(spark, args.built, args.month).values():
+            df.show(truncate=False)
+        return 0
     b = Build.from_folder(spark, args.raw, args.format)
     if args.command == "build":
         pipeline.build_processed_tables(b, args.out).show(50, truncate=False)

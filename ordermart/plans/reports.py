@@ -7,7 +7,7 @@ lazily as a one-row DataFrame rather than collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.operators.topk import top_k, top_k_per_group
@@ -104,6 +104,19 @@ def top_products_every_month(b: Build, k: int = 10) -> DataFrame:
     )
 
 
+def stored_reports(spark: SparkSession, built_dir: str, month: str | None = None) -> dict[str, DataFrame]:
+    """KPI trend, top sellers and top products from the marts that a finished build wrote to `built_dir`."""
+    kpis, sellers, products = (
+        spark.read.parquet(f"{built_dir.rstrip('/')}/{name}")
+        for name in ("monthly_kpis", "top_sellers_monthly", "top_products_monthly")
+    )
+    return {
+        "kpi_trend": kpi_trend(kpis, month),
+        "top_sellers": top_sellers(sellers, kpis, month),
+        "top_products": top_products(products, kpis, month),
+    }
+
+
 def report_management_pack(b: Build, month: str | None = None) -> DataFrame:
     """Long-format data behind the report's five charts: (section, rank, label, value).
 

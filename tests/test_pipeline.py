@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart import jobs
-from ordermart.plans import pipeline
+from ordermart.plans import pipeline, reports
 from ordermart.plans.build import Build
 from ordermart.schemas import LOOKUP_TABLES, PUBLISHED_TABLES, TABLE_DDL
 from ordermart.sources.csv_files import read_csv_table
@@ -193,6 +193,11 @@ def test_command_line_report_and_build(spark, sf001, capsys):
     assert "2020-05" in printed and "SELL-" in printed and "PROD-" in printed
     out = tempfile.mkdtemp(prefix="cli-")
     assert main(["build", "--raw", sf001, "--out", out]) == 0
+    assert main(["report", "--built", out]) == 0
+    for name, df in reports.stored_reports(spark, out, "2020-05").items():
+        from_raw = getattr(reports, f"report_{name}")(Build.from_folder(spark, sf001), "2020-05")
+        assert df.collect() == from_raw.collect()
+        assert all("_monthly" in path or "monthly_kpis" in path for path in df.inputFiles())
     assert os.path.isdir(f"{out}/monthly_kpis")
 
 
