@@ -132,6 +132,8 @@ def _link_groups(distance: int, limit: int | None):
                 bit = variant[: edges[-1]]
                 ones = np.add.reduceat((value[: edges[-1]] >> bit.astype(np.uint64)) & np.uint64(1), starts)
                 needed = np.isin(variant[starts], first_bits) | (ones > 0) & (ones < sizes)
+                # The rest of an overfull group may be equal in a bit in which it differs from earlier rows.
+                needed[0] |= (variant[0], part[0]) == overfull
                 starts, sizes = starts[needed], sizes[needed]
             pairs = starts[sizes == 2]
             near = pairs[np.bitwise_count(value[pairs] ^ value[pairs + 1]) <= distance]

@@ -124,6 +124,22 @@ def test_overfull_signature_groups_lose_no_link(spark, monkeypatch):
     assert got == Counter({g: n for g, n in want.items() if len(g) > 1})
 
 
+def test_overfull_signature_groups_that_span_batches_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "GROUP_ROWS", 20)
+    rng = random.Random(4)
+    # Each value has one partner, which differs in bit 40 and in two of the lower 32 bits.
+    values = [rng.getrandbits(32) for _ in range(50)]
+    partners = [v ^ (1 << 40 | 0b11 << rng.randrange(31)) for v in values]
+    rows = spark.createDataFrame([(v,) for v in values[:25] + partners + values[25:]], "simhash long").coalesce(1)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        found = {frozenset(r) for r in simhash.near_links(rows, 3).select("a", "b").collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert found == {frozenset(pair) for pair in zip(values, partners)}
+
+
 def test_bpe_and_token_store_agree_with_the_library(spark, docs, empty, vocabulary, tmp_path):
     library = Tokenizer.from_file(vocabulary)
     ids = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in TEXTS}
