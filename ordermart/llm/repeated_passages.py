@@ -14,7 +14,13 @@ corpus per shard. So only passages that can match come together:
 3. The shard's passages are streamed through the index: a backward search for
    each window gives the rows, and so the first document, that have it.
 
-Words are compared by 32-bit codes, whole windows thus by 416 bits.
+An anchor with more passages than a shard holds, such as a phrase that a third
+of all documents have, would be too much for one task. Its windows are dealt
+out one by one: an aggregation finds the first document of each, and a join
+takes it back to the others.
+
+Words are compared by 32-bit codes, whole windows thus by 416 bits; windows that
+are dealt out one by one are compared by 128 bits.
 """
 
 from __future__ import annotations
@@ -29,6 +35,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.fm_index import FmIndex
+from ordermart.llm.storage import stored
 from ordermart.llm.words import Words, blocks, mix
 
 WINDOW_WORDS = 13
@@ -174,14 +181,14 @@ def _search_shards(window: int):
             waiting.append(batch)
             rows += batch.num_rows
             if rows >= SHARD_PASSAGES:
-                whole = pa.Table.from_batches(waiting).combine_chunks().to_batches()[0]
+                whole = pa.concat_batches(waiting)
                 anchor = whole.column("anchor").to_numpy()
                 cut = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may have more passages
                 if cut:
                     yield search(whole.slice(0, cut))
                 waiting, rows = [whole.slice(cut)], len(anchor) - cut
         if rows:
-            yield search(pa.Table.from_batches(waiting).combine_chunks().to_batches()[0])
+            yield search(pa.concat_batches(waiting))
 
     return work
 
@@ -193,18 +200,20 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int =
         for batch in batches:
             for rows, words in blocks(batch, "text"):
                 text, _, _, hashes = _anchors(words, window, anchor)
-                once = np.unique(_in_text(text, hashes), return_index=True)[1]
-                anchors = pa.array(hashes[once].view(np.int64))
-                yield pa.RecordBatch.from_arrays([anchors, rows.column("doc").take(pa.array(text[once]))], ["anchor", "doc"])
+                _, once, passages = np.unique(_in_text(text, hashes), return_index=True, return_counts=True)
+                columns = [pa.array(hashes[once].view(np.int64)), rows.column("doc").take(pa.array(text[once])), pa.array(passages)]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "passages"])
+
+    def wanted_anchors(rows: pa.RecordBatch, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        shared = rows.column("shared")
+        holders = np.repeat(np.arange(rows.num_rows), shared.value_lengths().to_numpy())
+        return np.isin(_in_text(text, hashes), _in_text(holders, shared.flatten().to_numpy().view(np.uint64)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, words in blocks(batch, "text"):
                 text, start, count, hashes = _anchors(words, window, anchor)
-                shared = rows.column("shared")
-                holders = np.repeat(np.arange(rows.num_rows), shared.value_lengths().to_numpy())
-                wanted = _in_text(holders, shared.flatten().to_numpy().view(np.uint64))
-                met = np.isin(_in_text(text, hashes), wanted)
+                met = wanted_anchors(rows, text, hashes)
                 text, start, sizes, hashes = text[met], start[met], count[met] + window - 1, hashes[met]
                 if not len(text):
                     continue
@@ -228,17 +237,42 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int =
                 columns = [pa.array(hashes[sent].view(np.int64)), rows.column("doc").take(pa.array(text[sent])), places, packed]
                 yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "starts", "codes"])
 
-    anchors = docs.mapInArrow(find, "anchor long, doc long")
-    shared = (
-        anchors.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(_shared_only, anchors.schema)
+    def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, words in blocks(batch, "text"):
+                text, start, count, hashes = _anchors(words, window, anchor)
+                met = wanted_anchors(rows, text, hashes)
+                text, start = np.repeat(text[met], count[met]), _ranges(start[met], count[met])
+                codes = words.hashes()
+                at, high = words.runs(codes, window)
+                low = words.runs(mix(codes + np.uint64(1)), window)[1]
+                place = np.searchsorted(at, words.firsts[text] + start)
+                columns = [pa.array(c[place].view(np.int64)) for c in (high, low)]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc").take(pa.array(text)), pa.array(start.astype(np.int32)), *columns], ["doc", "start", "high", "low"]
+                )
+
+    anchors = docs.mapInArrow(find, "anchor long, doc long, passages long")
+    shared = stored(
+        anchors.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(_shared_only, anchors.schema), "shared-anchors"
     )
-    held = shared.groupBy("doc").agg(F.collect_list("anchor").alias("shared"))
+    common = shared.groupBy("anchor").agg(F.sum("passages").alias("passages")).where(F.col("passages") > SHARD_PASSAGES).select("anchor")
+    dealt_by_window = not common.isEmpty()
+    rare = shared.join(F.broadcast(common), "anchor", "left_anti") if dealt_by_window else shared
+    held = rare.groupBy("doc").agg(F.collect_list("anchor").alias("shared"))
     passages = docs.join(held, "doc").mapInArrow(cut, "anchor long, doc long, starts array<int>, codes binary")
-    return (
+    found = (
         passages.repartition("anchor")
         .sortWithinPartitions("anchor", "doc")
         .mapInArrow(_search_shards(window), "doc long, start int, count int")
     )
+    if not dealt_by_window:
+        return found
+    held = shared.join(F.broadcast(common), "anchor").groupBy("doc").agg(F.collect_list("anchor").alias("shared"))
+    windows = docs.join(held, "doc").mapInArrow(cut_windows, "doc long, start int, high long, low long")
+    first = windows.groupBy("high", "low").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    again = windows.join(first, ["high", "low"]).where("doc > first")
+    return found.union(again.select("doc", "start", F.lit(1).alias("count")))
 
 
 def _removed_words(keyed: DataFrame, window: int) -> DataFrame:

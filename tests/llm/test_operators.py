@@ -184,6 +184,27 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.count_repeated_words(empty).count() == 0
 
 
+def test_passages_around_a_common_phrase_never_meet_in_one_task(spark, docs, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SHARD_PASSAGES", 20)
+    search_shards = repeated_passages._search_shards
+
+    def bounded(window):
+        search = search_shards(window)
+
+        def work(batches):
+            batches = list(batches)
+            assert max(Counter(a for b in batches for a in b.column("anchor").to_pylist()).values(), default=0) <= 20
+            yield from search(iter(batches))
+
+        return work
+
+    monkeypatch.setattr(repeated_passages, "_search_shards", bounded)
+    rows = [(i, f"{prose(i, 30)} a{i} {PASSAGE} z{i} {prose(1000 + i // 2, 20)}") for i in range(60)]
+    found = by_id(repeated_passages.count_repeated_words(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r["n_removed"] for i, r in found.items()} == {i: 40 * (i > 0) + 20 * (i % 2) for i in range(60)}
+    test_repeated_passages(docs, docs.limit(0))
+
+
 def test_contained_items(spark, docs, empty):
     near = PASSAGE.upper().replace(".", "!").split()
     items = [(1, PASSAGE), (2, " ".join(near[:-3])), (3, prose(77, 30)), (4, None), (5, "too few words"), (6, PASSAGE + prose(78, 60))]
