@@ -1,11 +1,12 @@
 """Licence texts and notices in documents, by the Dice coefficient over word bigrams.
 
-Lines, paragraphs and whole texts are compared with licence templates. Two
-passages can only be alike if they have about equally many bigrams, so a
-passage meets only the templates whose size allows the threshold: an equality
-join on its number of bigrams, with the sizes that each template allows listed
-beforehand. Texts that hold none of the words without which no template can be
-matched are passed over first. Everything is done by built-in functions.
+Every run of neighbouring sentences, lines and paragraphs is a passage that may be
+a licence, wherever it stands in a text. Two passages can only be alike if they
+have about equally many bigrams and most of the template's bigrams are there, so
+texts, then places in them, are passed over that lack too many; only runs of a
+fitting size are compared. Texts that hold none of the words without which no
+template can be matched are passed over first. Everything is done by built-in
+functions.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import re
 from collections import Counter
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermart.llm.columns import held
@@ -24,13 +25,19 @@ LIKENESS = 0.8
 
 
 def _normal(text: Column) -> Column:
-    """Lower case; ASCII characters but letters, digits and line breaks become single spaces."""
-    return F.regexp_replace(F.lower(text), r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+", " ")
+    """Words in lower case with single spaces between them; ASCII characters but letters and digits separate words."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+
+
+def _units(text: Column) -> Column:
+    """Sentences and lines of a text, each normal; those without words are left out."""
+    ends = F.regexp_replace(text, r"[.!?:;|][\"')\]]*\s", "\n")
+    return F.filter(F.transform(F.split(ends, "\n"), _normal), lambda unit: unit != "")
 
 
 def _bigrams(passage: str) -> Column:
     """Each word of a normal passage with the word after it; null for the last is left out."""
-    words = F.split(F.trim(F.regexp_replace(passage, r"[ \n]+", " ")), " ")
+    words = F.split(passage, " ")
     return F.filter(
         F.zip_with(words, F.slice(words, 2, 1_000_000_000), lambda a, b: F.when(b.isNotNull(), F.concat(a, F.lit(" "), b))),
         lambda pair: pair.isNotNull(),
@@ -69,44 +76,65 @@ def found_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
 
     likeness is the highest Dice coefficient of a passage and a template of
     that licence, repeated bigrams counted as often as both have them;
-    passages is the number of distinct passages that reach the threshold. Null
-    and empty texts, and templates of fewer than two words, match nothing. Rows
+    passages is the number of distinct passages that reach the threshold, of
+    those that overlap only the one most alike. Null and empty texts, and templates of fewer than two words, match nothing. Rows
     with equal doc_id count as one document.
     """
     spark = docs.sparkSession
+    times = lambda column, pair: F.size(F.filter(column, lambda other: other == pair))
+    # 2 * min(a, b) / (a + b) >= t bounds the passage's size b by the template's size a, and what it can lack.
+    size = F.col("template_size")
     known = (
         spark.createDataFrame(templates, "license string, template string")
         .select("license", _normal(F.col("template")).alias("template"))
         .select("license", _bigrams("template").alias("template_bigrams"))
         .withColumn("template_size", F.size("template_bigrams"))
         .where("template_size > 0")
+        .withColumn("least", F.ceil(size * (likeness / (2 - likeness)) - 1e-9).cast("int"))
+        .withColumn("most", F.floor(size * ((2 - likeness) / likeness) + 1e-9).cast("int"))
+        .withColumn("distinct_bigrams", F.array_distinct("template_bigrams"))
+        .withColumn("enough", F.size("distinct_bigrams") - F.floor(size * ((2 - 2 * likeness) / (2 - likeness)) + 1e-9))
+        .withColumn("repeated", F.filter("distinct_bigrams", lambda pair: times("template_bigrams", pair) > 1))
     )
-    # 2 * min(a, b) / (a + b) >= t bounds the passage's size b by the template's size a.
-    least = F.ceil(F.col("template_size") * (likeness / (2 - likeness)) - 1e-9).cast("int")
-    most = F.floor(F.col("template_size") * ((2 - likeness) / likeness) + 1e-9).cast("int")
-    sizes = known.select("license", "template_bigrams", "template_size", F.explode(F.sequence(least, most)).alias("size"))
+    every = known.agg(F.array_distinct(F.flatten(F.collect_list("distinct_bigrams"))).alias("every"))
+    shared = lambda column: F.size(F.array_intersect(column, "distinct_bigrams"))
+
     needed = necessary_parts([text for _, text in templates], likeness)
-    texts = held(docs.select(F.col("doc_id").cast("long"), F.col("text").alias("raw")), text=_normal(F.col("raw").cast("string")))
-    flat = held(texts, flat=F.concat(F.lit(" "), F.replace("text", F.lit("\n"), F.lit(" ")), F.lit(" ")))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("raw"))
+    flat = held(texts, flat=F.concat(F.lit(" "), _normal(F.col("raw")), F.lit(" ")))
     may_match = reduce(Column.__or__, [F.col("flat").contains(f" {part} ") for part in needed], F.lit(False))
-    texts = flat.where(may_match).select("doc_id", "text")
-    passages = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n[ \n]*\n"), F.array("text")))
-    cut = texts.select("doc_id", F.explode(passages).alias("passage"))
+    texts = flat.where(may_match).select("doc_id", "raw", F.trim("flat").alias("flat")).crossJoin(F.broadcast(every))
+    texts = held(texts, present=F.array_intersect(_bigrams("flat"), "every")).select("doc_id", "raw", "present")
+    met = texts.join(F.broadcast(known), shared("present") >= F.col("enough")).drop("present")
+
+    # From each sentence or line on, as many more as a passage can have.
+    cut = held(met, text=F.xxhash64("raw"), units=_units(F.col("raw"))).drop("raw")
+    following = F.transform(F.sequence(F.lit(1), F.size("units")), lambda k: F.slice("units", k, F.col("most") + 1))
+    places = cut.select("doc_id", "text", *known.columns, F.posexplode(following).alias("first", "units"))
+    near = held(places, near=F.array_join(F.slice("units", 1, F.col("most") + 1), " "))
+    near = near.where(shared(_bigrams("near")) >= F.col("enough")).drop("near")
+    runs = F.transform(F.sequence(F.lit(1), F.size("units")), lambda k: F.array_join(F.slice("units", 1, k), " "))
+    passages = near.select("doc_id", "text", *known.columns, "first", F.posexplode(runs).alias("more", "passage"))
     # A passage has one bigram fewer than words; only then are the bigrams made.
-    trimmed = cut.select("doc_id", F.trim(F.regexp_replace("passage", r"[ \n]+", " ")).alias("passage"))
-    sized = trimmed.distinct().withColumn("size", F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit(""))))
-    met = sized.join(F.broadcast(sizes), "size").withColumn("bigrams", _bigrams("passage"))
-    times = lambda column, pair: F.size(F.filter(column, lambda other: other == pair))
-    common = F.aggregate(
-        F.array_intersect("bigrams", "template_bigrams"),
+    sized = held(passages, size=F.length("passage") - F.length(F.replace("passage", F.lit(" "), F.lit(""))))
+    fitting = held(sized.where("size between least and most"), bigrams=_bigrams("passage"))
+    common = shared("bigrams") + F.aggregate(
+        "repeated",
         F.lit(0),
-        lambda n, pair: n + F.least(times("bigrams", pair), times("template_bigrams", pair)),
+        lambda n, pair: n + F.greatest(F.least(times("bigrams", pair), times("template_bigrams", pair)) - 1, F.lit(0)),
     )
+    alike = held(fitting, likeness=2 * common / (F.col("size") + size)).where(F.col("likeness") >= likeness)
+
+    # Passages that overlap, directly or by others between them, are one place.
+    in_order = Window.partitionBy("doc_id", "text", "license").orderBy("first", "more")
+    reached = F.max(F.col("first") + F.col("more")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = alike.withColumn("apart", F.when(F.col("first") <= reached, 0).otherwise(1))
     return (
-        met.withColumn("likeness", 2 * common / (F.col("size") + F.col("template_size")))
-        .where(F.col("likeness") >= likeness)
+        apart.withColumn("place", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("doc_id", "text", "license", "place")
+        .agg(F.max(F.struct("likeness", "passage")).alias("best"))
         .groupBy("doc_id", "license")
-        .agg(F.max("likeness").alias("likeness"), F.count_distinct("passage").alias("passages"))
+        .agg(F.max("best.likeness").alias("likeness"), F.count_distinct("best.passage").alias("passages"))
     )
 
 

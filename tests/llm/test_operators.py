@@ -241,6 +241,14 @@ def test_licenses(spark, docs, empty):
     assert licenses.found_licenses(empty).count() == 0
 
 
+def test_licenses_within_long_documents(spark):
+    rows = [(k, f"{prose(k, 300)}\n\n{text.strip().replace('. ', f'.{chr(10) * 2}')}\n\n{prose(k + 100, 300)}") for k, (_, text) in enumerate(licenses.TEMPLATES)]
+    rows.append((99, prose(99, 50) + ". (c) 2024 Acme Ltd. All rights reserved."))  # an invented notice
+    found = {(r["doc_id"], r["license"]): r["likeness"] for r in licenses.found_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {k: found.get((k, name)) for k, (name, _) in enumerate(licenses.TEMPLATES)} == dict.fromkeys(range(len(licenses.TEMPLATES)), 1.0)
+    assert found[99, "all-rights-reserved"] == 1.0
+
+
 def _labelled(spark, spoil, label):
     rows = [(i, spoil(prose(i, 80)) if i % 4 == 0 else prose(i, 80)) for i in range(800)] + [(800, None), (801, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
