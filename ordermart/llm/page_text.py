@@ -3,7 +3,8 @@
 Pages of one site that lie close by URL share their template: menus, notices
 and footers stand on both, while the article differs. Pages are sorted by host
 and path, each is paired with the neighbour whose path agrees with its own the
-longest, and the longest common subsequence of their lines is deleted.
+longest, and the longest common subsequence of their lines is deleted. Copies of
+a page on its site count as one page, so each meets a page that differs.
 
 Two things steer the comparison. Template parts whose wording changes from page
 to page (a menu of related topics, an advert) are compared by their place in the
@@ -14,6 +15,7 @@ markup alone gives away as template is deleted on pages without a neighbour too.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from bisect import bisect_left
@@ -24,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.llm.storage import stored
+
 # A comment, an element whose content is not markup, or a tag.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -144,17 +148,20 @@ def common_lines(a: list[str], b: list[str]) -> list[int]:
 
 
 def main_text(lines: list[tuple[int, str, str]], neighbours: list[list[tuple[int, str, str]]]) -> str:
-    """Blocks that remain after deleting the lines shared with the first neighbour that is no copy of the page.
+    """Blocks that remain after deleting the lines shared with the nearest neighbour.
 
+    `neighbours` differ from the page. If almost all of the page is shared, the
+    nearest may hold the same article with a word changed; then only lines that
+    further neighbours have too are deleted, however much of the page they are.
     A page that marks an article gives only that.
     """
     shared: set[int] = set()
     own = [k for k, line in enumerate(lines) if line[0] != TEMPLATE]
-    for other in neighbours:
+    size = sum(len(lines[k][2]) for k in own)
+    for at, other in enumerate(neighbours):
         found = set(common_lines([key or text for _, key, text in lines], [key or text for _, key, text in other]))
-        size = sum(len(lines[k][2]) for k in own)
-        if sum(len(lines[k][2]) for k in own if k in found) <= 0.8 * size:
-            shared = found
+        shared = shared & found if at else found
+        if sum(len(lines[k][2]) for k in own if k in shared) <= 0.8 * size:
             break
     marked = any(kind == ARTICLE for kind, _, _ in lines)
     kept = [text for k, (kind, _, text) in enumerate(lines) if kind == ARTICLE or kind == OPEN and not marked and k not in shared]
@@ -175,37 +182,40 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     block is one space, character references are decoded. Pages with null or
     empty html, or without an article, have an empty text. A null URL counts as
     a host of its own. Neighbours are looked for among the pages next in URL
-    order that the same task holds; a large site spreads over many tasks.
+    order that the same task holds; a large site spreads over many tasks. If
+    there are any in the page's own folder, only those count.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [page_lines(source.as_py()) for source in batch.column("html")]
             columns = [pa.array([[line[k] for line in lines] for lines in found], type=t) for k, t in enumerate(types)]
+            columns.append(pa.array([hashlib.sha256(repr(lines).encode("utf-8", "surrogatepass")).digest() for lines in found]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("page_id", "url", "host", "path")] + columns, ["page_id", "url", "host", "path", "kinds", "keys", "texts"]
+                [batch.column(c) for c in ("page_id", "url", "host", "path")] + columns, ["page_id", "url", "host", "path", "kinds", "keys", "texts", "content"]
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result(at: int) -> tuple:
-            page_id, url, host, path, lines = window[at]
-            others = [(abs(k - at), w) for k, w in enumerate(window) if k != at and w[2] == host]
-            others.sort(key=lambda o: (-_agreement(path, o[1][3]), o[0]))
-            text = main_text(lines, [w[4] for _, w in others])
-            return page_id, url, text, len(text)
+            host, content, path, lines = window[at]
+            others = [(abs(k - at), w) for k, w in enumerate(window) if k != at and w[0] == host]
+            others.sort(key=lambda o: (-_agreement(path, o[1][2]), o[0]))
+            folder = path.rpartition("/")[0] + "/"
+            others = [o for o in others if o[1][2].rpartition("/")[0] + "/" == folder] or others
+            return host, content, main_text(lines, [w[3] for _, w in others])
 
         def rows(found: list[tuple]) -> pa.RecordBatch:
-            kinds = (pa.int64(), pa.string(), pa.string(), pa.int64())
+            kinds = (pa.string(), pa.binary(), pa.string())
             columns = [pa.array(c, type=t) for c, t in zip(zip(*found), kinds)]
-            return pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
+            return pa.RecordBatch.from_arrays(columns, ["host", "content", "text"])
 
         window: deque = deque()
         done = 0  # pages at the front of the window that have their result
         for batch in batches:
             found = []
             for k in range(batch.num_rows):
-                page_id, url, host, path, *parts = (batch.column(c)[k].as_py() for c in range(7))
-                window.append((page_id, url, host, path, list(zip(*parts))))
+                host, content, path, *parts = (batch.column(c)[k].as_py() for c in range(6))
+                window.append((host, content, path, list(zip(*parts))))
                 if len(window) > done + NEIGHBOURS:
                     found.append(result(done))
                     done += 1
@@ -226,11 +236,28 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.regexp_extract(url, r"^(?:(?:[a-zA-Z][\w+.-]*:)?//[^/?#]*)?([^?#]*)", 1).alias("path"),
         F.col("html").cast("string"),
     ).mapInArrow(
-        parse, "page_id long, url string, host string, path string, kinds array<int>, keys array<string>, texts array<string>"
+        parse, "page_id long, url string, host string, path string, kinds array<int>, keys array<string>, texts array<string>, content binary"
+    )
+    parsed = stored(parsed.withColumn("row", F.monotonically_increasing_id()), "page-lines")
+    # Few pages have copies; as a table of known size their list can go to all tasks, and the lines need no shuffle.
+    copied = stored(
+        parsed.groupBy("host", "content")
+        .agg(F.min(F.struct("path", "row")).alias("first"), F.count("*").alias("pages"))
+        .where("pages > 1")
+        .select("host", "content", F.col("first.row").alias("first_row")),
+        "page-copies",
+    )
+    different = (
+        parsed.join(copied, ["host", "content"], "left")
+        .where("first_row is null or row = first_row")
+        .select("host", "content", "path", "kinds", "keys", "texts")
+    )
+    order = ["host", "path", "content"]
+    found = different.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        compare, "host string, content binary, text string"
     )
-    order = ["host", "path", "page_id"]
-    return parsed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        compare, "page_id long, url string, text string, n_chars long"
+    return parsed.select("page_id", "url", "host", "content").join(found, ["host", "content"]).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
 
 

@@ -293,6 +293,18 @@ def test_page_text(spark):
     assert page_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_page_text_amid_long_menus_and_copies(spark):
+    page = lambda words: f"<body><div>{prose(1, 60)}</div><p>{words}</p><div>{prose(2, 60)}</div>"
+    texts = {k: f"Short article {k}" for k in range(3)} | {k: "Copied article" for k in range(10, 30)}
+    pages = [(k, f"http://a.example/n/{k + 100}", page(words)) for k, words in texts.items()]
+    # The same long article twice, with another date, beside another page.
+    pages += [(k, f"http://b.example/n/{k}", f"<div>Menu</div><p>{prose(3, 90)}</p><p>Day {k}</p>") for k in (50, 51)]
+    pages.append((52, "http://b.example/n/52", f"<div>Menu</div><p>{prose(4, 90)}</p>"))
+    texts |= {k: f"{prose(3, 90)}\n\nDay {k}" for k in (50, 51)} | {52: prose(4, 90)}
+    found = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == texts
+
+
 def test_common_lines_are_longest():
     rng = random.Random(5)
     for _ in range(200):
