@@ -3,7 +3,7 @@
     python -m ordermart build        --raw RAW --out OUT [--format parquet|csv]
     python -m ordermart export-csv   --raw RAW --out OUT
     python -m ordermart month-layout --raw RAW --out OUT
-    python -m ordermart publish      --raw RAW --location LOC [--database DB]
+    python -m ordermart publish      --built OUT --location LOC [--database DB]
     python -m ordermart export-jdbc  --raw RAW --url URL [--user U] [--batch-size N]
     python -m ordermart report       --raw RAW | --built OUT  [--month YYYY-MM]
     python -m ordermart check        --raw RAW
@@ -23,6 +23,7 @@ from pyspark.sql import SparkSession
 
 from ordermart.plans import pipeline, quality, reports
 from ordermart.plans.build import Build
+from ordermart.plans.publish import PublishBlocked, publish_build
 from ordermart.schemas import PUBLISHED_TABLES
 from ordermart.session import recommended_conf
 from ordermart.sources.tables import export_jdbc
@@ -40,15 +41,17 @@ def _parser() -> argparse.ArgumentParser:
     sub = p.add_subparsers(dest="command", required=True)
     for name in ("build", "export-csv", "month-layout", "publish", "export-jdbc", "report", "check"):
         s = sub.add_parser(name)
+        if name == "publish":
+            s.add_argument("--built", required=True, help="output folder of a finished build")
+            s.add_argument("--location", required=True, help="folder for published table versions")
+            s.add_argument("--database", default=None)
+            continue
         # A report can also come from the marts of a finished build.
         source = s.add_mutually_exclusive_group(required=True) if name == "report" else s
         source.add_argument("--raw", required=name != "report", help="folder of the raw exports")
         s.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="raw export format")
         if name in ("build", "export-csv", "month-layout"):
             s.add_argument("--out", required=True, help="output folder")
-        if name == "publish":
-            s.add_argument("--location", required=True, help="folder for published table versions")
-            s.add_argument("--database", default=None)
         if name == "export-jdbc":
             s.add_argument("--url", required=True)
             s.add_argument("--user", default=None, help="the password is read from JDBC_PASSWORD")
@@ -67,6 +70,13 @@ def main(argv: list[str] | None = None) -> int:
         for df in reports.stored_reports(spark, args.built, args.month).values():
             df.show(truncate=False)
         return 0
+    if args.command == "publish":
+        try:
+            publish_build(spark, args.built, args.location, args.database).show(50, truncate=False)
+        except PublishBlocked as blocked:
+            print(blocked, file=sys.stderr)
+            return 1
+        return 0
     b = Build.from_folder(spark, args.raw, args.format)
     if args.command == "build":
         pipeline.build_processed_tables(b, args.out).show(50, truncate=False)
@@ -76,12 +86,6 @@ def main(argv: list[str] | None = None) -> int:
         counts = pipeline.publish_month_layout(b, args.out)
         for row in counts.orderBy("table_name", "purchase_year_month").toLocalIterator():
             print(*row, sep="\t")
-    elif args.command == "publish":
-        try:
-            pipeline.publish_warehouse(b, args.location, args.database).show(50, truncate=False)
-        except pipeline.PublishBlocked as blocked:
-            print(blocked, file=sys.stderr)
-            return 1
     elif args.command == "export-jdbc":
         props = {k: v for k, v in {"user": args.user, "password": os.environ.get("JDBC_PASSWORD"), "driver": args.driver}.items() if v}
         tables = dict(pipeline.processed_tables(b, with_review_row_id=True))
@@ -103,7 +107,7 @@ def main(argv: list[str] | None = None) -> int:
             found[title] = df.count()
             print(f"== {title}: {found[title]}" + (", the first 50:" if found[title] > 50 else ""))
             df.show(50, truncate=False)
-        # Text that doesn't parse becomes null; only keys and references stand in the way of publishing.
+        # Text that doesn't parse becomes null; broken keys and references are put aside when publishing.
         return int(found["keys"] + found["references"] > 0)
     return 0
 

@@ -290,11 +290,13 @@ def publish_month_layout(spark: SparkSession, raw_dir: str, out_dir: str | None
 def publish_warehouse(
     spark: SparkSession, raw_dir: str, location: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Checks, then publishes the twelve typed tables to the catalog; raises PublishBlocked on violations."""
-    from ordermart.plans import pipeline
-    from ordermart.session import work_dir
+    """The nightly run: builds the processed tables, then publishes that build to the catalog."""
+    from ordermart.plans.publish import publish_build
+    from ordermart.session import new_run_dir, work_dir
 
-    return pipeline.publish_warehouse(_build(spark, raw_dir), location or f"{work_dir(spark)}/warehouse", database)
+    built = new_run_dir(spark, "processed")
+    build_processed_tables(spark, raw_dir, built)
+    return publish_build(spark, built, location or f"{work_dir(spark)}/warehouse", database)
 
 
 # -- streams ---------------------------------------------------------------

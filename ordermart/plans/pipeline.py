@@ -3,35 +3,24 @@
 `build_processed_tables` writes the eighteen processed tables (six lookups,
 five dimensions, four facts, three marts) from one `Build`, so every lookup
 is numbered once for the whole run. `export_processed_csv` writes the same
-tables as CSV folders for hand-off, `publish_month_layout` writes the order,
-line and payment facts split by purchase month, and `publish_warehouse`
-checks keys and references and then publishes the twelve typed tables to the
-catalog.
+tables as CSV folders for hand-off, and `publish_month_layout` writes the order,
+line and payment facts split by purchase month. Publishing a finished build is
+in `ordermart.plans.publish`.
 """
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.plans import marts, quality, star
+from ordermart.plans import marts, star
 from ordermart.plans.build import Build
 from ordermart.plans.clean import CLEAN_TABLES_SQL, sql_whole_number
-from ordermart.schemas import LOOKUP_TABLES, PUBLISHED_TABLES, TABLE_DDL
+from ordermart.schemas import LOOKUP_TABLES, TABLE_DDL
 from ordermart.sources.csv_files import write_csv_table
-from ordermart.sources.tables import register_table, row_count, write_parquet_table
-
-
-class PublishBlocked(RuntimeError):
-    """Key or reference checks found violations, so nothing was published."""
-
-    def __init__(self, count: int, examples: list):
-        self.count, self.examples = count, examples
-        shown = "; ".join(str(v) for v in examples[:5])
-        super().__init__(f"{count} key or reference violations, e.g. {shown}")
+from ordermart.sources.tables import row_count, write_parquet_table
 
 
 def processed_table_plans(b: Build, with_review_row_id: bool = False) -> list[tuple[str, object]]:
@@ -79,8 +68,8 @@ def table_row_counts(b: Build) -> DataFrame:
     return out
 
 
-def _counts_frame(spark: SparkSession, rows: list[tuple[str, int]], value: str = "row_count") -> DataFrame:
-    return spark.createDataFrame(rows, f"table_name string, {value} bigint")
+def _counts_frame(spark: SparkSession, rows: list[tuple[str, int]]) -> DataFrame:
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
 # Tables whose plans read tables written before them; they are written last.
@@ -210,41 +199,6 @@ def publish_month_layout(b: Build, out_dir: str, partitions: int | None = None)
     return results
 
 
-def publish_warehouse(b: Build, location: str, database: str | None = None) -> DataFrame:
-    """Checks keys and references, then publishes the twelve typed tables.
-
-    Any violation raises PublishBlocked before a single file is written, so
-    the previously published tables stay as they were. Otherwise every table
-    is written to a new version folder under `location`, and only when all
-    twelve are complete are the catalog tables repointed, dimensions first,
-    then fact_orders, the other facts and the marts. Earlier versions are
-    left in place. Returns table_name, rows_loaded.
-    """
-    b.prepare_lookups()
-    checks = [("primary key", quality.check_primary_keys(b)), ("reference", quality.check_foreign_keys(b))]
-    counts = [found.count() for _, found in checks]
-    if any(counts):
-        raise PublishBlocked(sum(counts), [(kind, *r) for kind, found in checks for r in found.take(5)])
-    spark = b.spark
-    version = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
-    plans = dict(processed_table_plans(b, with_review_row_id=True))
-    loaded = []
-    for name in PUBLISHED_TABLES:
-        typed = _as_declared(spark, plans[name](), TABLE_DDL[name])
-        path = f"{version}/{name}"
-        write_parquet_table(typed, path)
-        b.reuse_written(name, spark.read.parquet(path))
-        loaded.append((name, row_count(spark, path), path))
-    for name, _, path in loaded:
-        register_table(spark, name, path, database)
-    return _counts_frame(spark, [(n, c) for n, c, _ in loaded], value="rows_loaded")
-
-
-def _as_declared(spark: SparkSession, df: DataFrame, ddl: str) -> DataFrame:
-    schema = spark.createDataFrame([], ddl).schema
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 # ---------------------------------------------------------------------------
 # DuckDB statements of the row counts the build, the CSV export and the month
 # layout report, used to test the jobs above.

@@ -29,7 +29,7 @@ def as_text_table(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) for c in RAW_COLUMNS[name]])
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -61,7 +61,7 @@ class RawTables(Mapping):
         def loader(name: str):
             def load() -> DataFrame:
                 path = f"{folder}/{name}.parquet"
-                if not _path_exists(spark, path):
+                if not path_exists(spark, path):
                     raise MissingRawTable(f"raw table {name} not found at {path}")
                 if infer_schema:
                     return as_text_table(spark.read.parquet(path), name)

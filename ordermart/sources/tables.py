@@ -1,4 +1,4 @@
-"""Writing processed tables: Parquet folders, the session catalog, JDBC."""
+"""Writing processed tables: Parquet folders and JDBC."""
 
 from __future__ import annotations
 
@@ -21,17 +21,6 @@ def row_count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def register_table(spark: SparkSession, name: str, path: str, database: str | None = None) -> None:
-    """Points a catalog table at a written Parquet folder, replacing an earlier one.
-
-    The table is external, so dropping the previous definition leaves its files
-    in place, and the swap itself is a metadata change.
-    """
-    full = f"{database}.{name}" if database else name
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
-
-
 def export_jdbc(
     tables: Iterable[tuple[str, DataFrame]],
     url: str,

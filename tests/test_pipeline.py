@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart import jobs
-from ordermart.plans import pipeline, reports
+from ordermart.plans import reports
 from ordermart.plans.build import Build
 from ordermart.schemas import LOOKUP_TABLES, PUBLISHED_TABLES, TABLE_DDL
 from ordermart.sources.csv_files import read_csv_table
@@ -106,59 +106,6 @@ def test_month_layout_splits_by_month(spark, sf001):
     assert lines.where(F.col("purchase_year_month").isNull()).count() > 0
 
 
-# Made-up rows: a tiny, clean marketplace export with no orphans or repeats.
-CLEAN_ROWS = {
-    "raw_customers": [("c1", "u1", "01046", "sao paulo", "SP"), ("c2", "u1", "01047", "rio", "RJ")],
-    "raw_geolocation": [("01046", "-23.5", "-46.6", "sao paulo", "SP")],
-    "raw_orders": [
-        ("o1", "c1", "delivered", "2020-01-05 10:00:00", "2020-01-05 11:00:00", "2020-01-06 10:00:00",
-         "2020-01-10 09:00:00", "2020-01-09 00:00:00"),
-        ("o2", "c2", "shipped", "2020-02-01 08:00:00", None, None, None, "2020-02-20 00:00:00"),
-    ],
-    "raw_order_items": [("o1", "1", "p1", "s1", "2020-01-07 00:00:00", "10.00", "2.50"),
-                        ("o2", "1", "p1", "s1", "2020-02-03 00:00:00", "5.00", "1.00")],
-    "raw_order_payments": [("o1", "1", "credit_card", "2", "12.50"), ("o2", "1", "voucher", "1", "6.00")],
-    "raw_order_reviews": [("r1", "o1", "5", None, 'ok, "fine"\nthanks', "2020-01-11 00:00:00", "2020-01-12 10:00:00")],
-    "raw_products": [("p1", "cama", "10", "100", "1", "500", "10", "10", "10")],
-    "raw_sellers": [("s1", "02000", "santos", "SP")],
-    "raw_category_translation": [("cama", "bed")],
-}
-
-
-def _frames(spark, rows):
-    from ordermart.schemas import RAW_COLUMNS
-
-    return {n: spark.createDataFrame(r, ", ".join(f"{c} string" for c in RAW_COLUMNS[n])) for n, r in rows.items()}
-
-
-def test_publish_clean_data_replaces_tables(spark, scratch_dir):
-    b = Build(spark, RawTables.from_frames(spark, _frames(spark, CLEAN_ROWS)))
-    loc = tempfile.mkdtemp(prefix="wh-", dir=scratch_dir)
-    loaded = {r["table_name"]: r["rows_loaded"] for r in pipeline.publish_warehouse(b, loc).collect()}
-    assert list(loaded) == PUBLISHED_TABLES
-    assert loaded["fact_orders"] == 2 and loaded["fact_reviews"] == 1
-    assert spark.table("fact_reviews").select("review_row_id").collect()[0][0] == 1
-    declared = spark.createDataFrame([], TABLE_DDL["monthly_kpis"]).schema.simpleString()
-    assert spark.table("monthly_kpis").schema.simpleString() == declared
-    assert spark.table("fact_reviews").collect()[0]["review_comment_message"] == 'ok, "fine"\nthanks'
-
-
-def test_publish_blocked_by_violations_keeps_previous(spark, scratch_dir):
-    good = Build(spark, RawTables.from_frames(spark, _frames(spark, CLEAN_ROWS)))
-    loc = tempfile.mkdtemp(prefix="wh2-", dir=scratch_dir)
-    pipeline.publish_warehouse(good, loc)
-    before = spark.table("fact_orders").count()
-    dirty = dict(CLEAN_ROWS)
-    dirty["raw_customers"] = CLEAN_ROWS["raw_customers"] + [CLEAN_ROWS["raw_customers"][0]]
-    dirty["raw_order_items"] = CLEAN_ROWS["raw_order_items"] + [("o9", "1", "p1", "s1", None, "1", "1")]
-    bad = Build(spark, RawTables.from_frames(spark, _frames(spark, dirty)))
-    with pytest.raises(pipeline.PublishBlocked) as err:
-        pipeline.publish_warehouse(bad, loc)
-    kinds = {v[0] for v in err.value.examples}
-    assert kinds == {"primary key", "reference"}
-    assert spark.table("fact_orders").count() == before
-
-
 def test_row_counts_match_build(spark, sf001):
     out = tempfile.mkdtemp(prefix="counts-")
     built = {r["table_name"]: r["row_count"] for r in jobs.build_processed_tables(spark, sf001, out).collect()}
