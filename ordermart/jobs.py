@@ -16,6 +16,7 @@ from ordermart.plans import (
     dashboards,
     distances,
     forecast,
+    late_delivery,
     marts,
     person_history,
     quality,
@@ -215,6 +216,21 @@ def forecast_category_revenue(spark: SparkSession, raw_dir: str, end_month: str
     return forecast.forecast_category_revenue(_build(spark, raw_dir), end_month)
 
 
+def predict_late_delivery(spark: SparkSession, raw_dir: str, since: str = "2021-05-01 00:00:00") -> DataFrame:
+    return late_delivery.predict_late_delivery(_build(spark, raw_dir), since)
+
+
+def active_buyers(spark: SparkSession, raw_dir: str, summaries_dir: str | None = None) -> DataFrame:
+    """Stores one summary of buyers per purchase day, then answers all periods from those."""
+    from ordermart.plans import active_buyers as buyers
+    from ordermart.session import new_run_dir
+    from ordermart.sources.tables import write_parquet_table
+
+    summaries_dir = summaries_dir or new_run_dir(spark, "daily_buyers")
+    write_parquet_table(buyers.daily_buyers(_build(spark, raw_dir)), summaries_dir)
+    return buyers.active_buyers(spark.read.parquet(summaries_dir))
+
+
 def review_response_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.review_response_days(_build(spark, raw_dir))
 

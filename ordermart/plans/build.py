@@ -29,6 +29,16 @@ class Build:
     def from_folder(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> Build:
         return cls(spark, read_raw_tables(spark, folder, fmt))
 
+    def for_months(self, months: list[str]) -> Build:
+        """A build of the orders of some purchase months, with their lines and payments only."""
+        part = Build(self.spark, self.raw)
+        orders = self.orders().where(F.col("purchase_year_month").isin(months))
+        part._memo["orders"] = orders
+        ids = orders.select("original_order_id")
+        part._memo["items"] = self.items().join(ids, "original_order_id", "left_semi")
+        part._memo["payments"] = self.payments().join(ids, "original_order_id", "left_semi")
+        return part
+
     # -- lookups ---------------------------------------------------------
     def prepare_lookups(self, names: list[str] | None = None) -> None:
         """Numbers the named lookups (default: all six) in one pass and keeps them."""

@@ -99,11 +99,16 @@ def line_measures() -> list[Column]:
     ]
 
 
+def sellers_by_month(b: Build) -> DataFrame:
+    """The seller mart by original ID."""
+    return dated_lines(b).groupBy("purchase_year_month", "original_seller_id").agg(*line_measures())
+
+
 def top_sellers_monthly(b: Build) -> DataFrame:
     """Line revenue, orders and units of every seller in every purchase month."""
 
     def make() -> DataFrame:
-        agg = dated_lines(b).groupBy("purchase_year_month", "original_seller_id").agg(*line_measures())
+        agg = sellers_by_month(b)
         named = b.with_display_id(agg, "original_seller_id", "lookup_seller_ids", "seller_display_id")
         return named.select("purchase_year_month", "seller_display_id", "revenue", "orders", "units_sold")
 
@@ -128,13 +133,17 @@ def categorised_lines(b: Build) -> DataFrame:
     )
 
 
+def products_by_month(b: Build) -> DataFrame:
+    """The product mart by original ID."""
+    keys = ["purchase_year_month", "original_product_id", "product_category_name_english"]
+    return categorised_lines(b).groupBy(*keys).agg(*line_measures())
+
+
 def top_products_monthly(b: Build) -> DataFrame:
     """Line revenue, orders and units of every product and category in every month."""
 
     def make() -> DataFrame:
-        agg = categorised_lines(b).groupBy(
-            "purchase_year_month", "original_product_id", "product_category_name_english"
-        ).agg(*line_measures())
+        agg = products_by_month(b)
         named = b.with_display_id(agg, "original_product_id", "lookup_product_ids", "product_display_id")
         return named.select(
             "purchase_year_month",

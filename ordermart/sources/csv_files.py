@@ -38,16 +38,17 @@ def _csv_options(multi_line: bool = True) -> dict[str, str]:
 
 
 def find_raw_csv(spark: SparkSession, folder: str, keyword: str) -> str:
-    """The first file, in name order, matching `*keyword*.csv` in the folder.
+    """The first match, in name order, of `*keyword*.csv` in the folder.
 
-    Only one file is read per export: 'orders (2).csv' sorts before
-    'orders.csv' and is the one taken. Fails when none matches.
+    It is a file, or a folder of part files, which many tasks can read at once.
+    Only one is read per export: 'orders (2).csv' sorts before 'orders.csv' and
+    is the one taken. Fails when none matches.
     """
     jvm = spark.sparkContext._jvm
     pattern = jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*{keyword}*.csv")
     fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = fs.globStatus(pattern) or []
-    names = sorted(str(s.getPath().toString()) for s in found if s.isFile())
+    names = sorted(str(s.getPath().toString()) for s in found)
     if not names:
         raise MissingRawTable(f"no raw CSV containing {keyword!r} in {folder}")
     return names[0]
@@ -59,8 +60,7 @@ def read_raw_csv(spark: SparkSession, folder: str, name: str, multi_line: bool =
     Fields that are one of MISSING_VALUES, quoted or not, are null.
 
     `multi_line` keeps quoted line breaks inside one record (review comments);
-    a multi-line file is read by one task, so turn it off for exports
-    without free text, or convert to Parquet early.
+    such a file is read by one task, so have large exports written in parts.
     """
     path = find_raw_csv(spark, folder, RAW_CSV_KEYWORDS[name])
     df = spark.read.options(**_csv_options(multi_line)).option("nullValue", _NO_NULL_TOKEN).csv(path)
