@@ -15,6 +15,7 @@ blocks whole, on any file system, also when executors are lost.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import zlib
@@ -38,7 +39,7 @@ DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 500
 SAMPLE_TEXT_CHARS = 20_000
 BLOCK_IDS = 1 << 20
-# Pieces that a Python worker remembers; beyond it, it starts afresh.
+# Pieces after which a Python worker begins to forget those that it hasn't met since as many before.
 REMEMBERED = 500_000
 # Latin letters, a mark, a line break and letters again: byte-level tokenizers always cut between these.
 _PLAIN_PIECE = re.compile("({0})([.,;:!?]?)(?:\n({0}))?".format("[A-Za-zÀ-ÖØ-öø-ɏ]+"))
@@ -59,6 +60,7 @@ class PieceEncoder(dict):
         self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.serialized = [np.array(i, dtype=self.id_type).tobytes() for i in range(self.tokenizer.get_vocab_size())]
         self.tokens_of = self.tokenizer.model.tokenize
+        self.older: dict[str, bytes] = {}
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
 
     def encode_piece(self, piece: str) -> bytes:
@@ -70,27 +72,43 @@ class PieceEncoder(dict):
         return b"".join([self.serialized[token.id] for token in self.tokens_of(spelled)])
 
     def __missing__(self, piece: str) -> bytes:
+        found = self[piece] = self.older.get(piece) or self.encode_new(piece)
+        return found
+
+    def encode_new(self, piece: str) -> bytes:
         plain = _PLAIN_PIECE.fullmatch(piece)
         if plain:
             word, mark, after = plain.groups()
-            found = self.encode_word(f" {word}")
+            found = self[word] if mark or after else self.encode_word(f" {word}")
             if mark:
                 found += self.encode_word(mark)
             if after:
                 found += self.encode_word("\n") + self.encode_word(after)
         else:
             found = self.encode_piece(f" {piece}")
-        self[piece] = found
         return found
 
     def encode(self, text: str) -> bytes:
         """The text's IDs, serialized."""
         if len(self) > REMEMBERED:
+            self.older = self.copy()
             self.clear()
         first, rest = cut_text(text)
         return self.encode_piece(first) + b"".join(map(self.__getitem__, rest))
 
 
+_encoders: dict[str, PieceEncoder] = {}
+
+
+def _encoder(vocabulary: str) -> PieceEncoder:
+    """The worker's encoder; it stays for later tasks."""
+    key = hashlib.sha256(vocabulary.encode()).hexdigest()
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = PieceEncoder(vocabulary)
+    return _encoders[key]
+
+
 def train_dictionary(samples: list[bytes]) -> bytes:
     """A zstandard dictionary from serialized documents; their plain bytes when they are too few to train on."""
     try:
@@ -129,7 +147,7 @@ def write_token_store(docs: DataFrame, vocabulary_path: str, path: str, end_id:
     vocabulary = spark.sparkContext.broadcast(content)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(vocabulary.value)
+        encoder = _encoder(vocabulary.value)
         packer = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)) if dictionary else zstandard.ZstdCompressor()
         part, before, ids, sizes, frames = TaskContext.get().partitionId(), 0, [], [], []
 
