@@ -32,8 +32,8 @@ from ordermart.llm.pieces import cut_text, text_blocks
 # letters, digits or other characters with the space before them, then white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Pieces and words that a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED = 300_000
+# Pieces and words that a Python worker remembers; beyond it, it forgets those not met for long.
+REMEMBERED = 600_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -72,13 +72,10 @@ class BytePairCoder:
         self.splitter = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
         self.decimal = {i: f"{i}," for i in self.tokens}
         self.edges: tuple[dict, dict] = ({}, {})
-        self.forget()
-
-    def forget(self) -> None:
-        """Drops what was learned from texts."""
-        self.neighbours: dict[int, bool] = {}  # by left << 32 | right
-        self.words: dict[str, tuple[str, bytes]] = {}
-        self.pieces: dict[str, tuple[str, bytes]] = {}
+        # Learned from texts: which tokens may stand side by side (by left << 32 | right), and the IDs of words and pieces.
+        self.neighbours: dict[int, bool] = {}
+        self.known: dict[str, str] = {}
+        self.older: dict[str, str] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Tokens at the left (0) or right (1) edge while `token` is built, with the rank at which each is merged away."""
@@ -132,26 +129,41 @@ class BytePairCoder:
             found.reverse()
             yield word.encode("latin-1"), found
 
-    def learn(self, pieces: set[str]) -> None:
-        """Encodes the pieces that aren't known yet, all of their words in one trie."""
-        if len(self.pieces) > REMEMBERED or len(self.neighbours) > 2 * REMEMBERED:
-            self.forget()
-        new = [p for p in pieces if p not in self.pieces]
+    def learn(self, pieces: set[str]) -> dict[str, str]:
+        """Each piece's token IDs; pieces that aren't known yet are encoded, all of their words in one trie."""
+        if len(self.known) > REMEMBERED // 2:
+            self.older, self.known = self.known, {}
+        if len(self.neighbours) > 2 * REMEMBERED:
+            self.neighbours = {}
+        known, new = self.known, self.unknown(pieces)
         # Most pieces are one word: a space and letters.
-        cut = [[p] if p[:1] == " " and p[1:].isalpha() else self.pattern.findall(p) for p in new]
-        words = {w for found in cut for w in found}.difference(self.words)
+        cut = {p: [p] if p[:1] == " " and p[1:].isalpha() else self.pattern.findall(p) for p in new}
         decimal, tokens = self.decimal, self.tokens
-        for word, ids in self.encode_words([w.encode() for w in words]):
-            self.words[word.decode()] = ("".join([decimal[i] for i in ids]), b"".join([tokens[i] for i in ids]))
-        for piece, found in zip(new, cut):
-            known = [self.words[w] for w in found]
-            self.pieces[piece] = known[0] if len(known) == 1 else (
-                "".join([k[0] for k in known]),
-                b"".join([k[1] for k in known]),
-            )
-
-    def encode(self, texts: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each text's token IDs in decimal, a comma after each, and the bytes that they decode to."""
+        for word, ids in self.encode_words([w.encode() for w in self.unknown({w for found in cut.values() for w in found})]):
+            if b"".join([tokens[i] for i in ids]) != word:
+                raise ValueError(f"the tokens of {word!r} decode to something else")
+            known[word.decode()] = "".join([decimal[i] for i in ids])
+        for piece, found in cut.items():
+            if len(found) != 1:
+                known[piece] = "".join([known[w] for w in found])
+        return known
+
+    def unknown(self, pieces: set[str]) -> list[str]:
+        """Pieces that have to be encoded; those that were known earlier become known again."""
+        known, older, new = self.known, self.older, []
+        for piece in pieces.difference(known):
+            found = older.get(piece)
+            if found is None:
+                new.append(piece)
+            else:
+                known[piece] = found
+        return new
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[str, str]]:
+        """Each text's token IDs in decimal, a comma after each, and the text that they decode to.
+
+        Every word's tokens were decoded when it was learned, and gave the word.
+        """
         cut = []
         for text in texts:
             at, parts = 0, []
@@ -164,17 +176,17 @@ class BytePairCoder:
             for part in parts[::2]:
                 plain.add(part[0])
                 spaced.update(part[1])
-        self.learn(plain | {f" {p}" for p in spaced})
-        after_space = {p: self.pieces[f" {p}"] for p in spaced}
-        for parts in cut:
+        known = self.learn(plain | {f" {p}" for p in spaced})
+        after_space = {p: known[f" {p}"] for p in spaced}
+        for text, parts in zip(texts, cut):
             found = []
             for k, part in enumerate(parts):
                 if k % 2:
-                    found.append((f"{self.special[part]},", part.encode()))
+                    found.append(f"{self.special[part]},")
                 else:
-                    found.append(self.pieces[part[0]])
-                    found += [after_space[p] for p in part[1]]
-            yield "".join([f[0] for f in found]), b"".join([f[1] for f in found])
+                    found.append(known[part[0]])
+                    found += map(after_space.__getitem__, part[1])
+            yield "".join(found), text
 
 
 _coders: dict[str, BytePairCoder] = {}
@@ -206,13 +218,11 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, keep_ids: bool = False)
             for first, last, texts in text_blocks(batch.column("text").to_pylist()):
                 rows = []
                 for ids, decoded in coder.encode(texts):
-                    decoded = decoded.decode(errors="replace")
                     sums = [hashlib.sha256(part.encode()).hexdigest() for part in (ids[:-1], decoded)]
                     listed = [np.fromstring(ids, dtype=np.int32, sep=",")] if keep_ids else []
                     rows.append([ids.count(","), *sums, *listed])
                 columns = [pa.array(c, type=t) for c, t in zip(zip(*rows), types)]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, last - first), *columns], names)
-        coder.forget()  # the worker's next task may be another job's and need the memory
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
     types = [pa.int64(), pa.string(), pa.string()]
