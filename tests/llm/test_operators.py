@@ -7,6 +7,7 @@ text of one long word; the table has further columns named like the operators' o
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -305,6 +306,30 @@ def test_page_text_amid_long_menus_and_copies(spark):
     assert {r["page_id"]: r["text"] for r in found.collect()} == texts
 
 
+@pytest.mark.parametrize("source,text", [
+    ("<html><head><title>T</title><body><p>Without an end of the head", "Without an end of the head"),
+    ("<head><meta charset=x><p>Nor a body", "Nor a body"),
+    ("<p>Before<svg/> and <svg><text>no</text></svg>after <svg>an icon", "Before and after an icon"),
+    ("<article><p>Text<article class='comment'>Nice!</article><div id='comment-list'>More</div></article>", "Text"),
+    ("<article><p class='related-work'>Work</p><div class='ad-free'>Free</div><div class='related-posts'>x</div></article>", "Work\n\nFree"),
+    ("a < b, 3<4 <a title='x > y'>link</a> <a title=don't>two</a> <a b=\"c>three", "a < b, 3<4 link two three"),
+    ("<p>Cut off</p><a href='x", "Cut off"),
+    ("<p>Start</p>" + "<a " * 400_000, "Start"),
+    ("<p>Start</p>" + "<a b='" * 200_000 + "'>end", "Start\n\nend"),
+    ("<p>Start</p>" + "<svg>" * 200_000 + "end", "Start\n\nend"),
+], ids=lambda v: v[:30])
+def test_text_is_kept_whatever_is_left_out_of_the_markup(source, text):
+    began = time.process_time()
+    found = page_text.main_text(page_text.page_lines(source), [])
+    assert found.replace("\n\n", " ") == text.replace("\n\n", " ")
+    assert time.process_time() - began < 5
+
+
+def test_shared_lines_with_doubtful_names_go(spark):
+    page = lambda own: page_text.page_lines(f"<article><p>{own}</p><p>Said twice</p><p class='related-work'>See also</p></article>")
+    assert page_text.main_text(page("One"), [page("Two")]) == "One\n\nSaid twice"
+
+
 def test_common_lines_are_longest():
     rng = random.Random(5)
     for _ in range(200):
