@@ -60,6 +60,24 @@ def read_store(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
+def append_to_months(new: DataFrame, new_orders: DataFrame, orders: DataFrame, path: str, ddl: str, batch_id: int) -> None:
+    """Adds a micro-batch's payments or lines to a store split by their order's purchase month.
+
+    `orders` (original_order_id, purchase_year_month) holds all orders so far, with
+    `new_orders`, those of this batch. Rows whose order hasn't come yet wait apart
+    and are added when it does; orders come once, so waiting rows only need to be
+    compared with new ones. What waits is written anew in each batch, in turn to one
+    of two places, so a replayed batch still finds what waited before it.
+    """
+    spark, months = new.sparkSession, ["original_order_id", "purchase_year_month"]
+    waited = read_store(spark, f"{path}-waiting/{(batch_id - 1) % 2}", ddl)
+    found = [rows.join(o.select(*months, F.lit(True).alias("came")), "original_order_id", "left") for rows, o in ((new, orders), (waited, new_orders))]
+    placed = found[0].unionByName(found[1])
+    append_batch(placed.where("came").drop("came"), path, batch_id, ["purchase_year_month"])
+    waiting = placed.where("came is null").drop("came", "purchase_year_month")
+    waiting.write.mode("overwrite").parquet(f"{path}-waiting/{batch_id % 2}")
+
+
 def replace_months(df: DataFrame, path: str) -> None:
     """Writes recomputed months over the result, replacing only those month partitions."""
     (

@@ -6,8 +6,9 @@ their table and unioned, so one checkpoint orders all of them and one
 appends the rows to stores, finds the purchase months they touch (an order's
 own month, or the month of the order a payment, line or customer record
 belongs to), and recomputes just those months from the stores with the same
-measures as the batch marts. Months are a calendar-sized set, so the touched
-list is collected to drive partition pruning.
+measures as the batch marts. Payments and lines are stored under the month of
+their order, so those of other months are never read again. Months are a
+calendar-sized set, so the touched list is collected to drive partition pruning.
 """
 
 from __future__ import annotations
@@ -29,14 +30,14 @@ from ordermart.plans.clean import (
 from ordermart.plans.marts import MONTHLY_KPIS_SQL, kpi_measures, line_measures
 from ordermart.schemas import RAW_COLUMNS
 from ordermart.streaming.clean_orders import CLEAN_ORDERS_DDL
-from ordermart.streaming.landing import append_batch, raw_stream, read_store, replace_months
+from ordermart.streaming.landing import append_batch, append_to_months, raw_stream, read_store, replace_months
 
 ORDERS_STORE_DDL = CLEAN_ORDERS_DDL + ", batch_id bigint"
-PAYMENTS_STORE_DDL = "original_order_id string, payment_value double, batch_id bigint"
+PAYMENT_DDL = "original_order_id string, payment_value double"
 CUSTOMERS_STORE_DDL = "original_customer_id string, original_customer_unique_id string, batch_id bigint"
-ITEMS_STORE_DDL = (
-    "original_order_id string, order_item_id int, original_seller_id string, item_revenue double, batch_id bigint"
-)
+LINE_DDL = "original_order_id string, order_item_id int, original_seller_id string, item_revenue double"
+# Columns by which the stores of payments and lines are split.
+MONTH_STORE_DDL = ", purchase_year_month string, batch_id bigint"
 KPI_COLUMNS = [
     "purchase_year_month",
     "revenue",
@@ -96,13 +97,13 @@ def kpi_batch_handler(state: str):
             "original_customer_id", "original_customer_unique_id"
         )
         append_batch(new_orders, f"{state}/orders", batch_id, ["purchase_year_month"])
-        append_batch(new_pay, f"{state}/payments", batch_id)
         append_batch(new_cust, f"{state}/customers", batch_id)
-
         orders = read_store(spark, f"{state}/orders", ORDERS_STORE_DDL).drop("batch_id")
-        payments = read_store(spark, f"{state}/payments", PAYMENTS_STORE_DDL).drop("batch_id")
+        append_to_months(new_pay, new_orders, orders, f"{state}/payments", PAYMENT_DDL, batch_id)
+
+        payments = read_store(spark, f"{state}/payments", PAYMENT_DDL + MONTH_STORE_DDL)
         customers = read_store(spark, f"{state}/customers", CUSTOMERS_STORE_DDL).drop("batch_id")
-        paid = orders.join(new_pay.select("original_order_id"), "original_order_id", "left_semi")
+        paid = payments.where(F.col("batch_id") == batch_id)
         recorded = orders.join(new_cust.select("original_customer_id"), "original_customer_id", "left_semi")
         touched = _months(
             new_orders.select("purchase_year_month")
@@ -113,7 +114,7 @@ def kpi_batch_handler(state: str):
             return
         month_orders = orders.where(F.col("purchase_year_month").isin(touched))
         totals = (
-            payments.join(month_orders.select("original_order_id"), "original_order_id", "left_semi")
+            payments.where(F.col("purchase_year_month").isin(touched))
             .groupBy("original_order_id")
             .agg(F.sum("payment_value").alias("total_revenue"))
         )
@@ -167,23 +168,14 @@ def seller_batch_handler(state: str):
             "original_order_id", "order_item_id", "original_seller_id", "item_revenue"
         )
         append_batch(new_orders, f"{state}/orders", batch_id, ["purchase_year_month"])
-        append_batch(new_items, f"{state}/items", batch_id)
+        orders = read_store(spark, f"{state}/orders", ORDERS_STORE_DDL)
+        append_to_months(new_items, new_orders, orders, f"{state}/items", LINE_DDL, batch_id)
 
-        orders = read_store(spark, f"{state}/orders", ORDERS_STORE_DDL).drop("batch_id")
-        items = read_store(spark, f"{state}/items", ITEMS_STORE_DDL).drop("batch_id")
-        touched = _months(
-            new_orders.select("purchase_year_month").unionByName(
-                orders.join(new_items.select("original_order_id"), "original_order_id", "left_semi").select(
-                    "purchase_year_month"
-                )
-            )
-        )
+        items = read_store(spark, f"{state}/items", LINE_DDL + MONTH_STORE_DDL)
+        touched = _months(items.where(F.col("batch_id") == batch_id).select("purchase_year_month"))
         if not touched:
             return
-        month_orders = orders.where(F.col("purchase_year_month").isin(touched)).select(
-            "original_order_id", "purchase_year_month"
-        )
-        lines = items.join(month_orders, "original_order_id")
+        lines = items.where(F.col("purchase_year_month").isin(touched))
         agg = lines.groupBy("purchase_year_month", F.col("original_seller_id").alias("seller_id")).agg(
             *line_measures()
         )

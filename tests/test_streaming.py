@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from ordermart import jobs
 from ordermart.plans.clean import CLEAN_ORDER_COLUMNS
+from ordermart.schemas import RAW_COLUMNS
 from ordermart.streaming import clean_orders, marts as streaming_marts
 from tests.compare import _norm
 from tests.conftest import raw_folders
+from tests.rows import customer, line, order, payment
 
 CHUNKS = 4
 
@@ -95,21 +97,57 @@ def test_seller_stream_matches_batch(spark, source):
     assert _rows(result) == _rows(want)
 
 
-def test_replayed_batch_counts_once(spark):
-    from ordermart.schemas import RAW_COLUMNS
-    from tests.rows import customer, order, payment
-
-    def tagged(table, rows):
+def batch_of(spark, **tables):
+    """A micro-batch as the streams deliver it: rows of several raw tables, tagged with their table."""
+    out = None
+    for table, rows in tables.items():
         cols = RAW_COLUMNS[table]
         df = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], ", ".join(f"{c} string" for c in cols))
-        return df.withColumn("source", F.lit(table))
+        df = df.withColumn("source", F.lit(table))
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def spoil(folder):
+    """Makes all Parquet files of a folder unreadable."""
+    spoiled = 0
+    for where, _, files in os.walk(folder):
+        for name in files:
+            if name.endswith(".parquet"):
+                with open(os.path.join(where, name), "wb") as file:
+                    file.write(b"no table")
+                os.path.exists(os.path.join(where, f".{name}.crc")) and os.remove(os.path.join(where, f".{name}.crc"))
+                spoiled += 1
+    assert spoiled
+
+
+@pytest.mark.parametrize("handler,table,child,store", [
+    (streaming_marts.kpi_batch_handler, "raw_order_payments", lambda o: payment(o, "10.00"), "payments"),
+    (streaming_marts.seller_batch_handler, "raw_order_items", lambda o: line(o, price="9.00"), "items"),
+])
+def test_other_months_are_not_read(spark, tmp_path, handler, table, child, store):
+    handle = handler(str(tmp_path))
+    orders = [order("o1"), order("o2", purchase="2020-02-03 10:00:00"), order("o3", purchase=None)]
+    handle(batch_of(spark, raw_orders=orders, **{table: [child(o) for o in ("o1", "o2", "o3", "o4", "o5")]}), 0)
+    spoil(tmp_path / store / "purchase_year_month=2020-02")
+    handle(batch_of(spark, **{table: [child("o1")]}), 1)
+    handle(batch_of(spark, raw_orders=[order("o4")], **{table: [child("o1")]}), 2)  # its row came two batches before
+    handle(batch_of(spark, raw_orders=[order("o4")], **{table: [child("o1")]}), 2)  # replayed
+    read = streaming_marts.read_monthly_kpis if store == "payments" else streaming_marts.read_seller_monthly_revenue
+    found = {r["purchase_year_month"]: (r["revenue"], r["orders"]) for r in read(spark, str(tmp_path)).collect()}
+    assert found == {"2020-01": (40.0, 2), "2020-02": (10.0, 1)}
+    waiting = spark.read.parquet(f"{tmp_path}/{store}-waiting/0").collect()
+    assert [r["original_order_id"] for r in waiting] == ["o5"]
 
-    batch = (
-        tagged("raw_orders", [order("o1", "c1"), order("o2", "c2", purchase="2020-02-03 10:00:00")])
-        .unionByName(tagged("raw_order_payments", [payment("o1", "10.00"), payment("o2", "4.50")]), allowMissingColumns=True)
-        .unionByName(tagged("raw_customers", [customer("c1", "u1"), customer("c2", "u1")]), allowMissingColumns=True)
+
+def test_replayed_batch_counts_once(spark):
+    batch = batch_of(
+        spark,
+        raw_orders=[order("o1", "c1"), order("o2", "c2", purchase="2020-02-03 10:00:00")],
+        raw_order_payments=[payment("o1", "10.00"), payment("o2", "4.50")],
+        raw_customers=[customer("c1", "u1"), customer("c2", "u1")],
     )
-    late = tagged("raw_order_payments", [payment("o1", "2.25", seq="2")])
+    late = batch_of(spark, raw_order_payments=[payment("o1", "2.25", seq="2")])
     state = tempfile.mkdtemp(prefix="replay-")
     handle = streaming_marts.kpi_batch_handler(state)
     handle(batch, 0)
