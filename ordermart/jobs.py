@@ -18,6 +18,7 @@ from ordermart.plans import (
     forecast,
     late_delivery,
     marts,
+    money_and_backlog,
     person_history,
     quality,
     reports,
@@ -231,6 +232,22 @@ def active_buyers(spark: SparkSession, raw_dir: str, summaries_dir: str | None =
     return buyers.active_buyers(spark.read.parquet(summaries_dir))
 
 
+def allocate_payments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return money_and_backlog.allocate_payments(_build(spark, raw_dir))
+
+
+def daily_order_backlog(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return money_and_backlog.daily_order_backlog(_build(spark, raw_dir))
+
+
+def order_records(spark: SparkSession, raw_dir: str, table: str = "order_records", path: str | None = None) -> DataFrame:
+    """Stores each order with all that belongs to it as catalog table `table`, and returns that table."""
+    from ordermart.plans.order_store import store_order_records
+    from ordermart.session import new_run_dir
+
+    return store_order_records(_build(spark, raw_dir), table, path or new_run_dir(spark, "order_records"))
+
+
 def review_response_days(spark: SparkSession, raw_dir: str) -> DataFrame:
     return analytics.review_response_days(_build(spark, raw_dir))
 
