@@ -8,7 +8,9 @@ corpus per shard. So only passages that can match come together:
 
 1. Of the short word runs in a window, the one with the smallest hash is its
    anchor. Equal windows have equal anchors, and neighbouring windows mostly
-   share theirs. Anchors found in one document only are dropped.
+   share theirs. Anchors found in one document only are dropped. Where several
+   documents met together have an anchor, two of them vouch for it and the rest
+   go elsewhere, so that no task gets all documents with a common phrase.
 2. The passages around the other anchors are dealt out by anchor. A task builds
    an FM-index of the distinct passages of its shard.
 3. The shard's passages are streamed through the index: a backward search for
@@ -31,7 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.llm.fm_index import FmIndex
@@ -41,6 +43,8 @@ from ordermart.llm.words import Words, blocks, mix
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
 SHARD_PASSAGES = 20_000
+# Common anchors go to all tasks only up to this number (8 MB); beyond it they are joined like any other table.
+BROADCAST_ANCHORS = 1_000_000
 
 _NO_ID = -(1 << 63)
 
@@ -63,14 +67,32 @@ def _anchors(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.nda
     return text, at[whole[first]] - words.firsts[text], np.diff(np.append(first, len(least))), runs[least[first]]
 
 
+def _vouched_for(anchor: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which (anchor, doc) rows have an anchor that other rows here already show to be in two documents."""
+    order = np.lexsort((doc, anchor))
+    new = np.flatnonzero(np.diff(anchor[order]) != 0) + 1
+    starts, ends = np.append(0, new), np.append(new, len(order))
+    between = np.repeat(doc[order[starts]] != doc[order[ends - 1]], ends - starts)
+    between[starts] = between[ends - 1] = False
+    out = np.zeros(len(order), dtype=bool)
+    out[order] = between
+    return out
+
+
 def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by (anchor, doc) whose anchor more than one document has.
 
-    Rows of an anchor wait only until a second document comes up.
+    Rows that others vouch for (away is not 0) pass. The other rows of an
+    anchor wait only until a second document comes up.
     """
     waiting: list[pa.RecordBatch] = []
     known = None  # an anchor that was found in two documents
     for batch in batches:
+        away = batch.column("away").to_numpy() != 0
+        batch = batch.select(["anchor", "doc", "passages"])
+        if away.any():
+            yield batch.filter(pa.array(away))
+            batch = batch.filter(pa.array(~away))
         anchor, doc = batch.column("anchor").to_numpy(), batch.column("doc").to_numpy()
         new = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
         starts = np.concatenate([[0], new]) if len(anchor) else new
@@ -139,7 +161,7 @@ def first_documents(codes: np.ndarray, sizes: np.ndarray, docs: np.ndarray, wind
 
 
 def _search_shards(window: int):
-    """Passages sorted by (anchor, doc) to the windows (doc, start, count) that an earlier document has."""
+    """Passages sorted by (anchor, doc) to the windows (doc, version, start, count) that an earlier document has."""
 
     def search(batch: pa.RecordBatch) -> pa.RecordBatch:
         doc = batch.column("doc").to_numpy()
@@ -161,7 +183,7 @@ def _search_shards(window: int):
         # From here on a row for each place of a passage, then for each of its windows.
         starts = batch.column("starts").flatten().to_numpy().astype(np.int64)
         at = np.repeat(np.arange(len(doc)), batch.column("starts").value_lengths().to_numpy())
-        doc, windows = doc[at], windows[at]
+        doc, windows, version = doc[at], windows[at], batch.column("version").to_numpy()[at]
         owner = np.repeat(np.arange(len(doc)), windows)
         earlier = first[_ranges(begins[passage[at]], windows)] < doc[owner]
         place = starts[owner] + _ranges(np.zeros(len(doc), dtype=np.int64), windows)
@@ -169,8 +191,8 @@ def _search_shards(window: int):
         heads = np.flatnonzero(np.append(True, (np.diff(place) != 1) | (np.diff(owner) != 0))) if len(place) else place
         counts = np.diff(np.append(heads, len(place)))
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc[owner[heads]]), pa.array(place[heads].astype(np.int32)), pa.array(counts.astype(np.int32))],
-            ["doc", "start", "count"],
+            [pa.array(c) for c in (doc[owner[heads]], version[owner[heads]], place[heads].astype(np.int32), counts.astype(np.int32))],
+            ["doc", "version", "start", "count"],
         )
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,15 +216,20 @@ def _search_shards(window: int):
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS) -> DataFrame:
-    """Keyed texts (doc, text) to runs (doc, start, count) of windows that a document with a smaller key has too."""
+    """Keyed texts (doc, version, text) to runs (doc, version, start, count) of windows that a smaller doc has too."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, words in blocks(batch, "text"):
                 text, _, _, hashes = _anchors(words, window, anchor)
                 _, once, passages = np.unique(_in_text(text, hashes), return_index=True, return_counts=True)
-                columns = [pa.array(hashes[once].view(np.int64)), rows.column("doc").take(pa.array(text[once])), pa.array(passages)]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "passages"])
+                if not len(once):
+                    continue
+                hashes, doc = hashes[once], rows.column("doc").to_numpy()[text[once]]
+                spread = (mix(doc.view(np.uint64)) >> np.uint64(34)).astype(np.int32) + 1
+                away = np.where(_vouched_for(hashes, doc), spread, 0).astype(np.int32)
+                columns = [pa.array(c) for c in (hashes.view(np.int64), doc, passages, away)]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "passages", "away"])
 
     def wanted_anchors(rows: pa.RecordBatch, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         shared = rows.column("shared")
@@ -234,8 +261,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int =
                         pa.py_buffer(codes[_ranges(begins[sent], sizes[sent])]),
                     ],
                 )
-                columns = [pa.array(hashes[sent].view(np.int64)), rows.column("doc").take(pa.array(text[sent])), places, packed]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "starts", "codes"])
+                owners = [rows.column(c).take(pa.array(text[sent])) for c in ("doc", "version")]
+                columns = [pa.array(hashes[sent].view(np.int64)), *owners, places, packed]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "version", "starts", "codes"])
 
     def cut_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,45 +275,56 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int =
                 at, high = words.runs(codes, window)
                 low = words.runs(mix(codes + np.uint64(1)), window)[1]
                 place = np.searchsorted(at, words.firsts[text] + start)
-                columns = [pa.array(c[place].view(np.int64)) for c in (high, low)]
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc").take(pa.array(text)), pa.array(start.astype(np.int32)), *columns], ["doc", "start", "high", "low"]
-                )
+                owners = [rows.column(c).take(pa.array(text)) for c in ("doc", "version")]
+                columns = [pa.array(start.astype(np.int32)), *(pa.array(c[place].view(np.int64)) for c in (high, low))]
+                yield pa.RecordBatch.from_arrays([*owners, *columns], ["doc", "version", "start", "high", "low"])
 
-    anchors = docs.mapInArrow(find, "anchor long, doc long, passages long")
     shared = stored(
-        anchors.repartition("anchor").sortWithinPartitions("anchor", "doc").mapInArrow(_shared_only, anchors.schema), "shared-anchors"
+        docs.mapInArrow(find, "anchor long, doc long, passages long, away int")
+        .repartition("anchor", "away")
+        .sortWithinPartitions("anchor", "doc")
+        .mapInArrow(_shared_only, "anchor long, doc long, passages long"),
+        "shared-anchors",
     )
-    common = shared.groupBy("anchor").agg(F.sum("passages").alias("passages")).where(F.col("passages") > SHARD_PASSAGES).select("anchor")
-    dealt_by_window = not common.isEmpty()
-    rare = shared.join(F.broadcast(common), "anchor", "left_anti") if dealt_by_window else shared
+    totals = shared.groupBy("anchor").agg(F.sum("passages").alias("passages"))
+    common = stored(totals.where(F.col("passages") > SHARD_PASSAGES).select("anchor"), "common-anchors")
+    dealt_by_window = common.count()
+    if dealt_by_window <= BROADCAST_ANCHORS:
+        common = F.broadcast(common)
+    rare = shared.join(common, "anchor", "left_anti") if dealt_by_window else shared
     held = rare.groupBy("doc").agg(F.collect_list("anchor").alias("shared"))
-    passages = docs.join(held, "doc").mapInArrow(cut, "anchor long, doc long, starts array<int>, codes binary")
+    passages = docs.join(held, "doc").mapInArrow(cut, "anchor long, doc long, version int, starts array<int>, codes binary")
     found = (
         passages.repartition("anchor")
         .sortWithinPartitions("anchor", "doc")
-        .mapInArrow(_search_shards(window), "doc long, start int, count int")
+        .mapInArrow(_search_shards(window), "doc long, version int, start int, count int")
     )
     if not dealt_by_window:
         return found
-    held = shared.join(F.broadcast(common), "anchor").groupBy("doc").agg(F.collect_list("anchor").alias("shared"))
-    windows = docs.join(held, "doc").mapInArrow(cut_windows, "doc long, start int, high long, low long")
+    held = shared.join(common, "anchor").groupBy("doc").agg(F.collect_list("anchor").alias("shared"))
+    windows = docs.join(held, "doc").mapInArrow(cut_windows, "doc long, version int, start int, high long, low long")
     first = windows.groupBy("high", "low").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     again = windows.join(first, ["high", "low"]).where("doc > first")
-    return found.union(again.select("doc", "start", F.lit(1).alias("count")))
+    return found.union(again.select("doc", "version", "start", F.lit(1).alias("count")))
 
 
 def _removed_words(keyed: DataFrame, window: int) -> DataFrame:
-    """(doc, removed): first word and end of each stretch of repeated windows, in turn."""
+    """(doc, version, removed): first word and end of each stretch of repeated windows, in turn."""
     return (
         repeated_windows(keyed, window)
-        .groupBy("doc")
+        .groupBy("doc", "version")
         .agg(F.flatten(F.collect_list(F.array("start", F.col("start") + F.col("count") + window - 1))).alias("removed"))
     )
 
 
+def _key() -> tuple[Column, Column]:
+    """The document that a row belongs to, and what tells it from rows with the same ID and another text."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), F.hash(F.col("text").cast("string"))
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"), F.col("text").cast("string"))
+    doc, version = _key()
+    return docs.select(doc.alias("doc"), version.alias("version"), F.col("text").cast("string"))
 
 
 def count_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -313,7 +352,7 @@ def count_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFra
 
     names = ["doc_id", "n_words", "n_removed", "kept_sha256"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
-    return keyed.join(_removed_words(keyed, window), "doc", "left").mapInArrow(
+    return keyed.join(_removed_words(keyed, window), ["doc", "version"], "left").mapInArrow(
         work, "doc_id long, n_words long, n_removed long, kept_sha256 string"
     )
 
@@ -337,9 +376,9 @@ def cut_documents(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     def cut(texts: pd.Series, removed: pd.Series) -> pd.Series:
         return pd.Series([_without(text, gone) for text, gone in zip(texts, removed)], dtype=object)
 
-    keys = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
-    removed = _removed_words(_keyed(docs), window).toDF("__passage_doc", "__passage_words")
-    joined = docs.join(removed, keys == F.col("__passage_doc"), "left")
+    doc, version = _key()
+    removed = _removed_words(_keyed(docs), window).toDF("__passage_doc", "__passage_version", "__passage_words")
+    joined = docs.join(removed, (doc == F.col("__passage_doc")) & (version == F.col("__passage_version")), "left")
     text = F.when(F.col("__passage_words").isNull(), F.col("text")).otherwise(cut("text", "__passage_words"))
     changed = joined.withColumn("text", text).select(docs.columns)
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed

@@ -206,6 +206,22 @@ def test_passages_around_a_common_phrase_never_meet_in_one_task(spark, docs, mon
     test_repeated_passages(docs, docs.limit(0))
 
 
+def test_rows_that_share_an_id_keep_their_own_words(spark):
+    rows = [(1, PASSAGE), (2, f"{PASSAGE} {prose(50, 20)}"), (2, f"{prose(51, 60)} {PASSAGE}"), (2, prose(52, 70)), (3, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    want = sorted((i, (t or "").removesuffix(PASSAGE).removeprefix(PASSAGE).strip() if i == 2 else t or "") for i, t in rows)
+    assert sorted((r["doc_id"], r["text"] or "") for r in repeated_passages.cut_documents(docs).collect()) == want
+    counts = sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in repeated_passages.count_repeated_words(docs).collect())
+    assert counts == [(1, 40, 0), (2, 60, 40), (2, 70, 0), (2, 100, 40), (3, 0, 0), (3, 0, 0)]
+
+
+def test_two_documents_vouch_for_an_anchor_that_many_have():
+    anchor = np.array([7] * 1000 + [8] * 3 + [9, 10, 10], dtype=np.uint64)
+    doc = np.array([*range(1000), 5, 5, 5, 1, 1, 2])
+    away = repeated_passages._vouched_for(anchor, doc)
+    assert (anchor[away] == 7).all() and away.sum() == 998 and not away[[0, 999]].any()
+
+
 def test_contained_items(spark, docs, empty):
     near = PASSAGE.upper().replace(".", "!").split()
     items = [(1, PASSAGE), (2, " ".join(near[:-3])), (3, prose(77, 30)), (4, None), (5, "too few words"), (6, PASSAGE + prose(78, 60))]
