@@ -5,8 +5,11 @@ wholes. Items are therefore partitioned by size. For each size class, documents
 are cut into windows twice as long as the class's largest item, each half a
 window apart, so that some window holds any copy of an item whole and is like
 it in size. Window and item have `HASHES` MinHash values each; an equal value
-makes the document a candidate. An item with four fifths of its shingles in a
-window goes unnoticed less than once in a million times.
+makes the document a candidate. Classes reach from one size to at most a quarter
+more, so a window that holds four fifths of an item's shingles has 8 in 27 of
+all shingles of both in common, and goes unnoticed less than once in a million
+times. That is for items whose shingles are all different; what an item repeats
+at its end is left out of the search.
 
 For every candidate the share of the item's distinct shingles that the whole
 document contains is then counted exactly, on the words themselves.
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ordermart.llm.words import Words, blocks, mix, normal_table
 
-HASHES = 32
+HASHES = 40
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 # Items that go to all tasks at a time: about 40 MB with their signatures.
@@ -38,6 +41,14 @@ def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(at, words.firsts)
 
 
+def size_class(shingles: int) -> int:
+    """The number of shingles of the largest item in the class of an item with this many."""
+    largest = 1
+    while largest < shingles:
+        largest = max(largest + 1, largest * 5 // 4)
+    return largest
+
+
 def _exact_shingles(words: Words, text: int, size: int) -> set[bytes]:
     first, last = words.firsts[text], words.firsts[text + 1]
     data = words.data.tobytes()
@@ -46,7 +57,7 @@ def _exact_shingles(words: Words, text: int, size: int) -> set[bytes]:
 
 
 class ItemIndex:
-    """MinHash values and exact shingles of a block of items, by size class (powers of two)."""
+    """MinHash values and exact shingles of a block of items, by size class."""
 
     def __init__(self, items: list[tuple[int, str | None]], size: int):
         batch = pa.RecordBatch.from_pydict({"text": pa.array([t for _, t in items], pa.string())})
@@ -59,7 +70,8 @@ class ItemIndex:
                 own = hashes[firsts[k] : firsts[k + 1]]
                 if len(own):
                     self.shingles[start + k] = _exact_shingles(words, k, size)
-                    found.setdefault(int(len(own) - 1).bit_length(), []).append(
+                    new = int(np.unique(own, return_index=True)[1].max()) + 1  # all later ones are repeats
+                    found.setdefault(size_class(new), []).append(
                         (np.array([mix(own * s).min() for s in _SEEDS]), start + k)
                     )
             start += rows.num_rows
@@ -69,7 +81,7 @@ class ItemIndex:
         for c, signed in found.items():
             values, owners = np.array([v for v, _ in signed]), np.array([i for _, i in signed])
             order = np.argsort(values, axis=0)
-            self.classes[1 << c] = [(values[order[:, h], h], owners[order[:, h]]) for h in range(HASHES)]
+            self.classes[c] = [(values[order[:, h], h], owners[order[:, h]]) for h in range(HASHES)]
 
     def candidates(self, hashes: np.ndarray, firsts: np.ndarray) -> set[tuple[int, int]]:
         """(text, item) pairs with an equal MinHash value in some window."""

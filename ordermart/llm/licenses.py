@@ -35,7 +35,7 @@ def _units(text: Column) -> Column:
     return F.filter(F.transform(F.split(ends, "\n"), _normal), lambda unit: unit != "")
 
 
-def _bigrams(passage: str) -> Column:
+def _bigrams(passage: Column | str) -> Column:
     """Each word of a normal passage with the word after it; null for the last is left out."""
     words = F.split(passage, " ")
     return F.filter(
@@ -44,6 +44,16 @@ def _bigrams(passage: str) -> Column:
     )
 
 
+def _fitting(first: Column) -> Column:
+    """How many of the units from `first` on have together no more words than a passage of `most` bigrams."""
+    add = lambda sum, length: F.struct(
+        (sum["words"] + length).alias("words"),
+        (sum["units"] + (sum["words"] + length <= F.col("most") + 1).cast("int")).alias("units"),
+    )
+    none = F.struct(F.lit(0).alias("words"), F.lit(0).alias("units"))
+    return F.aggregate(F.slice("lengths", first + 1, F.col("most") + 1), none, add, lambda sum: sum["units"])
+
+
 def necessary_parts(templates: list[str], likeness: float) -> list[str]:
     """A few words and bigrams of which every passage that is alike some template holds at least one.
 
@@ -93,7 +103,9 @@ def found_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
         .withColumn("least", F.ceil(size * (likeness / (2 - likeness)) - 1e-9).cast("int"))
         .withColumn("most", F.floor(size * ((2 - likeness) / likeness) + 1e-9).cast("int"))
         .withColumn("distinct_bigrams", F.array_distinct("template_bigrams"))
-        .withColumn("enough", F.size("distinct_bigrams") - F.floor(size * ((2 - 2 * likeness) / (2 - likeness)) + 1e-9))
+        .withColumn("lacking", F.floor(size * ((2 - 2 * likeness) / (2 - likeness)) + 1e-9))
+        .withColumn("enough", F.greatest(F.size("distinct_bigrams") - F.col("lacking"), F.lit(1)).cast("int"))
+        .drop("lacking")
         .withColumn("repeated", F.filter("distinct_bigrams", lambda pair: times("template_bigrams", pair) > 1))
     )
     every = known.agg(F.array_distinct(F.flatten(F.collect_list("distinct_bigrams"))).alias("every"))
@@ -107,12 +119,19 @@ def found_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     texts = held(texts, present=F.array_intersect(_bigrams("flat"), "every")).select("doc_id", "raw", "present")
     met = texts.join(F.broadcast(known), shared("present") >= F.col("enough")).drop("present")
 
-    # From each sentence or line on, as many more as a passage can have.
+    # A passage most alike begins where a bigram of the template does, and enough of them follow soon.
     cut = held(met, text=F.xxhash64("raw"), units=_units(F.col("raw"))).drop("raw")
-    following = F.transform(F.sequence(F.lit(1), F.size("units")), lambda k: F.slice("units", k, F.col("most") + 1))
-    places = cut.select("doc_id", "text", *known.columns, F.posexplode(following).alias("first", "units"))
-    near = held(places, near=F.array_join(F.slice("units", 1, F.col("most") + 1), " "))
-    near = near.where(shared(_bigrams("near")) >= F.col("enough")).drop("near")
+    with_next = lambda unit, k: F.concat_ws(" ", unit, F.substring_index(F.get("units", k + 1), " ", 1))
+    standing = F.transform("units", lambda unit, k: F.array_repeat(k, shared(_bigrams(with_next(unit, k)))))
+    marked = held(cut, standing=F.flatten(standing), lengths=F.transform("units", lambda unit: F.size(F.split(unit, " "))))
+    close = F.filter("standing", lambda k, n: F.get("standing", n + F.col("enough") - 1) - k <= F.col("most"))
+    starts = held(marked, starts=F.array_distinct(close)).where(F.size("starts") > 0)
+    # From there on, as many sentences or lines as a passage can have.
+    following = F.transform("starts", lambda k: F.struct(k.alias("first"), F.slice("units", k + 1, _fitting(k)).alias("units")))
+    near = starts.select("doc_id", "text", *known.columns, F.explode(following).alias("place")).select(
+        "doc_id", "text", *known.columns, "place.first", "place.units"
+    )
+    near = held(near, near=F.array_join("units", " ")).where(shared(_bigrams("near")) >= F.col("enough")).drop("near")
     runs = F.transform(F.sequence(F.lit(1), F.size("units")), lambda k: F.array_join(F.slice("units", 1, k), " "))
     passages = near.select("doc_id", "text", *known.columns, "first", F.posexplode(runs).alias("more", "passage"))
     # A passage has one bigram fewer than words; only then are the bigrams made.

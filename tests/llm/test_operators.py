@@ -232,6 +232,42 @@ def test_contained_items(spark, docs, empty):
     assert decontamination.contained_items(docs, items.limit(0)).count() == 0
 
 
+def test_contained_items_as_comparing_all_pairs_does(spark):
+    shingles = lambda t: {tuple(w[k : k + 5]) for w in [re.findall("[a-z]+", (t or "").lower())] for k in range(len(w) - 4)}
+    rng = random.Random(3)
+    items = [(k, prose(200 + k, size)) for k, size in enumerate([5, 6, 8, 9, 12, 13, 20, 21, 36, 37, 38, 68, 69, 70, 132, 133, 300])]
+    items += [(90, "again " * 40), (91, "first second third fourth " + "again " * 40)]
+    docs = [(1000, None), (1001, "")]
+    for k in range(120):
+        words = items[k % len(items)][1].split()
+        for _ in range(k // 30):  # each changed word spoils five shingles at most
+            words[rng.randrange(len(words))] = "changed"
+        docs.append((k, " ".join([prose(300 + k, rng.randrange(400)), *words, prose(500 + k, rng.randrange(400))])))
+    want = {}
+    for d, text in docs:
+        for i, item in items:
+            share = len(shingles(item) & shingles(text)) / len(shingles(item))
+            if share >= 0.8:
+                want[d, i] = share
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["containment"] for r in decontamination.contained_items(*tables).collect()}
+    assert found == want and 40 < len(want)
+
+
+@pytest.mark.parametrize("size", [17, 33, 65])
+def test_items_of_any_size_are_candidates(size):
+    rng = np.random.default_rng(size)
+    seeds, missed = decontamination._SEEDS, 0
+    largest = decontamination.size_class(size)
+    assert size <= largest <= 1.25 * size
+    for _ in range(3000):
+        item = rng.integers(1 << 63, size=size, dtype=np.uint64)
+        window = np.append(item[size // 5 :], rng.integers(1 << 63, size=2 * largest - size + size // 5, dtype=np.uint64))
+        least = [decontamination.mix(part[:, None] * seeds).min(axis=0) for part in (item, window)]
+        missed += not (least[0] == least[1]).any()
+    assert missed == 0
+
+
 def test_quality_rule_counts(docs, empty):
     found = by_id(quality_rules.judged_documents(docs))
     for i, text in TEXTS:
@@ -266,6 +302,40 @@ def test_licenses_within_long_documents(spark):
     assert found[99, "all-rights-reserved"] == 1.0
 
 
+def _most_alike(text: str, template: str) -> float:
+    """The highest Dice coefficient of the template and any run of lines, by trying all runs."""
+    pairs = lambda t: (lambda w: Counter(zip(w, w[1:])))(re.findall(r"[a-z0-9]+", t.lower()))
+    lines, want, best = text.split("\n"), pairs(template), 0.0
+    for a in range(len(lines)):
+        for b in range(a, len(lines)):
+            own = pairs(" ".join(lines[a : b + 1]))
+            best = max(best, 2 * (own & want).total() / max(own.total() + want.total(), 1))
+    return best
+
+
+def test_licenses_as_trying_all_runs_does(spark):
+    rng = random.Random(5)
+    templates = [("a", prose(60, 25)), ("b", prose(61, 12)), ("c", "one two one two one two"), ("d", "same same same same"), ("e", "single")]
+    texts = []
+    for k in range(60):
+        words = re.findall("[a-z]+", prose(70 + k, 30) + " " + templates[k % 4][1] + " " + prose(170 + k, 10))
+        for _ in range(k % 7):  # from exact copies to changed ones
+            words[rng.randrange(28, len(words) - 8)] = "changed"
+        texts.append((k, "".join(w + rng.choice("  \n") for w in words).strip()))
+    found = licenses.found_licenses(spark.createDataFrame(texts, "doc_id long, text string"), templates).collect()
+    want = {(k, name): best for k, text in texts for name, template in templates[:4] if (best := _most_alike(text, template)) >= 0.8}
+    assert {(r["doc_id"], r["license"]): r["likeness"] for r in found} == pytest.approx(want)
+    assert 0 < len(want) < 60
+
+
+def test_licenses_in_texts_of_many_short_lines(spark):
+    mit = next(text for name, text in licenses.TEMPLATES if name == "MIT")
+    lines = "\n".join(f"of the {k}" for k in range(20_000))
+    rows = [(1, f"{lines}\n{mit}"), (2, "\n\n".join(f"Copyright holder {k}\n{mit}" for k in range(300)))]
+    found = licenses.found_licenses(spark.createDataFrame(rows, "doc_id long, text string")).where("license = 'MIT'").collect()
+    assert {r["doc_id"] for r in found} == {1, 2} and min(r["likeness"] for r in found) > 0.99
+
+
 def _labelled(spark, spoil, label):
     rows = [(i, spoil(prose(i, 80)) if i % 4 == 0 else prose(i, 80)) for i in range(800)] + [(800, None), (801, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
