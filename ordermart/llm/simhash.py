@@ -225,9 +225,20 @@ def simhash_groups(docs: DataFrame, words_per_shingle: int = 3, distance: int =
 
 
 def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The rows of `docs` whose doc_id is the smallest of its group; rows with a null doc_id stay."""
-    groups = simhash_groups(docs, words_per_shingle, distance)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs` whose doc_id is the smallest of its group; rows with a null doc_id stay.
+
+    A row that comes again with its ID and text stays once. If rows share an ID
+    but not their text, they stay or go together: they stay if one of them would.
+    """
+    groups = simhash_groups(docs, words_per_shingle, distance).where(F.col("doc_id").isNotNull())
+    ids = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("redundant"), F.count("*").alias("rows"))
+    noted = stored(ids.where("redundant or rows > 1").select("doc_id", "redundant"), "near-duplicates")
+    kept = docs.join(noted.where("redundant"), "doc_id", "left_anti").select(docs.columns)
+    repeated = noted.where("not redundant")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -434,3 +435,26 @@ def test_pipeline_keeps_clean_documents(spark, vocabulary, tmp_path):
     spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     kept = by_id(corpus_pipeline.run(spark, str(tmp_path)))
     assert set(range(40)) <= set(kept) and not {50, 51} & set(kept)
+
+
+@pytest.fixture(scope="module")
+def side_tables(spark, vocabulary, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("side")
+    spark.createDataFrame([(i, 1) for i in (1, 2, 3, 9, 10)], "doc_id long, quality int").write.parquet(str(folder / "labels.parquet"))
+    spark.createDataFrame([(1, PASSAGE), (2, None)], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_tables(spark, docs, empty, side_tables, name, stage):
+    names = "simhash doc version removed redundant item_id label score".split()  # names that operators use inside
+    odd = docs.union(docs).select("doc_id", "text", "n_chars", *(F.lit(k).alias(n) for k, n in enumerate(names)))
+    kept = stage(spark, odd, side_tables)
+    if name != "encoding":
+        assert kept.columns == odd.columns
+        assert all(tuple(r)[3:] == tuple(range(len(names))) for r in kept.collect())
+    ids = Counter(r["doc_id"] for r in kept.collect())
+    times = 1 if name == "near_duplicates" else 2
+    gone = {"near_duplicates": {2, 3, 5, 6, 13}, "decontamination": {9, 10}}.get(name, set())
+    assert ids == {i: 2 if i is None else times for i, _ in TEXTS if i not in gone} or name == "quality"
+    assert stage(spark, odd.limit(0), side_tables).count() == 0
