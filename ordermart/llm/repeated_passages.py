@@ -309,12 +309,15 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int =
 
 
 def _removed_words(keyed: DataFrame, window: int) -> DataFrame:
-    """(doc, version, removed): first word and end of each stretch of repeated windows, in turn."""
-    return (
-        repeated_windows(keyed, window)
-        .groupBy("doc", "version")
-        .agg(F.flatten(F.collect_list(F.array("start", F.col("start") + F.col("count") + window - 1))).alias("removed"))
-    )
+    """(doc, removed): runs of repeated windows of all rows with that ID; `_own_places` picks those of one row."""
+    return repeated_windows(keyed, window).groupBy("doc").agg(F.collect_list(F.struct("version", "start", "count")).alias("removed"))
+
+
+def _own_places(removed: Column, version: Column, window: int) -> Column:
+    """First word and end of each stretch of repeated windows of a row, in turn; null if there are none."""
+    own = F.filter(removed, lambda run: run["version"] == version)
+    places = F.flatten(F.transform(own, lambda run: F.array(run["start"], run["start"] + run["count"] + window - 1)))
+    return F.when(F.size(places) > 0, places)
 
 
 def _key() -> tuple[Column, Column]:
@@ -352,7 +355,9 @@ def count_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFra
 
     names = ["doc_id", "n_words", "n_removed", "kept_sha256"]
     types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
-    return keyed.join(_removed_words(keyed, window), ["doc", "version"], "left").mapInArrow(
+    # Joined by ID alone, so that the texts are dealt out as for the search and need no further shuffle.
+    joined = keyed.join(_removed_words(keyed, window), "doc", "left")
+    return joined.withColumn("removed", _own_places(F.col("removed"), F.col("version"), window)).mapInArrow(
         work, "doc_id long, n_words long, n_removed long, kept_sha256 string"
     )
 
@@ -377,8 +382,10 @@ def cut_documents(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         return pd.Series([_without(text, gone) for text, gone in zip(texts, removed)], dtype=object)
 
     doc, version = _key()
-    removed = _removed_words(_keyed(docs), window).toDF("__passage_doc", "__passage_version", "__passage_words")
-    joined = docs.join(removed, (doc == F.col("__passage_doc")) & (version == F.col("__passage_version")), "left")
+    removed = _removed_words(_keyed(docs), window).toDF("__passage_doc", "__passage_runs")
+    joined = docs.join(removed, doc == F.col("__passage_doc"), "left").withColumn(
+        "__passage_words", _own_places(F.col("__passage_runs"), version, window)
+    )
     text = F.when(F.col("__passage_words").isNull(), F.col("text")).otherwise(cut("text", "__passage_words"))
     changed = joined.withColumn("text", text).select(docs.columns)
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
