@@ -81,28 +81,35 @@ class ItemIndex:
         for c, signed in found.items():
             values, owners = np.array([v for v, _ in signed]), np.array([i for _, i in signed])
             order = np.argsort(values, axis=0)
-            self.classes[c] = [(values[order[:, h], h], owners[order[:, h]]) for h in range(HASHES)]
+            # Most values of documents are told apart by their last 16 bits alone.
+            endings = np.zeros((HASHES, 1 << 16), dtype=bool)
+            endings[np.arange(HASHES), values & np.uint64(0xFFFF)] = True
+            self.classes[c] = [(values[order[:, h], h], owners[order[:, h]], endings[h]) for h in range(HASHES)]
 
     def candidates(self, hashes: np.ndarray, firsts: np.ndarray) -> set[tuple[int, int]]:
         """(text, item) pairs with an equal MinHash value in some window."""
         out = set()
-        texts = len(firsts) - 1
+        if not len(hashes):
+            return out
+        counts, windows = np.diff(firsts), {}
+        for half in self.classes:
+            halves = -(-counts // half)
+            owner = np.repeat(np.arange(len(counts)), halves)
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(halves) - halves, halves)
+            windows[half] = owner, firsts[owner] + place * half, np.flatnonzero(owner[1:] == owner[:-1])
         for h, seed in enumerate(_SEEDS):
             valued = mix(hashes * seed)
             for half, index in self.classes.items():
                 # Minima of half windows, then of each two that follow each other.
-                counts = np.diff(firsts)
-                halves = -(-counts // half)
-                owner = np.repeat(np.arange(texts), halves)
-                place = np.arange(len(owner)) - np.repeat(np.cumsum(halves) - halves, halves)
-                least = np.minimum.reduceat(valued, firsts[owner] + place * half) if len(owner) else valued[:0]
+                owner, begins, same = windows[half]
+                least = np.minimum.reduceat(valued, begins)
                 joined = least.copy()
-                same = owner[1:] == owner[:-1]
-                joined[:-1][same] = np.minimum(least[:-1], least[1:])[same]
-                values, owners = index[h]
-                low, high = np.searchsorted(values, joined), np.searchsorted(values, joined, side="right")
-                for w in np.flatnonzero(high > low):
-                    out.update((int(owner[w]), int(i)) for i in owners[low[w] : high[w]])
+                joined[same] = np.minimum(least[same], least[same + 1])
+                values, owners, endings = index[h]
+                met = np.flatnonzero(endings[joined & np.uint64(0xFFFF)])
+                low, high = (np.searchsorted(values, joined[met], side=side) for side in ("left", "right"))
+                for k in np.flatnonzero(high > low):
+                    out.update((int(owner[met[k]]), int(i)) for i in owners[low[k] : high[k]])
         return out
 
 
