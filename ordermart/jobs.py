@@ -14,6 +14,7 @@ from ordermart.plans import (
     analytics,
     baskets,
     dashboards,
+    depots,
     distances,
     forecast,
     late_delivery,
@@ -209,6 +210,10 @@ def freight_by_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
     return distances.freight_by_distance(_build(spark, raw_dir))
 
 
+def plan_depots(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
+    return depots.plan_depots(_build(spark, raw_dir), k)
+
+
 def dim_person_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return person_history.dim_person_history(_build(spark, raw_dir))
 
@@ -332,6 +337,16 @@ def publish_warehouse(
     return publish_build(spark, built, location or f"{work_dir(spark)}/warehouse", database)
 
 
+def erase_inactive_people(spark: SparkSession, raw_dir: str, cutoff: str = "2020-07-01") -> DataFrame:
+    """Builds the processed tables, then removes what identifies people without orders since `cutoff`."""
+    from ordermart.plans import erasure
+    from ordermart.session import new_run_dir
+
+    built = new_run_dir(spark, "processed")
+    build_processed_tables(spark, raw_dir, built)
+    return erasure.erase_inactive_people(spark, built, cutoff)
+
+
 # -- streams ---------------------------------------------------------------
 def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
     from ordermart.session import new_run_dir

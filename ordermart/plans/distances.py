@@ -24,7 +24,7 @@ def zip_places(raw_geolocation: DataFrame) -> DataFrame:
     return points.where(valid).groupBy("zip_code_prefix").agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
 
 
-def _placed(records: DataFrame, key: str, places: DataFrame, out: str) -> DataFrame:
+def placed_at_lowest_zip(records: DataFrame, key: str, places: DataFrame, out: str) -> DataFrame:
     """One place per key: that of the lowest zip that has one, where records differ."""
     zips = records.select(key, "zip_code_prefix").join(places, "zip_code_prefix")
     return zips.groupBy(key).agg(F.min(F.struct("zip_code_prefix", "lat", "lng")).alias(out))
@@ -43,8 +43,8 @@ def freight_by_distance(b: Build) -> DataFrame:
     Lines without an order, or without a place at either end, form the band null.
     """
     places = zip_places(b.raw["raw_geolocation"])
-    customers = _placed(b.customers(), "original_customer_id", places, "customer")
-    sellers = _placed(b.sellers(), "original_seller_id", places, "seller")
+    customers = placed_at_lowest_zip(b.customers(), "original_customer_id", places, "customer")
+    sellers = placed_at_lowest_zip(b.sellers(), "original_seller_id", places, "seller")
     orders = (
         b.orders()
         .select("original_order_id", "original_customer_id", "delivery_days")

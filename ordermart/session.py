@@ -67,6 +67,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def remove_run_dir(spark: SparkSession, path: str) -> None:
+    """Removes a folder of `new_run_dir`; only for the run that made it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def broadcast_row_limit(spark: SparkSession) -> int:
     try:
         value = spark.conf.get(BROADCAST_ROWS_CONF)
