@@ -19,8 +19,8 @@ from ordermart.plans.build import Build
 from ordermart.plans.distances import great_circle_km, placed_at_lowest_zip, zip_places
 from ordermart.session import new_run_dir
 
-STARTS = 64
-# Members of a region that are tried as its depot, those next to its centre first.
+STARTS = 32
+# Places tried at a time: the members of a region next to its centre, or random ones elsewhere.
 CANDIDATES = 100
 DEPOT_DDL = "zip_code_prefix int, latitude double, longitude double"
 
@@ -51,11 +51,26 @@ def _best_member(points: np.ndarray, weights: np.ndarray) -> int:
     return int(near[np.argmin(weights @ _angles(points, points[near]))])
 
 
+def _settled(points: np.ndarray, weights: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, float]:
+    """In turn gives each point to its nearest depot and moves each depot to the best place of its region, while that helps."""
+    best, total = chosen, np.inf
+    while True:
+        angles = _angles(points, points[chosen])
+        now = float(weights @ angles.min(axis=1))
+        if now >= total * (1 - 1e-9):
+            return best, total
+        best, total = chosen, now
+        region = angles.argmin(axis=1)
+        region[chosen] = np.arange(len(chosen))  # also where two depots share a place
+        members = [np.flatnonzero(region == i) for i in range(len(chosen))]
+        chosen = np.array([m[_best_member(points[m], weights[m])] for m in members])
+
+
 def search_depots(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[np.ndarray, float]:
     """Positions of k different points, and the weighted sum of angles from all points to the nearest.
 
-    Starts with points far apart, then in turn gives each point to its nearest
-    depot and moves each depot to the best place of its region, while that helps.
+    Starts with points far apart and lets them settle. Then a depot may give way to
+    a random place elsewhere, which gets arrangements out of dead ends.
     """
     random, chosen = np.random.default_rng(seed), np.empty(0, dtype=int)
     odds = weights.astype(float)
@@ -66,17 +81,18 @@ def search_depots(points: np.ndarray, weights: np.ndarray, k: int, seed: int) ->
             odds[chosen] = 0
         chosen = np.append(chosen, random.choice(len(points), p=odds / odds.sum()))
         odds = weights * _angles(points, points[chosen]).min(axis=1)
-    best, total = chosen, np.inf
-    while True:
-        angles = _angles(points, points[chosen])
-        now = float(weights @ angles.min(axis=1))
+    best, total = _settled(points, weights, chosen)
+    while len(others := np.setdiff1d(np.arange(len(points)), best)):
+        others = random.permutation(others)[:CANDIDATES]
+        angles, new = _angles(points, points[best]), _angles(points, points[others])
+        without = [np.delete(angles, i, axis=1).min(axis=1, initial=np.pi) for i in range(k)]
+        costs = np.array([weights @ np.minimum(nearest[:, None], new) for nearest in without])
+        leaves, comes = np.unravel_index(costs.argmin(), costs.shape)
+        moved, now = _settled(points, weights, np.where(np.arange(k) == leaves, others[comes], best))
         if now >= total * (1 - 1e-9):
-            return best, total
-        best, total = chosen, now
-        region = angles.argmin(axis=1)
-        region[chosen] = np.arange(k)  # also where two depots share a place
-        members = [np.flatnonzero(region == i) for i in range(k)]
-        chosen = np.array([m[_best_member(points[m], weights[m])] for m in members])
+            break
+        best, total = moved, now
+    return best, total
 
 
 def plan_depots(b: Build, k: int = 10, starts: int = STARTS) -> DataFrame:
