@@ -4,6 +4,7 @@
     python -m ordermart export-csv   --raw RAW --out OUT
     python -m ordermart month-layout --raw RAW --out OUT
     python -m ordermart publish      --built OUT --location LOC [--database DB]
+    python -m ordermart erase        --built OUT [--cutoff YYYY-MM-DD]
     python -m ordermart export-jdbc  --raw RAW --url URL [--user U] [--batch-size N]
     python -m ordermart report       --raw RAW | --built OUT  [--month YYYY-MM]
     python -m ordermart check        --raw RAW
@@ -21,8 +22,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from ordermart.operators.numbering import working_tables_removed
 from ordermart.plans import pipeline, quality, reports
 from ordermart.plans.build import Build
+from ordermart.plans.erasure import CUTOFF, erase_inactive_people
 from ordermart.plans.publish import PublishBlocked, publish_build
 from ordermart.schemas import PUBLISHED_TABLES
 from ordermart.session import recommended_conf
@@ -39,10 +42,14 @@ def _session() -> SparkSession:
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m ordermart", description="Order analytics on Spark")
     sub = p.add_subparsers(dest="command", required=True)
-    for name in ("build", "export-csv", "month-layout", "publish", "export-jdbc", "report", "check"):
+    for name in ("build", "export-csv", "month-layout", "publish", "erase", "export-jdbc", "report", "check"):
         s = sub.add_parser(name)
-        if name == "publish":
+        if name in ("publish", "erase"):
             s.add_argument("--built", required=True, help="output folder of a finished build")
+        if name == "erase":
+            s.add_argument("--cutoff", default=CUTOFF, help="people whose orders are all older are erased")
+            continue
+        if name == "publish":
             s.add_argument("--location", required=True, help="folder for published table versions")
             s.add_argument("--database", default=None)
             continue
@@ -77,9 +84,13 @@ def main(argv: list[str] | None = None) -> int:
             print(blocked, file=sys.stderr)
             return 1
         return 0
+    if args.command == "erase":
+        erase_inactive_people(spark, args.built, args.cutoff).show(truncate=False)
+        return 0
     b = Build.from_folder(spark, args.raw, args.format)
     if args.command == "build":
-        pipeline.build_processed_tables(b, args.out).show(50, truncate=False)
+        with working_tables_removed(spark):
+            pipeline.build_processed_tables(b, args.out).show(50, truncate=False)
     elif args.command == "export-csv":
         pipeline.export_processed_csv(b, args.out).show(50, truncate=False)
     elif args.command == "month-layout":

@@ -303,10 +303,12 @@ def table_row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def build_processed_tables(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the eighteen processed tables (to a fresh run folder unless out_dir is given)."""
+    from ordermart.operators.numbering import working_tables_removed
     from ordermart.plans import pipeline
     from ordermart.session import new_run_dir
 
-    return pipeline.build_processed_tables(_build(spark, raw_dir), out_dir or new_run_dir(spark, "processed"))
+    with working_tables_removed(spark):
+        return pipeline.build_processed_tables(_build(spark, raw_dir), out_dir or new_run_dir(spark, "processed"))
 
 
 def export_processed_csv(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -16,11 +16,14 @@ broadcast; both are safe at any data size.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.session import checkpoint_dir, shuffle_partitions
+from ordermart.session import checkpoint_dir, remove_run_dir, shuffle_partitions
 
 # Target size of one numbering partition; the count follows the data.
 TARGET_PARTITION_BYTES_CONF = "ordermart.numbering.targetPartitionBytes"
@@ -30,6 +33,24 @@ MAX_PARTITIONS = 100_000
 _PART = "__part"
 _POS = "__pos"
 _TIE = "__tie"
+_folders: ContextVar[list[str] | None] = ContextVar("numbering_folders", default=None)
+
+
+@contextmanager
+def working_tables_removed(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that numbering writes within the block, at its end.
+
+    They hold original IDs and texts. Results that are still to be computed read
+    them, so everything numbered in the block has to be written in it too.
+    """
+    folders: list[str] = []
+    token = _folders.set(folders)
+    try:
+        yield
+    finally:
+        _folders.reset(token)
+        for folder in folders:
+            remove_run_dir(spark, folder)
 
 
 def partitions_for(df: DataFrame) -> int:
@@ -92,6 +113,8 @@ def number_rows_with_counts(
     # count and once to save), and read back with partition and position as
     # plain columns, so no later pass depends on how it is partitioned.
     path = f"{checkpoint_dir(spark).rstrip('/')}/ordermart-numbering/{uuid.uuid4().hex}"
+    if (folders := _folders.get()) is not None:
+        folders.append(path)
     placed.write.parquet(path)
     placed = spark.read.parquet(path)
     if tiebreak:

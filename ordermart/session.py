@@ -68,7 +68,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def remove_run_dir(spark: SparkSession, path: str) -> None:
-    """Removes a folder of `new_run_dir`; only for the run that made it."""
+    """Removes a working folder; only for the run that made it."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 

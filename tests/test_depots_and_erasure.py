@@ -2,12 +2,14 @@
 
 from itertools import combinations
 from math import asin, cos, radians, sin, sqrt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordermart import jobs
 from ordermart.plans import depots, erasure, pipeline
+from ordermart.session import checkpoint_dir, work_dir
 from tests.compare import assert_same_rows
 from tests.conftest import raw_folders
 from tests.rows import build_from, customer, line, order, payment
@@ -105,5 +107,9 @@ def test_a_stopped_erasure_can_be_finished(spark, build_dir, tmp_path):
 
 
 @pytest.mark.parametrize("folder", raw_folders())
-def test_erasure_matches_sql(spark, folder):
+def test_erasure_matches_sql_and_leaves_no_working_copies(spark, folder):
+    working = lambda: set(Path(checkpoint_dir(spark).removeprefix("file:")).glob("ordermart-numbering/*"))
+    before = working()
     assert_same_rows(jobs.erase_inactive_people(spark, folder), folder, erasure.ERASE_INACTIVE_PEOPLE_SQL)
+    assert working() == before
+    assert not list(Path(work_dir(spark)).glob("erasure/*"))
