@@ -45,6 +45,8 @@ ANCHOR_WORDS = 5
 SHARD_PASSAGES = 20_000
 # Common anchors go to all tasks only up to this number (8 MB); beyond it they are joined like any other table.
 BROADCAST_ANCHORS = 1_000_000
+# Anchors that a task looks at together to find those that others vouch for; about two megabytes of text.
+VOUCHED_ROWS = 60_000
 
 _NO_ID = -(1 << 63)
 
@@ -79,6 +81,15 @@ def _vouched_for(anchor: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return out
 
 
+def _dealt_out(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """(anchor, doc, passages) of several blocks, with `away` set where others vouch for the anchor."""
+    anchor, doc, passages = (np.concatenate(c) for c in zip(*parts))
+    spread = (mix(doc.view(np.uint64)) >> np.uint64(34)).astype(np.int32) + 1
+    away = np.where(_vouched_for(anchor, doc), spread, 0).astype(np.int32)
+    columns = [pa.array(c) for c in (anchor.view(np.int64), doc, passages, away)]
+    return pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "passages", "away"])
+
+
 def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by (anchor, doc) whose anchor more than one document has.
 
@@ -219,17 +230,20 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int =
     """Keyed texts (doc, version, text) to runs (doc, version, start, count) of windows that a smaller doc has too."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
             for rows, words in blocks(batch, "text"):
                 text, _, _, hashes = _anchors(words, window, anchor)
                 _, once, passages = np.unique(_in_text(text, hashes), return_index=True, return_counts=True)
                 if not len(once):
                     continue
-                hashes, doc = hashes[once], rows.column("doc").to_numpy()[text[once]]
-                spread = (mix(doc.view(np.uint64)) >> np.uint64(34)).astype(np.int32) + 1
-                away = np.where(_vouched_for(hashes, doc), spread, 0).astype(np.int32)
-                columns = [pa.array(c) for c in (hashes.view(np.int64), doc, passages, away)]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc", "passages", "away"])
+                waiting.append((hashes[once], rows.column("doc").to_numpy()[text[once]], passages))
+                size += len(once)
+                if size >= VOUCHED_ROWS:
+                    yield _dealt_out(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield _dealt_out(waiting)
 
     def wanted_anchors(rows: pa.RecordBatch, text: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         shared = rows.column("shared")

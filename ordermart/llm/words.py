@@ -1,6 +1,6 @@
 """Word positions and hashes of many texts at once, as numpy arrays.
 
-Texts arrive in Arrow batches. A batch is cut into blocks of a few megabytes
+Texts arrive in Arrow batches. A batch is cut into blocks of half a megabyte
 (a longer text is a block of its own), and each block is handled as one array
 of bytes: words are found by comparing neighbouring bytes, and hashed with
 prefix sums, so no Python code runs per word.
@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+# Arrays made on the way take up to a hundred times this much memory in each Python worker.
+BLOCK_BYTES = 1 << 19
 
 # Words are what the characters 0x20 and 0x09 to 0x0D separate.
 SPACES = (0x20, *range(0x09, 0x0E))
@@ -113,7 +114,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 
 def blocks(batch: pa.RecordBatch, column: str, table: np.ndarray | None = None) -> Iterator[tuple[pa.RecordBatch, Words]]:
-    """The batch in slices of a few megabytes of text, with the words of each; null texts count as empty."""
+    """The batch in slices of about BLOCK_BYTES of text, with the words of each; null texts count as empty."""
     texts = pc.fill_null(batch.column(column), "").cast(pa.large_string())
     sizes = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
