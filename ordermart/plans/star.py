@@ -33,9 +33,12 @@ def id_lookups(b: Build) -> DataFrame:
 
 def dim_customer(b: Build) -> DataFrame:
     b.prepare_lookups(["lookup_customer_ids", "lookup_customer_unique_ids"])
-    c = b.with_display_id(b.customers(), "original_customer_id", "lookup_customer_ids", "customer_display_id")
-    c = b.with_display_id(
-        c, "original_customer_unique_id", "lookup_customer_unique_ids", "customer_unique_display_id"
+    c = b.with_display_ids(
+        b.customers(),
+        {
+            "original_customer_id": ("lookup_customer_ids", "customer_display_id"),
+            "original_customer_unique_id": ("lookup_customer_unique_ids", "customer_unique_display_id"),
+        },
     )
     return c.select(
         "customer_display_id",
@@ -175,16 +178,26 @@ FACT_ORDER_COLUMNS = [
 
 def fact_orders(b: Build) -> DataFrame:
     b.prepare_lookups(["lookup_order_ids", "lookup_customer_ids"])
-    o = b.with_display_id(b.orders(), "original_order_id", "lookup_order_ids", "order_display_id")
-    o = b.with_display_id(o, "original_customer_id", "lookup_customer_ids", "customer_display_id")
+    o = b.with_display_ids(
+        b.orders(),
+        {
+            "original_order_id": ("lookup_order_ids", "order_display_id"),
+            "original_customer_id": ("lookup_customer_ids", "customer_display_id"),
+        },
+    )
     return o.select(*FACT_ORDER_COLUMNS)
 
 
 def fact_order_items(b: Build) -> DataFrame:
     b.prepare_lookups(["lookup_order_ids", "lookup_product_ids", "lookup_seller_ids"])
-    i = b.with_display_id(b.items(), "original_order_id", "lookup_order_ids", "order_display_id")
-    i = b.with_display_id(i, "original_product_id", "lookup_product_ids", "product_display_id")
-    i = b.with_display_id(i, "original_seller_id", "lookup_seller_ids", "seller_display_id")
+    i = b.with_display_ids(
+        b.items(),
+        {
+            "original_order_id": ("lookup_order_ids", "order_display_id"),
+            "original_product_id": ("lookup_product_ids", "product_display_id"),
+            "original_seller_id": ("lookup_seller_ids", "seller_display_id"),
+        },
+    )
     return i.select(
         "order_display_id",
         "order_item_id",
@@ -201,7 +214,7 @@ def fact_order_items(b: Build) -> DataFrame:
 
 
 def fact_payments(b: Build) -> DataFrame:
-    p = b.with_display_id(b.payments(), "original_order_id", "lookup_order_ids", "order_display_id")
+    p = b.with_display_ids(b.payments(), {"original_order_id": ("lookup_order_ids", "order_display_id")})
     return p.select(
         "order_display_id",
         "payment_sequential",
@@ -227,8 +240,11 @@ REVIEW_COLUMNS = [
 
 def _review_names(b: Build, reviews: DataFrame) -> DataFrame:
     b.prepare_lookups(["lookup_review_ids", "lookup_order_ids"])
-    r = b.with_display_id(reviews, "original_review_id", "lookup_review_ids", "review_display_id")
-    return b.with_display_id(r, "original_order_id", "lookup_order_ids", "order_display_id")
+    ids = {
+        "original_review_id": ("lookup_review_ids", "review_display_id"),
+        "original_order_id": ("lookup_order_ids", "order_display_id"),
+    }
+    return b.with_display_ids(reviews, ids)
 
 
 def fact_reviews_unnumbered(b: Build) -> DataFrame:
