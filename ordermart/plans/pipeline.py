@@ -131,20 +131,22 @@ def export_processed_csv(b: Build, out_dir: str) -> DataFrame:
     def write(name: str, df: DataFrame) -> int:
         path = f"{out_dir}/{name}"
         write_csv_table(df, path)
-        return _csv_rows(b.spark, path, name)
+        written = _written_csv(b.spark, path, name)
+        b.reuse_written(name, written)
+        return written.count()
 
     counts = _write_in_phases(b, processed_table_plans(b), write)
     return _counts_frame(b.spark, list(counts.items()))
 
 
-def _csv_rows(spark: SparkSession, path: str, name: str) -> int:
+def _written_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     from ordermart.sources.csv_files import read_csv_table
     from ordermart.schemas import LOOKUP_DDL
 
     ddl = LOOKUP_DDL if name.startswith("lookup_") else TABLE_DDL[name]
     if name == "fact_reviews":
         ddl = ddl.replace("review_row_id bigint, ", "")
-    return read_csv_table(spark, path, ddl).count()
+    return read_csv_table(spark, path, ddl)
 
 
 def month_layout_tables(b: Build) -> list[tuple[str, DataFrame]]:
