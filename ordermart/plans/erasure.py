@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermart.plans.clean import CLEAN_TABLES_SQL
 from ordermart.session import new_run_dir, remove_run_dir
+from ordermart.sources.tables import write_parquet_table
 
 CUTOFF = "2020-07-01"
 # What each table loses in the rows of inactive people, customer IDs and orders.
@@ -55,7 +56,7 @@ def stage_erasure(spark: SparkSession, build_dir: str, cutoff: str, staging: str
     built = lambda name: spark.read.parquet(f"{build_dir}/{name}")
 
     def stored(name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{staging}/{name}")
+        write_parquet_table(df, f"{staging}/{name}")
         return spark.read.parquet(f"{staging}/{name}")
 
     customers, orders = built("dim_customer"), built("fact_orders")
@@ -81,7 +82,7 @@ def apply_erasure(spark: SparkSession, build_dir: str, staging: str) -> list[tup
     counts = [tuple(r) for r in spark.read.parquet(f"{staging}/counts").collect()]
     for name, changed, _ in counts:
         if changed:
-            spark.read.parquet(f"{staging}/{name}").drop(_CHANGED).write.mode("overwrite").parquet(f"{build_dir}/{name}")
+            write_parquet_table(spark.read.parquet(f"{staging}/{name}").drop(_CHANGED), f"{build_dir}/{name}")
     return counts
 
 
