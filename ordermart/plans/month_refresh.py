@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermart.functions.ids import packed_id, unpacked_id
 from ordermart.plans import marts
 from ordermart.plans.build import Build
 from ordermart.plans.clean import CLEAN_ORDER_COLUMNS
 from ordermart.schemas import TABLE_DDL
 from ordermart.sources.snapshots import Snapshots, new_version
+from ordermart.sources.tables import COMPRESSION
 
 MARTS = {
     "monthly_kpis": (marts.monthly_kpis, TABLE_DDL["monthly_kpis"]),
@@ -38,24 +40,31 @@ def month_fingerprints(b: Build) -> DataFrame:
 
     Sums don't depend on the order of rows, and repeated rows count each time.
     A line's hash covers its product's categories, which the product mart shows.
+    Rows are hashed where they are read; only hashes and packed IDs are shuffled.
     """
+
+    def hashed(rows: DataFrame, *keys: str) -> DataFrame:
+        # The place of each value is hashed too, as nulls leave a hash as it was.
+        row_hash = F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in sorted(rows.columns)])
+        return rows.select(*[packed_id(F.col(k)).alias(k) for k in keys], row_hash.alias("hash"))
+
     orders = b.orders().where("purchase_year_month is not null")
-    months = orders.select("original_order_id", "original_customer_id", "purchase_year_month")
-    categories = marts.product_categories(b).groupBy("original_product_id").agg(
-        F.sort_array(F.collect_list("product_category_name_english")).alias("categories")
+    months = orders.select(*[packed_id(F.col(c)).alias(c) for c in ("original_order_id", "original_customer_id")], "purchase_year_month")
+    categories = marts.product_categories(b).groupBy(packed_id(F.col("original_product_id")).alias("original_product_id")).agg(
+        F.xxhash64(F.sort_array(F.collect_list("product_category_name_english"))).alias("categories")
     )
+    lines = hashed(b.items(), "original_order_id", "original_product_id").join(categories, "original_product_id", "left")
+    lines = lines.select("original_order_id", F.xxhash64("hash", F.coalesce("categories", F.lit(0))).alias("hash"))
     parts = {
-        "orders": orders.select("purchase_year_month", *[c for c in CLEAN_ORDER_COLUMNS if c != "purchase_year_month"]),
-        "lines": b.items().join(categories, "original_product_id", "left").join(months, "original_order_id"),
-        "payments": b.payments().join(months, "original_order_id"),
-        "customers": b.customers().join(months, "original_customer_id"),
+        "orders": orders.select("purchase_year_month", F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in CLEAN_ORDER_COLUMNS]).alias("hash")),
+        "lines": lines.join(months, "original_order_id"),
+        "payments": hashed(b.payments(), "original_order_id").join(months, "original_order_id"),
+        "customers": hashed(b.customers(), "original_customer_id").join(months, "original_customer_id"),
     }
     out = None
     for name, rows in parts.items():
-        columns = [F.col(c) for c in sorted(rows.columns)]
-        # The place of each value is hashed too, as nulls leave a hash as it was.
-        row_hash = F.xxhash64(*[F.struct(c.isNull(), c) for c in columns]).cast("decimal(20,0)")
-        found = rows.groupBy("purchase_year_month").agg(F.count("*").alias("n"), F.sum(row_hash).cast("decimal(38,0)").alias("hashes"))
+        total = F.sum(F.col("hash").cast("decimal(20,0)")).cast("decimal(38,0)")
+        found = rows.groupBy("purchase_year_month").agg(F.count("*").alias("n"), total.alias("hashes"))
         found = found.select("purchase_year_month", F.lit(name).alias("part"), "n", "hashes")
         out = found if out is None else out.unionByName(found)
     return out
@@ -78,9 +87,9 @@ def refresh_months(b: Build, location: str) -> DataFrame:
         part, folders = b.for_months(touched), {FINGERPRINTS: [folder]}
         for name, (make, _) in MARTS.items():
             path = f"{name}/{version}"
-            make(part).withColumn("month", F.col("purchase_year_month")).repartition("month").write.partitionBy("month").parquet(
-                f"{stored.location}/{path}"
-            )
+            rows = make(part).withColumn("month", F.col("purchase_year_month")).repartition("month")
+            rows = rows.withColumns({c: unpacked_id(F.col(c)) for c in rows.columns if c.startswith("original_")})
+            rows.write.partitionBy("month").parquet(f"{stored.location}/{path}", compression=COMPRESSION)
             written = b.spark.read.schema("month string").parquet(f"{stored.location}/{path}").distinct().collect()
             kept = [f for f in stored.folders().get(name, []) if f.rpartition("=")[2] not in touched]
             folders[name] = kept + [f"{path}/month={r[0]}" for r in written]
