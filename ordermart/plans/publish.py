@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.operators.checks import duplicate_or_null_keys, key_text, orphan_keys
+from ordermart.operators.joins import exceptions
 from ordermart.plans import star
 from ordermart.schemas import PUBLISHED_TABLES, TABLE_DDL
 from ordermart.sources.snapshots import Snapshots, new_version
@@ -63,7 +64,7 @@ def one_row_per_key(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     most rows share costs no more than others.
     """
     columns = [F.col(c) for c in df.columns]
-    repeated = duplicate_or_null_keys(df.select(key), key).where(F.col(key).isNotNull()).select(key)
+    repeated = exceptions(duplicate_or_null_keys(df.select(key), key).where(F.col(key).isNotNull()).select(key))
     single = df.where(F.col(key).isNotNull()).join(repeated, key, "left_anti").select(*df.columns)
     several = df.join(repeated, key, "left_semi").select(*df.columns)
     chosen = several.groupBy(F.col(key).alias("__key")).agg(F.min(F.struct(*columns)).alias("row")).select("row.*")
@@ -81,7 +82,7 @@ def with_parents(df: DataFrame, references: dict[str, DataFrame]) -> tuple[DataF
     """
     flagged, reasons = df, []
     for column, parent in references.items():
-        orphans = orphan_keys(df.select(column), column, parent, column).select(F.col(column).alias(f"__{column}"))
+        orphans = exceptions(orphan_keys(df.select(column), column, parent, column).select(F.col(column).alias(f"__{column}")))
         flagged = flagged.join(orphans, F.col(column) == F.col(f"__{column}"), "left")
         reasons.append(F.when(F.col(f"__{column}").isNotNull(), f"unknown {column}"))
     flagged = flagged.select(F.coalesce(*reasons).alias("reason"), F.lit(1).cast("long").alias("row_count"), *df.columns)

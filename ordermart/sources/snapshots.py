@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermart.sources.raw import path_exists
+from ordermart.sources.tables import COMPRESSION
 
 LOG_DDL = "number long, version string, folders map<string,array<string>>"
 
@@ -53,7 +54,7 @@ class Snapshots:
 
     def write(self, df: DataFrame, folder: str) -> str:
         """Writes a new folder, which no reader sees before a commit names it; returns `folder`."""
-        df.write.parquet(f"{self.location}/{folder}")
+        df.write.parquet(f"{self.location}/{folder}", compression=COMPRESSION)
         return folder
 
     def read(self, table: str, ddl: str) -> DataFrame:
