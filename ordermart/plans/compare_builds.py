@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.functions.ids import packed_id, unpacked_id
+
 # Mart -> (display ID column, lookup) of the rows that have one.
 MARTS = {
     "monthly_kpis": None,
@@ -20,20 +22,19 @@ MARTS = {
 ROW_KEY = ["purchase_year_month", "original_id", "product_category_name_english"]
 
 
-def _measures(spark: SparkSession, built_dir: str, mart: str) -> DataFrame:
-    """(ROW_KEY, measure, value, row_number) of each mart row and measure that isn't null."""
+def _named_rows(spark: SparkSession, built_dir: str, mart: str) -> DataFrame:
+    """A mart's rows with the columns of ROW_KEY, the ID packed, instead of display IDs."""
     rows = spark.read.parquet(f"{built_dir.rstrip('/')}/{mart}")
+    original_id = F.lit(None).cast("binary")
     if MARTS[mart]:
         column, lookup = MARTS[mart]
-        names = spark.read.parquet(f"{built_dir.rstrip('/')}/{lookup}")
+        names = spark.read.parquet(f"{built_dir.rstrip('/')}/{lookup}").select("display_id", packed_id(F.col("original_id")).alias("id"))
         rows = rows.join(names, rows[column] == names["display_id"], "left").drop(column, "display_id")
-    else:
-        rows = rows.withColumn("original_id", F.lit(None).cast("string"))
+        original_id = F.col("id")
+    rows = rows.withColumn("original_id", original_id).drop("id")
     if "product_category_name_english" not in rows.columns:
         rows = rows.withColumn("product_category_name_english", F.lit(None).cast("string"))
-    measures = [c for c in rows.columns if c not in ROW_KEY]
-    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
-    return rows.select(*ROW_KEY, F.inline(values)).where("value is not null")
+    return rows
 
 
 def compare_builds(spark: SparkSession, earlier_dir: str, later_dir: str) -> DataFrame:
@@ -41,13 +42,16 @@ def compare_builds(spark: SparkSession, earlier_dir: str, later_dir: str) -> Dat
 
     A row or value that only one build has is null on the other side; nulls equal
     nulls. Both sides are stacked and grouped, so null keys need no special join.
+    A mart row moves as a whole and is split into its measures afterwards.
     """
     parts = []
     for mart in MARTS:
-        sides = [
-            _measures(spark, folder, mart).select(*ROW_KEY, "measure", *[(F.col("value") if s == side else F.lit(None).cast("double")).alias(s) for s in ("before", "after")])
-            for folder, side in ((earlier_dir, "before"), (later_dir, "after"))
-        ]
-        both = sides[0].unionByName(sides[1]).groupBy(*ROW_KEY, "measure").agg(F.max("before").alias("before"), F.max("after").alias("after"))
-        parts.append(both.where(~F.col("before").eqNullSafe(F.col("after"))).select(F.lit(mart).alias("mart"), "*"))
+        earlier, later = (_named_rows(spark, folder, mart) for folder in (earlier_dir, later_dir))
+        measures = [c for c in earlier.columns if c not in ROW_KEY]
+        both = earlier.withColumn("is_later", F.lit(False)).unionByName(later.withColumn("is_later", F.lit(True)))
+        sides = {"before": ~F.col("is_later"), "after": F.col("is_later")}
+        values = [F.max(F.when(of_side, F.col(m).cast("double"))).alias(f"{side}_{m}") for side, of_side in sides.items() for m in measures]
+        pairs = [F.struct(F.lit(m).alias("measure"), *[F.col(f"{side}_{m}").alias(side) for side in sides]) for m in measures]
+        changed = both.groupBy(*ROW_KEY).agg(*values).select(*ROW_KEY, F.inline(F.array(*pairs))).where("not (before <=> after)")
+        parts.append(changed.withColumn("original_id", unpacked_id(F.col("original_id"))).select(F.lit(mart).alias("mart"), "*"))
     return reduce(DataFrame.unionByName, parts)

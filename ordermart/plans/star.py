@@ -23,7 +23,15 @@ from ordermart.functions.calendar import (
 from ordermart.functions.parsing import parse_number, parse_timestamp, parse_whole_number
 from ordermart.operators.numbering import number_rows
 from ordermart.plans.build import Build
-from ordermart.plans.clean import CLEAN_TABLES_SQL, PRODUCT_MEASURES, sql_number, sql_whole_number
+from ordermart.plans.clean import (
+    CLEAN_TABLES_SQL,
+    ORDER_TIMESTAMPS,
+    PRODUCT_MEASURES,
+    sql_number,
+    sql_whole_number,
+    with_item_revenue,
+    with_order_days,
+)
 
 
 def id_lookups(b: Build) -> DataFrame:
@@ -178,27 +186,28 @@ FACT_ORDER_COLUMNS = [
 
 def fact_orders(b: Build) -> DataFrame:
     b.prepare_lookups(["lookup_order_ids", "lookup_customer_ids"])
+    # What follows from other columns is added once the rows have been shuffled.
     o = b.with_display_ids(
-        b.orders(),
+        b.orders().select("original_order_id", "original_customer_id", "order_status", *ORDER_TIMESTAMPS),
         {
             "original_order_id": ("lookup_order_ids", "order_display_id"),
             "original_customer_id": ("lookup_customer_ids", "customer_display_id"),
         },
     )
-    return o.select(*FACT_ORDER_COLUMNS)
+    return with_order_days(o).select(*FACT_ORDER_COLUMNS)
 
 
 def fact_order_items(b: Build) -> DataFrame:
     b.prepare_lookups(["lookup_order_ids", "lookup_product_ids", "lookup_seller_ids"])
     i = b.with_display_ids(
-        b.items(),
+        b.items().drop("item_revenue"),
         {
             "original_order_id": ("lookup_order_ids", "order_display_id"),
             "original_product_id": ("lookup_product_ids", "product_display_id"),
             "original_seller_id": ("lookup_seller_ids", "seller_display_id"),
         },
     )
-    return i.select(
+    return with_item_revenue(i).select(
         "order_display_id",
         "order_item_id",
         "product_display_id",

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from _checks.plans import deliveries
 from ordermart.functions.ids import packed_id, unpacked_id
-from ordermart.plans import marts, pipeline, publish
+from ordermart.operators.repeats import without_repeated_rows
+from ordermart.plans import keys, marts, pipeline, publish, star
+from ordermart.plans.compare_builds import compare_builds
 from ordermart.plans.month_refresh import month_fingerprints
 from ordermart.sources.tables import write_parquet_table
 from tests.rows import build_from, customer, line, order, payment, product, seller
@@ -81,6 +83,48 @@ def test_repeats_are_removed_once_for_the_second_build(spark, tmp_path, monkeypa
     assert len(builds) == 2 and all(shuffled(df) == "" for b in builds for df in b.raw.values())
 
 
+@pytest.mark.parametrize("limit", ["250000", "0"])
+def test_repeated_rows_are_found_by_their_hashes(spark, limit):
+    rows = [("a", None), (None, "a"), ("a", None), ("a", "b"), (None, None), (None, None), ("c", "d")]
+    df = spark.createDataFrame(rows, "x string, y string")
+    spark.conf.set("ordermart.broadcast.maxRows", limit)
+    try:
+        once = without_repeated_rows(df)
+    finally:
+        spark.conf.unset("ordermart.broadcast.maxRows")
+    assert shuffled(once) == ""
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(set(rows), key=str)
+    assert without_repeated_rows(once.where("x = 'c'")).collect() == [("c", "d")]
+
+
+def test_ids_are_shuffled_once_to_number_them(spark, monkeypatch):
+    def plan_only(ids, *_, shuffled_by, arrived, **__):
+        return arrived(ids.repartitionByRange(2, *shuffled_by)), {}
+
+    monkeypatch.setattr(keys, "number_rows_with_counts", plan_only)
+    ids, _ = keys.number_lookups(build_from(spark, ROWS).raw, ["lookup_order_ids"])
+    assert shuffled(ids).count("lookup") == 1
+    assert sorted(r["original_id"] for r in ids.collect()) == ["o1", "o9"]
+
+
+def test_values_that_follow_from_others_are_not_shuffled(spark):
+    b = build_from(spark, ROWS)
+    b.prepare_lookups()
+    spark.conf.set("ordermart.broadcast.maxRows", "0")
+    try:
+        orders, lines = shuffled(star.fact_orders(b)), shuffled(star.fact_order_items(b))
+    finally:
+        spark.conf.unset("ordermart.broadcast.maxRows")
+    assert "order_purchase_timestamp" in orders and not re.search("purchase_year_month|delivery_days|purchase_date", orders)
+    assert "price" in lines and "item_revenue" not in lines
+
+
+def test_compared_mart_rows_are_shuffled_whole(spark, tmp_path):
+    pipeline.build_processed_tables(build_from(spark, ROWS), str(tmp_path / "built"))
+    moved = shuffled(compare_builds(spark, str(tmp_path / "built"), str(tmp_path / "built")))
+    assert "revenue" in moved and "measure" not in moved
+
+
 def test_hash_ids_are_stored_in_half_their_length(spark, tmp_path):
     write_parquet_table(spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("id")).coalesce(1), str(tmp_path / "ids"))
     assert sum(f.stat().st_size for f in (tmp_path / "ids").glob("*.parquet")) < 20_000 * 24
